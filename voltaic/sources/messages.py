@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic.functions.text import decode_utf8
-from voltaic.sources.lines import parsed_columns
+from voltaic.sources.lines import parse_line_column
 
 DEFAULT_TOPIC = "fleet.telemetry.battery"
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
@@ -26,9 +26,9 @@ def decoded_lines(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
 
 def judged_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     d = decoded_lines(messages, topic)
-    cols = parsed_columns(F.col("line"))
-    reason = F.when(F.col("line").isNull(), F.lit("null_value")).otherwise(cols.pop("reason"))
-    return d.select("*", *[c.alias(n) for n, c in cols.items()], reason.alias("reason"))
+    judged = parse_line_column(d, "line")
+    reason = F.when(F.col("line").isNull(), F.lit("null_value")).otherwise(F.col("reason"))
+    return judged.withColumn("reason", reason)
 
 
 def message_readings(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
