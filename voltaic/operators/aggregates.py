@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic import schema as S
-from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Running, keyed_scan, plan_chunks
+from voltaic.operators.scan import (
+    Chunking,
+    DEFAULT_CHUNK_ROWS,
+    keyed_scan,
+    resolve_chunking,
+    Running,
+)
 
 # Count and mean voltage per vehicle over a registered readings table.
 GROUP_COUNT_AVG_SQL = (
@@ -40,7 +46,8 @@ def _safe_mean(total: F.Column, n: F.Column) -> F.Column:
 
 
 def retract_changelog(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                      chunking: Chunking | None = None) -> DataFrame:
     """Changelog of per-vehicle (count, mean voltage) as readings arrive.
 
     A vehicle's first reading adds its first result; every later reading retracts the
@@ -48,7 +55,7 @@ def retract_changelog(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     Adding the additions and removing the retractions leaves ``group_count_avg``.
     """
     rows = readings.where(F.col(key).isNotNull()).select(key, order, S.VOLTAGE)
-    ch = plan_chunks(rows, order, chunk_rows)
+    ch = resolve_chunking(rows, order, chunk_rows, chunking, sort)
     v = F.col(S.VOLTAGE)
     out = keyed_scan(
         rows, [key], ch,

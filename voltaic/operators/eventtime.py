@@ -23,11 +23,13 @@ from voltaic import schema as S
 from voltaic.functions.time import window_start
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import (
+    Chunking,
     DEFAULT_CHUNK_ROWS,
-    Running,
     global_running_max,
     keyed_scan,
     plan_chunks,
+    resolve_chunking,
+    Running,
 )
 
 SIZE_MS = 15_000
@@ -45,12 +47,13 @@ def event_ms(ts: F.Column, unit: str = "ms") -> F.Column:
 
 
 def bounded_watermark(readings: DataFrame, delay_ms: int = DELAY_MS, unit: str = "ms",
-                      order: str = S.SEQ, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                      order: str = S.SEQ, chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                      chunking: Chunking | None = None) -> DataFrame:
     """Each reading's event time and the watermark that held when it arrived."""
     used = readings.where(F.col(S.TS).isNotNull()).select(
         order, event_ms(F.col(S.TS), unit).alias("event_ms")
     )
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = global_running_max(used, "event_ms", ch, "_seen")
     return out.select(
         F.col(order).alias("seq"), "event_ms",
@@ -59,21 +62,23 @@ def bounded_watermark(readings: DataFrame, delay_ms: int = DELAY_MS, unit: str =
 
 
 def ascending_watermark(readings: DataFrame, unit: str = "ms", order: str = S.SEQ,
-                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                        chunking: Chunking | None = None) -> DataFrame:
     """Watermark for input assumed ordered: highest earlier time minus one millisecond."""
     return bounded_watermark(readings, 1, unit, order, chunk_rows)
 
 
 def classify_lateness(readings: DataFrame, size_ms: int = SIZE_MS, delay_ms: int = DELAY_MS,
                       lateness_ms: int = LATENESS_MS, order: str = S.SEQ,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                      chunking: Chunking | None = None,
                       keep: list[str] | None = None) -> DataFrame:
     """Used rows with their window, the watermark they met and their lateness class."""
-    keep = [c for c in (keep or []) if c not in (order, S.VIN, S.TS, S.VOLTAGE)]
+    keep = [c for c in (keep or []) if c not in (order, *sort, S.VIN, S.TS, S.VOLTAGE)]
     used = used_voltage_rows(readings).where(F.col(S.TS).isNotNull()).select(
-        order, S.VIN, S.TS, S.VOLTAGE, *keep
+        order, *sort, S.VIN, S.TS, S.VOLTAGE, *keep
     )
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     marked = global_running_max(used, S.TS, ch, "_seen")
     wm = F.col("_seen") - F.lit(delay_ms)
     start = window_start(F.col(S.TS), size_ms)
@@ -111,7 +116,8 @@ def late_data_audit(classified: DataFrame) -> DataFrame:
 
 def event_window_min_voltage(readings: DataFrame, size_ms: int = SIZE_MS,
                              delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
-                             order: str = S.SEQ, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                             order: str = S.SEQ, chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                             chunking: Chunking | None = None,
                              payload: list[str] | None = None) -> DataFrame:
     """Per vehicle and event-time window, its kept reading with the lowest voltage.
 
@@ -120,10 +126,10 @@ def event_window_min_voltage(readings: DataFrame, size_ms: int = SIZE_MS,
     """
     payload = list(payload or [order, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS])
     classified = classify_lateness(readings, size_ms, delay_ms, lateness_ms, order, chunk_rows,
-                                   keep=payload)
+                                   sort, chunking, keep=payload)
     kept = classified.where(F.col("lateness") != "dropped")
     best = F.min_by(F.struct(*[F.col(c) for c in payload]),
-                    F.struct(F.col(S.VOLTAGE), F.col(order)))
+                    F.struct(F.col(S.VOLTAGE), F.col(order), *[F.col(c) for c in sort]))
     return (
         kept.groupBy("vin", "window_start_ms", "window_end_ms")
         .agg(best.alias("_m"))
@@ -134,7 +140,8 @@ def event_window_min_voltage(readings: DataFrame, size_ms: int = SIZE_MS,
 def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
                              delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                              order: str = S.SEQ,
-                             chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                             chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                             chunking: Chunking | None = None) -> DataFrame:
     """Every firing of the event-time minimum windows.
 
     A window with on-time rows fires once when the watermark first reaches its
@@ -147,7 +154,8 @@ def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
     time reaches; a running minimum over those groups from the latest end downwards
     answers every window at once.
     """
-    classified = classify_lateness(readings, size_ms, delay_ms, lateness_ms, order, chunk_rows)
+    classified = classify_lateness(readings, size_ms, delay_ms, lateness_ms, order, chunk_rows,
+                                   chunking=chunking)
     kept = classified.where(F.col("lateness") != "dropped")
 
     # Last window end index each row's time reaches: e*size - 1 + delay <= ts.
@@ -181,7 +189,7 @@ def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
     # Late firings: running minimum over the window's kept rows, at each allowed row.
     lowest = F.struct(F.col(S.VOLTAGE).alias("v"), F.col(order).alias("s"))
     w_rows = kept.select("vin", "window_end_ms", order, S.VOLTAGE, "lateness")
-    ch2 = plan_chunks(w_rows, order, chunk_rows)
+    ch2 = resolve_chunking(w_rows, order, chunk_rows, chunking, sort)
     late_scan = keyed_scan(
         w_rows, ["vin", "window_end_ms"], ch2, running=[Running("_low", "min", lowest)]
     )

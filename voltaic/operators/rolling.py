@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from voltaic import schema as S
 from voltaic.functions.numbers import is_finite
 from voltaic.operators.scan import (
+    Chunking,
     DEFAULT_CHUNK_ROWS,
-    Running,
     keyed_scan,
-    plan_chunks,
+    resolve_chunking,
+    Running,
 )
 
 
@@ -28,7 +29,8 @@ def used_voltage_rows(df: DataFrame, current: bool = False) -> DataFrame:
 
 
 def rolling_max_voltage(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                        chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                        chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                        chunking: Chunking | None = None) -> DataFrame:
     """For every reading, the vehicle's reading with the highest voltage so far.
 
     Ties go to the earliest reading: the running maximum is taken over
@@ -40,7 +42,7 @@ def rolling_max_voltage(readings: DataFrame, key: str = S.VIN, order: str = S.SE
         F.col(order).alias("seq"), F.col(S.TS).alias("ts"), F.col(S.CURRENT).alias("c"),
         F.col(S.STATUS).alias("st"),
     )
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = keyed_scan(used, [key], ch, running=[Running("_best", "max", best)])
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"),
@@ -51,7 +53,8 @@ def rolling_max_voltage(readings: DataFrame, key: str = S.VIN, order: str = S.SE
 
 
 def rolling_reduce(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                   chunking: Chunking | None = None) -> DataFrame:
     """Running maximum voltage and minimum current; status is forced to 1.
 
     The fold is not applied to a vehicle's first reading, which keeps its own status.
@@ -59,7 +62,7 @@ def rolling_reduce(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     used = used_voltage_rows(readings, current=True).select(
         key, order, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS
     )
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = keyed_scan(
         used, [key], ch,
         running=[
@@ -76,12 +79,13 @@ def rolling_reduce(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
 
 
 def running_totals(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                   chunking: Chunking | None = None) -> DataFrame:
     """Running sums of voltage and current; the status field stays 0."""
     used = used_voltage_rows(readings, current=True).select(
-        key, order, S.TS, S.VOLTAGE, S.CURRENT
+        key, order, *sort, S.TS, S.VOLTAGE, S.CURRENT
     )
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = keyed_scan(
         used, [key], ch,
         running=[
@@ -91,31 +95,33 @@ def running_totals(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     )
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"), F.col(S.TS).alias("ts_ms"),
-        "sum_voltage", "sum_current", F.lit(0).cast("smallint").alias("charge_status"),
+        "sum_voltage", "sum_current", F.lit(0).cast("smallint").alias("charge_status"), *sort,
     )
 
 
 def running_count(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                  chunking: Chunking | None = None) -> DataFrame:
     """Number each vehicle's readings 1, 2, 3 in arrival order."""
-    used = readings.where(F.col(key).isNotNull()).select(key, order)
-    ch = plan_chunks(used, order, chunk_rows)
+    used = readings.where(F.col(key).isNotNull()).select(key, order, *sort)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = keyed_scan(used, [key], ch, running=[Running("running_count", "count", F.lit(1))])
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"),
-        F.col("running_count").cast("bigint").alias("running_count"),
+        F.col("running_count").cast("bigint").alias("running_count"), *sort,
     )
 
 
 def voltage_history(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                    chunking: Chunking | None = None) -> DataFrame:
     """Each vehicle's full history: every voltage followed by fifty times it.
 
     Lists are first built per chunk (bounded), then the chunk lists are concatenated
     in order.  The final row holds the vehicle's whole history by definition.
     """
     used = used_voltage_rows(readings).select(key, order, S.VOLTAGE)
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     pieces = (
         used.withColumn("_chunk", ch.column())
         .groupBy(key, "_chunk")
@@ -137,7 +143,8 @@ def voltage_history(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
 
 
 def voltage_history_snapshots(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
-                              chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                              chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                              chunking: Chunking | None = None) -> DataFrame:
     """The history list after every reading, as a changelog of appended entries.
 
     The snapshot after a vehicle's k-th reading is its history's first ``2k`` entries;
@@ -145,7 +152,7 @@ def voltage_history_snapshots(readings: DataFrame, key: str = S.VIN, order: str
     each row carries what the reading appended and the snapshot's length.
     """
     used = used_voltage_rows(readings).select(key, order, S.VOLTAGE)
-    ch = plan_chunks(used, order, chunk_rows)
+    ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     out = keyed_scan(used, [key], ch, running=[Running("_k", "count", F.lit(1))])
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"),

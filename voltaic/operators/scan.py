@@ -38,33 +38,61 @@ CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Chunking:
-    """How an order column is cut into ranges: ``chunk = order div width``."""
+    """How rows are ordered and cut into ranges: ``chunk = order div width``.
+
+    ``order`` is a long column; ``sort`` lists further columns that break its ties
+    (for example partition and offset after a message time).
+    """
 
     order: str
     width: int
     chunks: int
+    sort: tuple[str, ...] = ()
 
     def column(self) -> Column:
         return F.expr(f"`{self.order}` div {self.width}")
 
+    @property
+    def order_cols(self) -> list[str]:
+        return [self.order, *self.sort]
+
+    def key(self) -> Column:
+        """One orderable value that follows the full row order."""
+        if not self.sort:
+            return F.col(self.order)
+        return F.struct(*[F.col(c) for c in self.order_cols])
+
+    def with_order(self, order: str, sort: tuple[str, ...] = ()) -> "Chunking":
+        return Chunking(order, self.width, self.chunks, tuple(sort))
+
 
 def plan_chunks(df: DataFrame, order: str = S.SEQ,
-                chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Chunking:
-    """Pick a chunk width from the range and count of a unique order column.
+                chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = ()) -> Chunking:
+    """Pick a chunk width from the range and count of the order column.
 
-    One small aggregation (min, max, count of a single column) is run eagerly.
-    Rows per chunk never exceed ``width`` because the order column is unique.
+    One small aggregation (min, max, count of a single column) is run eagerly; run it
+    on the stored table rather than a derived frame so it reads one column only.  When
+    the order column is unique, rows per chunk never exceed ``width``; otherwise the
+    bound is ``width`` times the most rows sharing one order value.
     """
     r = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if r is None or r["n"] == 0 or r["lo"] is None:
-        return Chunking(order, 1, 1)
+        return Chunking(order, 1, 1, tuple(sort))
     span = int(r["hi"]) - int(r["lo"]) + 1
     wanted = max(1, -(-int(r["n"]) // chunk_rows))
     width = max(1, -(-span // wanted))
     chunks = -(-span // width) + 1
-    return Chunking(order, width, chunks)
+    return Chunking(order, width, chunks, tuple(sort))
+
+
+def resolve_chunking(df: DataFrame, order: str, chunk_rows: int,
+                     chunking: Chunking | None, sort: tuple[str, ...] = ()) -> Chunking:
+    """The given chunk width applied to ``order``, or one planned from ``df``."""
+    if chunking is not None:
+        return chunking.with_order(order, tuple(sort))
+    return plan_chunks(df, order, chunk_rows, tuple(sort))
 
 
 _LOCAL = {
@@ -126,7 +154,7 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
         totals.append(_LOCAL[r.kind](r.value).alias(f"_t_{r.name}"))
     for e in edges:
         pick = F.max_by if e.direction == "previous" else F.min_by
-        totals.append(pick(e.value, F.col(order)).alias(f"_e_{e.name}"))
+        totals.append(pick(e.value, chunking.key()).alias(f"_e_{e.name}"))
     totals.append(F.count(F.lit(1)).alias("_chunk_rows"))
     per_chunk = base.groupBy(*part).agg(*totals)
 
@@ -141,12 +169,10 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
         else:
             offsets.append(F.lead(f"_e_{e.name}").over(across).alias(f"_n_{e.name}"))
     offsets_df = per_chunk.select(*offsets)
-    if chunking.chunks <= BROADCAST_CHUNKS and not keys:
-        offsets_df = F.broadcast(offsets_df)
 
     joined = base.join(offsets_df, on=part, how="inner")
 
-    inside = Window.partitionBy(*part).orderBy(order)
+    inside = Window.partitionBy(*part).orderBy(*chunking.order_cols)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = inside.rowsBetween(Window.unboundedPreceding, -1)
     local_rn = F.row_number().over(inside)
@@ -183,7 +209,7 @@ def global_running_max(df: DataFrame, value: str, chunking: Chunking, name: str,
     offsets = per_chunk.select(CHUNK, F.max("_cmax").over(across).alias("_before"))
     if chunking.chunks <= BROADCAST_CHUNKS:
         offsets = F.broadcast(offsets)
-    inside = Window.partitionBy(CHUNK).orderBy(order).rowsBetween(
+    inside = Window.partitionBy(CHUNK).orderBy(*chunking.order_cols).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
     return base.join(offsets, on=CHUNK, how="inner").select(

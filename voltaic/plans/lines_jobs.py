@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltaic import schema as S
 from voltaic import session
 from voltaic.operators import aggregates, rolling, routing, sinks
+from voltaic.operators.scan import plan_chunks
 from voltaic.sources import lines as L
 from voltaic.sources import tables
 
@@ -65,12 +66,21 @@ def prefix_filter(spark: SparkSession, folder: str, prefix: str = "vin=") -> Dat
     return L.prefixed_lines(_lines(spark, folder), prefix)
 
 
+def _line_chunking(spark: SparkSession, folder: str):
+    """Chunk widths planned from the stored lines' ``seq`` column alone."""
+    return plan_chunks(_lines(spark, folder).select(S.SEQ))
+
+
 def file_rolling_max_voltage(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_max_voltage(file_readings(spark, folder))
+    return rolling.rolling_max_voltage(
+        file_readings(spark, folder), chunking=_line_chunking(spark, folder)
+    )
 
 
 def file_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_reduce(file_readings(spark, folder))
+    return rolling.rolling_reduce(
+        file_readings(spark, folder), chunking=_line_chunking(spark, folder)
+    )
 
 
 def file_split_connect_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +110,7 @@ def csv_table_vehicle_stats(spark: SparkSession, folder: str,
                             name: str = "csv_readings") -> DataFrame:
     """Changelog of per-vehicle count and mean voltage over the registered CSV table."""
     table = csv_readings_table(spark, folder, name)
-    return aggregates.retract_changelog(table)
+    return aggregates.retract_changelog(table, chunking=_line_chunking(spark, folder))
 
 
 def file_partition_tagging(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Jobs over the telemetry topic's records (``telemetry_messages``).
 
 Readings from the topic are ordered by arrival: message timestamp, then partition, then
-offset.  ``arrival_ordinal`` turns that order into a unique increasing ``seq`` with a
-range-partitioned sort, so every per-vehicle operator written for ``seq`` applies, and
-the broker's (partition, offset) travel along as the row's identity.
+offset.  The per-vehicle operators take that order directly: the timestamp (in
+microseconds) is the long column their scans cut into ranges, and partition and offset
+break its ties, so no global sort of the topic is needed.  The broker's
+(partition, offset) travel along as each row's identity.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic import session
-from voltaic.operators import alerts, eventtime, rolling, routing, sinks, windows
-from voltaic.operators.scan import arrival_ordinal
+from voltaic.operators import alerts, eventtime, rolling, sinks, windows
+from voltaic.operators.scan import Chunking, plan_chunks
 from voltaic.sources import messages as M
 from voltaic.sources import tables
 
 ID = ["partition", "offset"]
+CLOCK = "_t_us"
+SORT = ("partition", "offset")
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +29,14 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return tables.messages(spark, folder)
 
 
-def topic_readings(spark: SparkSession, folder: str, topic: str = M.DEFAULT_TOPIC) -> DataFrame:
-    """Accepted readings of ``topic`` numbered in arrival order as ``seq``."""
-    r = M.message_readings(_messages(spark, folder), topic)
-    return arrival_ordinal(r, M.MESSAGE_ORDER)
+def topic_readings(spark: SparkSession, folder: str,
+                   topic: str = M.DEFAULT_TOPIC) -> tuple[DataFrame, Chunking]:
+    """Accepted readings of ``topic`` with their arrival clock, and its chunking."""
+    msgs = _messages(spark, folder)
+    clock = msgs.where(F.col("topic") == topic).select(F.unix_micros("timestamp").alias(CLOCK))
+    chunking = plan_chunks(clock, CLOCK, sort=SORT)
+    r = M.message_readings(msgs, topic).withColumn(CLOCK, F.unix_micros("timestamp"))
+    return r, chunking
 
 
 def kafka_decode_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,21 +56,23 @@ def kafka_line_relay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
-    r = topic_readings(spark, folder)
-    counted = rolling.running_count(r.select(S.SEQ, S.VIN))
-    return counted.join(r.select(S.SEQ, *ID), on=S.SEQ).select(*ID, "vin", "running_count")
+    r, ch = topic_readings(spark, folder)
+    return rolling.running_count(r, order=CLOCK, sort=SORT, chunking=ch).select(
+        *ID, "vin", "running_count"
+    )
 
 
 def kafka_message_timers(spark: SparkSession, folder: str, delay_ms: int = 5_000) -> DataFrame:
     """Per vehicle, one timer at each distinct message time plus ``delay_ms``."""
-    r = topic_readings(spark, folder)
+    r, _ = topic_readings(spark, folder)
     return r.select(
-        S.VIN, (F.unix_millis("timestamp") + F.lit(delay_ms)).alias("fire_ms")
-    ).distinct().withColumnRenamed(S.VIN, "vin")
+        F.col(S.VIN).alias("vin"), (F.unix_millis("timestamp") + F.lit(delay_ms)).alias("fire_ms")
+    ).distinct()
 
 
 def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.voltage_rise_alert(topic_readings(spark, folder))
+    r, ch = topic_readings(spark, folder)
+    return alerts.voltage_rise_alert(r, order=CLOCK, sort=SORT, chunking=ch)
 
 
 def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
@@ -76,16 +85,15 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
 
 
 def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    r = topic_readings(spark, folder)
-    totals = rolling.running_totals(r)
-    return totals.join(r.select(S.SEQ, *ID), on=S.SEQ).select(
+    r, ch = topic_readings(spark, folder)
+    return rolling.running_totals(r, order=CLOCK, sort=SORT, chunking=ch).select(
         *ID, "vin", "ts_ms", "sum_voltage", "sum_current", "charge_status"
     )
 
 
 def kafka_voltage_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
-    r = topic_readings(spark, folder)
-    return alerts.voltage_jump_alert(r, keep=ID).select(
+    r, ch = topic_readings(spark, folder)
+    return alerts.voltage_jump_alert(r, order=CLOCK, sort=SORT, chunking=ch, keep=ID).select(
         *ID, "vin", "previous_voltage", "total_voltage"
     )
 
@@ -98,23 +106,29 @@ def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000)
 
 
 def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
-    r = topic_readings(spark, folder)
-    return windows.count_window_avg(r, keep=ID).select(
+    r, ch = topic_readings(spark, folder)
+    return windows.count_window_avg(r, order=CLOCK, sort=SORT, chunking=ch).select(
         *ID, "vin", "window_count", "avg_voltage"
     )
 
 
 def kafka_event_window_min(spark: SparkSession, folder: str) -> DataFrame:
-    r = topic_readings(spark, folder)
+    r, ch = topic_readings(spark, folder)
     return eventtime.event_window_min_voltage(
-        r, payload=[S.SEQ, "partition", "offset", S.TS, S.VOLTAGE]
+        r, order=CLOCK, sort=SORT, chunking=ch, payload=[*ID, S.TS, S.VOLTAGE]
     ).select("vin", "window_start_ms", "window_end_ms", *ID, "ts_ms", "total_voltage")
 
 
-def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
-    latest = sinks.latest_voltage(topic_readings(spark, folder))
-    return sinks.merge_into_table(tables.load(spark, folder, "voltage_store"), latest)
+def kafka_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The late output of the topic's event-time windows."""
+    r, ch = topic_readings(spark, folder)
+    c = eventtime.classify_lateness(r, order=CLOCK, sort=SORT, chunking=ch)
+    return c.where(F.col("lateness") == "dropped").select(
+        *ID, "vin", "ts_ms", "total_voltage", "window_end_ms", "watermark_ms"
+    )
 
 
-def kafka_split_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return routing.threshold_split(topic_readings(spark, folder))
+def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
+    r, _ = topic_readings(spark, folder)
+    latest = sinks.latest_voltage(r, order=CLOCK, sort=SORT)
+    return sinks.merge_into_table(tables.load(spark, folder, "voltage_store"), latest)
