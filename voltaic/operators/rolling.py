@@ -15,6 +15,7 @@ from voltaic.operators.scan import (
     Chunking,
     DEFAULT_CHUNK_ROWS,
     keyed_scan,
+    with_key_chunks,
     resolve_chunking,
     Running,
 )
@@ -123,7 +124,7 @@ def voltage_history(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     used = used_voltage_rows(readings).select(key, order, S.VOLTAGE)
     ch = resolve_chunking(used, order, chunk_rows, chunking, sort)
     pieces = (
-        used.withColumn("_chunk", ch.column())
+        with_key_chunks(used, [key], ch)
         .groupBy(key, "_chunk")
         .agg(F.sort_array(F.collect_list(F.struct(F.col(order), F.col(S.VOLTAGE)))).alias("_rows"))
         .select(

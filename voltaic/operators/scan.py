@@ -48,6 +48,7 @@ class Chunking:
     width: int
     chunks: int
     sort: tuple[str, ...] = ()
+    rows: int = DEFAULT_CHUNK_ROWS
 
     def column(self) -> Column:
         return F.expr(f"`{self.order}` div {self.width}")
@@ -63,7 +64,7 @@ class Chunking:
         return F.struct(*[F.col(c) for c in self.order_cols])
 
     def with_order(self, order: str, sort: tuple[str, ...] = ()) -> "Chunking":
-        return Chunking(order, self.width, self.chunks, tuple(sort))
+        return Chunking(order, self.width, self.chunks, tuple(sort), self.rows)
 
 
 def plan_chunks(df: DataFrame, order: str = S.SEQ,
@@ -79,20 +80,51 @@ def plan_chunks(df: DataFrame, order: str = S.SEQ,
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if r is None or r["n"] == 0 or r["lo"] is None:
-        return Chunking(order, 1, 1, tuple(sort))
+        return Chunking(order, 1, 1, tuple(sort), chunk_rows)
     span = int(r["hi"]) - int(r["lo"]) + 1
     wanted = max(1, -(-int(r["n"]) // chunk_rows))
     width = max(1, -(-span // wanted))
     chunks = -(-span // width) + 1
-    return Chunking(order, width, chunks, tuple(sort))
+    return Chunking(order, width, chunks, tuple(sort), chunk_rows)
 
 
 def resolve_chunking(df: DataFrame, order: str, chunk_rows: int,
                      chunking: Chunking | None, sort: tuple[str, ...] = ()) -> Chunking:
-    """The given chunk width applied to ``order``, or one planned from ``df``."""
+    """Row order and chunk size for a keyed scan.
+
+    Keyed scans size their chunks per key at run time, so nothing is computed here.
+    """
     if chunking is not None:
         return chunking.with_order(order, tuple(sort))
-    return plan_chunks(df, order, chunk_rows, tuple(sort))
+    return Chunking(order, 0, 0, tuple(sort), chunk_rows)
+
+
+def hot_key_chunks(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFrame:
+    """Chunk widths for the keys holding more than ``chunking.rows`` rows.
+
+    A key with ``n`` rows spread over an order range ``span`` is cut into ranges of width
+    ``ceil(span / ceil(n / rows))``.  At most ``total_rows / rows`` keys can qualify, so
+    the table is small by construction and safe to broadcast.
+    """
+    order = chunking.order
+    stats = df.groupBy(*keys).agg(
+        F.min(order).alias("_lo"), F.max(order).alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    pieces = F.ceil(F.col("_n") / F.lit(chunking.rows))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / pieces)).cast("bigint")
+    return stats.where(F.col("_n") > F.lit(chunking.rows)).select(
+        *keys, "_lo", width.alias("_w")
+    )
+
+
+def with_key_chunks(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFrame:
+    """Add ``_chunk``: 0 for ordinary keys, an order range index for hot keys."""
+    hot = F.broadcast(hot_key_chunks(df, keys, chunking))
+    joined = df.join(hot, on=keys, how="left")
+    chunk = F.when(
+        F.col("_w").isNull(), F.lit(0).cast("bigint")
+    ).otherwise(F.expr(f"(`{chunking.order}` - _lo) div _w"))
+    return joined.withColumn(CHUNK, chunk).drop("_lo", "_w")
 
 
 _LOCAL = {
@@ -141,12 +173,13 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
                extra_local: dict[str, Column] | None = None) -> DataFrame:
     """Add running aggregates and neighbour values per key, in order of ``chunking.order``.
 
-    Rows with a null key are not expected; callers filter them.  Returns the input
+    Keys with more than ``chunking.rows`` rows are cut into order ranges (see
+    ``hot_key_chunks``); all other keys form a single chunk.  Rows with a null key are
+    not expected; callers filter them.  Returns the input
     columns plus one column per requested aggregate or edge, plus ``_local_rn``
     (position inside the chunk) and ``_chunk_rows``.
     """
-    order = chunking.order
-    base = df.withColumn(CHUNK, chunking.column())
+    base = with_key_chunks(df, keys, chunking)
     part = [*keys, CHUNK]
 
     totals = []
@@ -170,7 +203,9 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
             offsets.append(F.lead(f"_e_{e.name}").over(across).alias(f"_n_{e.name}"))
     offsets_df = per_chunk.select(*offsets)
 
-    joined = base.join(offsets_df, on=part, how="inner")
+    # Shuffle both sides on (key, chunk): the window below reuses that distribution, and
+    # the large side is never broadcast.
+    joined = base.join(offsets_df.hint("shuffle_merge"), on=part, how="inner")
 
     inside = Window.partitionBy(*part).orderBy(*chunking.order_cols)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -202,7 +237,8 @@ def global_running_max(df: DataFrame, value: str, chunking: Chunking, name: str,
     a table whose size is known from the chunking) are scanned in order and broadcast
     back when small enough.
     """
-    order = chunking.order
+    if chunking.width <= 0:
+        chunking = plan_chunks(df, chunking.order, chunking.rows, chunking.sort)
     base = df.withColumn(CHUNK, chunking.column())
     per_chunk = base.groupBy(CHUNK).agg(F.max(value).alias("_cmax"))
     across = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -112,7 +112,7 @@ def judge_lines(df: DataFrame, value: str = "value") -> DataFrame:
     return parse_line_column(df, value)
 
 
-def _keep_where(judged: DataFrame, accepted: bool, columns: list[str]) -> DataFrame:
+def keep_where(judged: DataFrame, accepted: bool, columns: list[str]) -> DataFrame:
     """Rows whose acceptance matches, via ``explode`` of a zero- or one-element array.
 
     A filter would be pushed below the projections and re-run the parsing for every
@@ -125,13 +125,13 @@ def _keep_where(judged: DataFrame, accepted: bool, columns: list[str]) -> DataFr
 
 def accepted_readings(lines: DataFrame, value: str = "value") -> DataFrame:
     """Typed readings of the accepted lines, ``seq`` being the line's ``seq``."""
-    return _keep_where(judge_lines(lines.select(S.SEQ, value), value), True, S.READING_FIELDS)
+    return keep_where(judge_lines(lines.select(S.SEQ, value), value), True, S.READING_FIELDS)
 
 
 def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every rejected line with the first reason it fails."""
     cols = [S.SEQ, "file_name", "line_no", "value", "reason"]
-    return _keep_where(judge_lines(lines, value), False, cols)
+    return keep_where(judge_lines(lines, value), False, cols)
 
 
 def csv_table(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic.functions.text import decode_utf8
-from voltaic.sources.lines import parse_line_column
+from voltaic.sources.lines import keep_where, parse_line_column
 
 DEFAULT_TOPIC = "fleet.telemetry.battery"
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
@@ -33,20 +33,14 @@ def judged_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFram
 
 def message_readings(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Accepted messages as readings, keeping partition, offset and timestamp."""
-    return (
-        judged_messages(messages, topic)
-        .where(F.col("reason").isNull())
-        .select(
-            "partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS
-        )
-    )
+    cols = ["partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
+    return keep_where(judged_messages(messages, topic), True, cols)
 
 
 def rejected_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    return (
-        judged_messages(messages, topic)
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "line", "reason")
+    """Messages of ``topic`` that are not readings, with the first reason."""
+    return keep_where(
+        judged_messages(messages, topic), False, ["partition", "offset", "line", "reason"]
     )
 
 
