@@ -1,0 +1,145 @@
+"""Per-vehicle folds applied to one micro-batch of a vehicle's readings.
+
+Each fold takes the vehicle's rows of the batch (a pandas frame sorted in arrival order)
+and the state carried from earlier batches, and returns the output rows and the new
+state.  The state is a small fixed-size tuple, so it never grows with a vehicle's
+history; rows are processed with numpy array operations where the rule allows it.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+
+MIN_POSITIVE_DOUBLE = 5e-324
+
+
+def running_totals(pdf: pd.DataFrame, state):
+    """State: (sum_voltage, sum_current)."""
+    sv0, sc0 = state if state is not None else (0.0, 0.0)
+    sv = sv0 + pdf["total_voltage"].cumsum().to_numpy()
+    sc = sc0 + pdf["total_current"].cumsum().to_numpy()
+    out = pd.DataFrame({
+        "seq": pdf["seq"].to_numpy(), "vin": pdf["vin"].to_numpy(), "ts_ms": pdf["ts_ms"],
+        "sum_voltage": sv, "sum_current": sc, "charge_status": np.zeros(len(pdf), dtype="int16"),
+    })
+    return out, (float(sv[-1]), float(sc[-1]))
+
+
+def rolling_max(pdf: pd.DataFrame, state):
+    """State: the best reading so far (voltage, seq, ts, current, status)."""
+    v = pdf["total_voltage"].to_numpy(dtype="float64")
+    n = len(v)
+    best_v = state[0] if state is not None else -math.inf
+    prior = np.maximum.accumulate(np.concatenate([[best_v], v]))[:-1]
+    new_best = v > prior
+    idx = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
+    cols = {"seq": "max_seq", "ts_ms": "max_ts_ms", "total_voltage": "max_voltage",
+            "total_current": "max_current", "charge_status": "max_status"}
+    out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "vin": pdf["vin"].to_numpy()})
+    from_batch = idx >= 0
+    take = np.where(from_batch, idx, 0)
+    for src, dst in cols.items():
+        values = pdf[src].to_numpy(dtype=object)[take]
+        if state is not None:
+            carried = {"seq": state[1], "ts_ms": state[2], "total_voltage": state[0],
+                       "total_current": state[3], "charge_status": state[4]}[src]
+            values = np.where(from_batch, values, carried)
+        out[dst] = values
+    last = out.iloc[-1]
+    new_state = (float(last["max_voltage"]), int(last["max_seq"]),
+                 None if pd.isna(last["max_ts_ms"]) else int(last["max_ts_ms"]),
+                 None if pd.isna(last["max_current"]) else float(last["max_current"]),
+                 None if pd.isna(last["max_status"]) else int(last["max_status"]))
+    return out, new_state
+
+
+def jump_alert(pdf: pd.DataFrame, state, threshold: float = 10.0):
+    """State: (previous voltage,)."""
+    v = pdf["total_voltage"].to_numpy(dtype="float64")
+    prev0 = state[0] if state is not None else np.nan
+    prev = np.concatenate([[prev0], v[:-1]])
+    hit = ~np.isnan(prev) & (np.abs(v - prev) >= threshold)
+    keep = [c for c in pdf.columns if c not in ("total_voltage",)]
+    out = pdf.loc[hit, keep].copy()
+    out["previous_voltage"] = prev[hit]
+    out["total_voltage"] = v[hit]
+    return out, (float(v[-1]),)
+
+
+def count_window(pdf: pd.DataFrame, state, size: int = 10, slide: int = 2):
+    """State: (rows so far, last size-1 voltages)."""
+    k0, buf = state if state is not None else (0, [])
+    buf = list(buf or [])
+    v = pdf["total_voltage"].to_numpy(dtype="float64")
+    allv = np.concatenate([np.asarray(buf, dtype="float64"), v])
+    means = pd.Series(allv).rolling(size, min_periods=1).mean().to_numpy()[len(buf):]
+    k = k0 + np.arange(1, len(v) + 1)
+    fire = k % slide == 0
+    out = pdf.loc[fire, [c for c in pdf.columns if c != "total_voltage"]].copy()
+    out["window_count"] = np.minimum(k[fire], size).astype("int32")
+    out["avg_voltage"] = means[fire]
+    return out, (int(k[-1]), [float(x) for x in allv[-(size - 1):]])
+
+
+def retract_changelog(pdf: pd.DataFrame, state):
+    """State: (rows, voltage sum, non-null voltages)."""
+    n0, s0, c0 = state if state is not None else (0, 0.0, 0)
+    v = pdf["total_voltage"].to_numpy(dtype="float64")
+    # Arrow turns nulls into NaN; the explicit flag keeps a real NaN (which poisons the
+    # mean, as in SQL) apart from a missing voltage (which is skipped).
+    present = ~pdf["_v_null"].to_numpy(dtype=bool)
+    cnt = n0 + np.arange(1, len(v) + 1)
+    vs = s0 + np.cumsum(np.where(present, v, 0.0))
+    vn = c0 + np.cumsum(present)
+    pvs = np.concatenate([[s0], vs[:-1]])
+    pvn = np.concatenate([[c0], vn[:-1]])
+    with np.errstate(invalid="ignore", divide="ignore"):
+        avg = np.where(vn > 0, vs / np.maximum(vn, 1), np.nan)
+        pavg = np.where(pvn > 0, pvs / np.maximum(pvn, 1), np.nan)
+    seq, vin = pdf["seq"].to_numpy(), pdf["vin"].to_numpy()
+    adds = pd.DataFrame({"seq": seq, "vin": vin, "is_add": True, "cnt": cnt,
+                         "avg_voltage": pd.array(np.where(vn > 0, avg, np.nan)),
+                         "_null": vn == 0})
+    later = cnt > 1
+    rets = pd.DataFrame({"seq": seq[later], "vin": vin[later], "is_add": False,
+                         "cnt": cnt[later] - 1, "avg_voltage": pavg[later],
+                         "_null": pvn[later] == 0})
+    out = pd.concat([rets, adds], ignore_index=True)
+    avg_all = out["avg_voltage"].astype("float64")
+    # NaN cannot cross the Arrow boundary as a value (it arrives as null), so it is
+    # flagged and restored on the Spark side.
+    out["_avg_nan"] = avg_all.isna().to_numpy() & ~out["_null"].to_numpy()
+    out["avg_voltage"] = avg_all.where(~out["_null"] & ~out["_avg_nan"], None)
+    return out.drop(columns="_null"), (int(cnt[-1]), float(vs[-1]), int(vn[-1]))
+
+
+def rise_alert(pdf: pd.DataFrame, state, horizon_ms: int = 10_000):
+    """State: (last voltage, pending deadline or None).
+
+    Emits ('alert', deadline) rows as deadlines fire, and one ('pending', deadline)
+    row with the batch's last seq so the deadline still pending at the end of input
+    can be flushed.
+    """
+    last, deadline = state if state is not None else (MIN_POSITIVE_DOUBLE, None)
+    vin = pdf["vin"].iloc[0]
+    alerts = []
+    for t, v in zip(pdf["ts_ms"].to_numpy(), pdf["total_voltage"].to_numpy()):
+        t = int(t)
+        if deadline is not None and deadline <= t:
+            alerts.append(deadline)
+            deadline = None
+        if v > last:
+            if deadline is None:
+                deadline = t + horizon_ms
+        else:
+            deadline = None
+        last = float(v)
+    last_seq = int(pdf["seq"].iloc[-1])
+    rows = [(vin, a, "alert", last_seq) for a in alerts]
+    rows.append((vin, deadline, "pending", last_seq))
+    out = pd.DataFrame(rows, columns=["vin", "alert_ms", "kind", "seq"])
+    out["alert_ms"] = out["alert_ms"].astype("Int64")
+    return out, (last, deadline)
