@@ -90,3 +90,39 @@ def test_stream_resumes_from_checkpoint(spark, odd):
     expected = alerts.voltage_jump_alert(tables.readings(spark, odd))
     assert first < expected.count()
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_stream_event_windows_equal_batch(spark, odd):
+    from voltaic.operators import eventtime
+    from voltaic.streaming import event_windows
+
+    landing, _ = land_in_slices(odd, 3)
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    job = event_windows.run_event_windows(
+        spark, jobs.readings_stream(spark, landing, max_files=1), f"{work}/state", f"{work}/ckpt"
+    )
+    readings = tables.readings(spark, odd)
+    expected = eventtime.event_window_min_voltage(readings)
+    assert_same_rows(spark_rows(job.minima().select(*expected.columns)), spark_rows(expected))
+    late = eventtime.late_readings(eventtime.classify_lateness(readings))
+    assert_same_rows(spark_rows(job.late().select(*late.columns)), spark_rows(late))
+
+
+@pytest.mark.parametrize("name", ["kafka_voltage_jump_alert", "kafka_to_latest_store",
+                                  "kafka_threshold_split", "kafka_line_relay"])
+def test_topic_streams_equal_batch(spark, sf001, name):
+    from voltaic.plans import messages_jobs
+    from voltaic.streaming import topic_jobs
+
+    got = getattr(topic_jobs, name)(spark, sf001)
+    expected = getattr(messages_jobs, name)(spark, sf001)
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
+
+
+def test_checkpoint_resume_delivers_once(spark, sf001):
+    from voltaic.plans import messages_jobs
+    from voltaic.streaming import topic_jobs
+
+    got = topic_jobs.checkpoint_resume(spark, sf001, runs=2)
+    expected = messages_jobs.kafka_voltage_jump_alert(spark, sf001)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
