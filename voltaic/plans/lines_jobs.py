@@ -72,15 +72,13 @@ def _line_chunking(spark: SparkSession, folder: str):
 
 
 def file_rolling_max_voltage(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_max_voltage(
-        file_readings(spark, folder), chunking=_line_chunking(spark, folder)
-    )
+    readings = session.materialize(file_readings(spark, folder))
+    return rolling.rolling_max_voltage(readings, chunking=_line_chunking(spark, folder))
 
 
 def file_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_reduce(
-        file_readings(spark, folder), chunking=_line_chunking(spark, folder)
-    )
+    readings = session.materialize(file_readings(spark, folder))
+    return rolling.rolling_reduce(readings, chunking=_line_chunking(spark, folder))
 
 
 def file_split_connect_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +107,7 @@ def file_table_api_filter(spark: SparkSession, folder: str, vin: str = routing.B
 def csv_table_vehicle_stats(spark: SparkSession, folder: str,
                             name: str = "csv_readings") -> DataFrame:
     """Changelog of per-vehicle count and mean voltage over the registered CSV table."""
-    table = csv_readings_table(spark, folder, name)
+    table = session.materialize(csv_readings_table(spark, folder, name))
     return aggregates.retract_changelog(table, chunking=_line_chunking(spark, folder))
 
 

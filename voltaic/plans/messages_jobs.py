@@ -36,7 +36,7 @@ def topic_readings(spark: SparkSession, folder: str,
     clock = msgs.where(F.col("topic") == topic).select(F.unix_micros("timestamp").alias(CLOCK))
     chunking = plan_chunks(clock, CLOCK, sort=SORT)
     r = M.message_readings(msgs, topic).withColumn(CLOCK, F.unix_micros("timestamp"))
-    return r, chunking
+    return session.materialize(r), chunking
 
 
 def kafka_decode_lines(spark: SparkSession, folder: str) -> DataFrame:
