@@ -109,7 +109,10 @@ def test_stream_event_windows_equal_batch(spark, odd):
 
 
 @pytest.mark.parametrize("name", ["kafka_voltage_jump_alert", "kafka_to_latest_store",
-                                  "kafka_threshold_split", "kafka_line_relay"])
+                                  "kafka_threshold_split", "kafka_line_relay",
+                                  "kafka_running_count_timers", "kafka_keyed_state_totals",
+                                  "kafka_count_window_avg", "kafka_voltage_rise_alert",
+                                  "kafka_window_counts"])
 def test_topic_streams_equal_batch(spark, sf001, name):
     from voltaic.plans import messages_jobs
     from voltaic.streaming import topic_jobs

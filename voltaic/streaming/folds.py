@@ -16,18 +16,26 @@ import pandas as pd
 MIN_POSITIVE_DOUBLE = 5e-324
 
 
-def running_totals(pdf: pd.DataFrame, state):
+def running_totals(pdf: pd.DataFrame, state, ids=("seq",)):
     """State: (sum_voltage, sum_current)."""
     sv0, sc0 = state if state is not None else (0.0, 0.0)
     sv = sv0 + pdf["total_voltage"].cumsum().to_numpy()
     sc = sc0 + pdf["total_current"].cumsum().to_numpy()
-    out = pd.DataFrame({
-        "seq": pdf["seq"].to_numpy(), "vin": pdf["vin"].to_numpy(), "ts_ms": pdf["ts_ms"],
-        "sum_voltage": sv, "sum_current": sc, "charge_status": np.zeros(len(pdf), dtype="int16"),
-    })
+    out = pdf[[*ids, "vin", "ts_ms"]].copy()
+    out["sum_voltage"] = sv
+    out["sum_current"] = sc
+    out["charge_status"] = np.zeros(len(pdf), dtype="int16")
     return out, (float(sv[-1]), float(sc[-1]))
 
 
+def running_count(pdf: pd.DataFrame, state, ids=("seq",)):
+    """State: (rows so far,)."""
+    n0 = state[0] if state is not None else 0
+    out = pdf[[*ids, "vin"]].copy()
+    out["running_count"] = n0 + np.arange(1, len(pdf) + 1)
+    return out, (int(n0 + len(pdf)),)
+
+
 def rolling_max(pdf: pd.DataFrame, state):
     """State: the best reading so far (voltage, seq, ts, current, status)."""
     v = pdf["total_voltage"].to_numpy(dtype="float64")
@@ -117,13 +125,14 @@ def retract_changelog(pdf: pd.DataFrame, state):
 
 
 def rise_alert(pdf: pd.DataFrame, state, horizon_ms: int = 10_000):
-    """State: (last voltage, pending deadline or None).
+    """State: (last voltage, pending deadline or None, batches seen).
 
     Emits ('alert', deadline) rows as deadlines fire, and one ('pending', deadline)
-    row with the batch's last seq so the deadline still pending at the end of input
-    can be flushed.
+    row numbered by the vehicle's batch count, so the deadline still pending at the end
+    of input can be flushed.
     """
-    last, deadline = state if state is not None else (MIN_POSITIVE_DOUBLE, None)
+    last, deadline, step = state if state is not None else (MIN_POSITIVE_DOUBLE, None, 0)
+    step += 1
     vin = pdf["vin"].iloc[0]
     alerts = []
     for t, v in zip(pdf["ts_ms"].to_numpy(), pdf["total_voltage"].to_numpy()):
@@ -137,9 +146,8 @@ def rise_alert(pdf: pd.DataFrame, state, horizon_ms: int = 10_000):
         else:
             deadline = None
         last = float(v)
-    last_seq = int(pdf["seq"].iloc[-1])
-    rows = [(vin, a, "alert", last_seq) for a in alerts]
-    rows.append((vin, deadline, "pending", last_seq))
-    out = pd.DataFrame(rows, columns=["vin", "alert_ms", "kind", "seq"])
+    rows = [(vin, a, "alert", step) for a in alerts]
+    rows.append((vin, deadline, "pending", step))
+    out = pd.DataFrame(rows, columns=["vin", "alert_ms", "kind", "step"])
     out["alert_ms"] = out["alert_ms"].astype("Int64")
-    return out, (last, deadline)
+    return out, (last, deadline, step)

@@ -62,9 +62,35 @@ TOTALS_OUT = (
 )
 
 
-def running_totals(stream: DataFrame) -> DataFrame:
-    rows = used_voltage_rows(stream, current=True).select(S.SEQ, S.VIN, S.TS, S.VOLTAGE, S.CURRENT)
-    return keyed_fold(rows, folds.running_totals, TOTALS_OUT, "sv double, sc double")
+_ID_DDL = {"seq": "seq bigint", "partition": "partition int", "offset": "offset bigint",
+           "timestamp": "timestamp timestamp"}
+
+
+def _ids(order: list[str] | None) -> tuple[list[str], list[str]]:
+    """Sort columns and the identity columns carried to the output."""
+    order = order or [S.SEQ]
+    ids = [c for c in order if c != "timestamp"] or [S.SEQ]
+    return order, ids
+
+
+def running_totals(stream: DataFrame, order: list[str] | None = None) -> DataFrame:
+    order, ids = _ids(order)
+    cols = list(dict.fromkeys([*order, *ids, S.VIN, S.TS, S.VOLTAGE, S.CURRENT]))
+    rows = used_voltage_rows(stream, current=True).select(*cols)
+    schema = ", ".join(_ID_DDL[c] for c in ids) + (
+        ", vin string, ts_ms bigint, sum_voltage double, sum_current double, charge_status smallint"
+    )
+    return keyed_fold(rows, partial(folds.running_totals, ids=tuple(ids)), schema,
+                      "sv double, sc double", order=order)
+
+
+def running_count(stream: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Position of every reading among its vehicle's readings."""
+    order, ids = _ids(order)
+    rows = stream.where(F.col(S.VIN).isNotNull()).select(*dict.fromkeys([*order, *ids, S.VIN]))
+    schema = ", ".join(_ID_DDL[c] for c in ids) + ", vin string, running_count bigint"
+    return keyed_fold(rows, partial(folds.running_count, ids=tuple(ids)), schema, "n bigint",
+                      order=order)
 
 
 JUMP_OUT = "seq bigint, vin string, previous_voltage double, total_voltage double"
@@ -88,10 +114,17 @@ def voltage_jump_alert(stream: DataFrame, threshold: float = 10.0,
 COUNT_WINDOW_OUT = "seq bigint, vin string, window_count int, avg_voltage double"
 
 
-def count_window_avg(stream: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
-    rows = used_voltage_rows(stream).select(S.SEQ, S.VIN, S.VOLTAGE)
-    return keyed_fold(rows, partial(folds.count_window, size=size, slide=slide),
-                      COUNT_WINDOW_OUT, "k bigint, buf array<double>")
+def count_window_avg(stream: DataFrame, size: int = 10, slide: int = 2,
+                     order: list[str] | None = None) -> DataFrame:
+    order, ids = _ids(order)
+    cols = list(dict.fromkeys([*order, *ids, S.VIN, S.VOLTAGE]))
+    rows = used_voltage_rows(stream).select(*cols)
+    out_cols = [c for c in cols if c != S.VOLTAGE]
+    schema = ", ".join(_ID_DDL.get(c, "vin string") for c in out_cols) + (
+        ", window_count int, avg_voltage double"
+    )
+    return keyed_fold(rows, partial(folds.count_window, size=size, slide=slide), schema,
+                      "k bigint, buf array<double>", order=order)
 
 
 RETRACT_OUT = (
@@ -108,18 +141,20 @@ def retract_changelog(stream: DataFrame) -> DataFrame:
     return out.select("seq", "vin", "is_add", "cnt", avg.alias("avg_voltage"))
 
 
-RISE_OUT = "vin string, alert_ms bigint, kind string, seq bigint"
+RISE_OUT = "vin string, alert_ms bigint, kind string, step bigint"
 
 
-def voltage_rise_alert_changes(stream: DataFrame, horizon_ms: int = 10_000) -> DataFrame:
+def voltage_rise_alert_changes(stream: DataFrame, horizon_ms: int = 10_000,
+                               order: list[str] | None = None) -> DataFrame:
     """Alerts as they fire, plus each vehicle's pending deadline after every batch."""
+    order = order or [S.SEQ]
     v = F.col(S.VOLTAGE)
     rows = stream.where(
         F.col(S.VIN).isNotNull() & F.col(S.TS).isNotNull() & v.isNotNull()
         & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    ).select(S.SEQ, S.VIN, S.TS, S.VOLTAGE)
+    ).select(*dict.fromkeys([*order, S.VIN, S.TS, S.VOLTAGE]))
     return keyed_fold(rows, partial(folds.rise_alert, horizon_ms=horizon_ms), RISE_OUT,
-                      "last double, deadline bigint")
+                      "last double, deadline bigint, step bigint", order=order)
 
 
 def flush_rise_alerts(changes: DataFrame) -> DataFrame:
@@ -128,7 +163,7 @@ def flush_rise_alerts(changes: DataFrame) -> DataFrame:
     pending = (
         changes.where(F.col("kind") == "pending")
         .groupBy("vin")
-        .agg(F.max_by("alert_ms", "seq").alias("alert_ms"))
+        .agg(F.max_by("alert_ms", "step").alias("alert_ms"))
         .where(F.col("alert_ms").isNotNull())
     )
     return fired.unionByName(pending).distinct()

@@ -113,3 +113,64 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
         "partition int, offset bigint, vin string, total_voltage double, route string, batch bigint"
     ).parquet(f"{work}/routes").select("partition", "offset", "vin", "total_voltage", "route")
 
+
+
+def _fold_job(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
+    session.configure(spark)
+    work = session.work_dir(spark, name)
+    run_to_sink(build(topic_readings_stream(spark, folder)), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's position among its vehicle's readings, counted in keyed state."""
+    out = _fold_job(spark, folder, "topic-count",
+                    lambda r: stateful.running_count(r, order=ARRIVAL))
+    return out.select("partition", "offset", "vin", "running_count")
+
+
+def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Running voltage and current sums per vehicle, kept in keyed state."""
+    out = _fold_job(spark, folder, "topic-totals",
+                    lambda r: stateful.running_totals(r, order=ARRIVAL))
+    return out.select("partition", "offset", "vin", "ts_ms", "sum_voltage", "sum_current",
+                      "charge_status")
+
+
+def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Every second reading of a vehicle: mean of its last ten voltages, from state."""
+    out = _fold_job(spark, folder, "topic-count-window",
+                    lambda r: stateful.count_window_avg(r, order=ARRIVAL))
+    return out.select("partition", "offset", "vin", "window_count", "avg_voltage")
+
+
+def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-second rise alerts per vehicle; deadlines pending at the end are flushed."""
+    out = _fold_job(spark, folder, "topic-rise",
+                    lambda r: stateful.voltage_rise_alert_changes(r, order=ARRIVAL))
+    return stateful.flush_rise_alerts(out)
+
+
+def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
+    """Readings per vehicle and 15-second window of message time, updated per batch."""
+    from voltaic.functions.time import window_start
+    from voltaic.streaming.jobs import VersionedTable
+
+    session.configure(spark)
+    work = session.work_dir(spark, "topic-windows")
+    clock = F.unix_millis("timestamp")
+    counts = topic_readings_stream(spark, folder).groupBy(
+        S.VIN, (window_start(clock, size_ms) + F.lit(size_ms)).alias("window_end_ms")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    store = VersionedTable(spark, f"{work}/table")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        prev = store.before(batch_id)
+        updated = batch.select("vin", "window_end_ms", "cnt")
+        if prev is not None:
+            updated = prev.join(updated.select("vin", "window_end_ms"),
+                                on=["vin", "window_end_ms"], how="left_anti").unionByName(updated)
+        store.write(updated, batch_id)
+
+    run_batches(counts, merge, f"{work}/checkpoint", mode="update")
+    return store.latest("vin string, window_end_ms bigint, cnt bigint")
