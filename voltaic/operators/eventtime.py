@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic.functions.time import window_start
+from voltaic.session import materialize
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import (
     Chunking,
@@ -154,8 +155,9 @@ def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
     time reaches; a running minimum over those groups from the latest end downwards
     answers every window at once.
     """
-    classified = classify_lateness(readings, size_ms, delay_ms, lateness_ms, order, chunk_rows,
-                                   chunking=chunking)
+    # Classified rows feed four branches below; compute them once.
+    classified = materialize(classify_lateness(readings, size_ms, delay_ms, lateness_ms, order,
+                                               chunk_rows, chunking=chunking))
     kept = classified.where(F.col("lateness") != "dropped")
 
     # Last window end index each row's time reaches: e*size - 1 + delay <= ts.

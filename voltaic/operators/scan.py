@@ -32,6 +32,10 @@ from voltaic import schema as S
 DEFAULT_CHUNK_ROWS = 1 << 22
 # Largest chunk table that is broadcast instead of shuffled.
 BROADCAST_CHUNKS = 1 << 21
+# Whole-table scans (no key) use small ranges so that even a modest table spreads over
+# many tasks; the number of ranges is capped so their table stays broadcastable.
+GLOBAL_CHUNK_ROWS = 1 << 16
+MAX_GLOBAL_CHUNKS = 1 << 20
 
 CHUNK = "_chunk"
 
@@ -82,7 +86,7 @@ def plan_chunks(df: DataFrame, order: str = S.SEQ,
     if r is None or r["n"] == 0 or r["lo"] is None:
         return Chunking(order, 1, 1, tuple(sort), chunk_rows)
     span = int(r["hi"]) - int(r["lo"]) + 1
-    wanted = max(1, -(-int(r["n"]) // chunk_rows))
+    wanted = min(max(1, -(-int(r["n"]) // chunk_rows)), MAX_GLOBAL_CHUNKS)
     width = max(1, -(-span // wanted))
     chunks = -(-span // width) + 1
     return Chunking(order, width, chunks, tuple(sort), chunk_rows)
@@ -237,8 +241,8 @@ def global_running_max(df: DataFrame, value: str, chunking: Chunking, name: str,
     a table whose size is known from the chunking) are scanned in order and broadcast
     back when small enough.
     """
-    if chunking.width <= 0:
-        chunking = plan_chunks(df, chunking.order, chunking.rows, chunking.sort)
+    rows = min(chunking.rows, GLOBAL_CHUNK_ROWS)
+    chunking = plan_chunks(df, chunking.order, rows, chunking.sort)
     base = df.withColumn(CHUNK, chunking.column())
     per_chunk = base.groupBy(CHUNK).agg(F.max(value).alias("_cmax"))
     across = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)

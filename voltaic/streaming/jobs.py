@@ -16,6 +16,7 @@ from voltaic import session
 from voltaic.functions.time import window_start
 from voltaic.operators import routing, sinks
 from voltaic.sources import messages as M
+from voltaic.sources.lines import keep_where
 from voltaic.sources import tables
 from voltaic.streaming import stateful
 
@@ -207,6 +208,9 @@ def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest if store.has_versions() else initial
 
 
+READING_COLUMNS = ["partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
+
+
 def kafka_stream_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the topic as a stream into a readings table and a quarantine table."""
     session.configure(spark)
@@ -216,8 +220,10 @@ def kafka_stream_readings(spark: SparkSession, folder: str) -> DataFrame:
     def land(batch: DataFrame, batch_id: int) -> None:
         judged = M.judged_messages(batch).persist()
         try:
-            M.message_readings(batch).write.mode("overwrite").parquet(f"{work}/readings/batch={batch_id}")
-            M.rejected_messages(batch).write.mode("overwrite").parquet(f"{work}/rejects/batch={batch_id}")
+            keep_where(judged, True, READING_COLUMNS).write.mode("overwrite").parquet(
+                f"{work}/readings/batch={batch_id}")
+            keep_where(judged, False, ["partition", "offset", "line", "reason"]).write.mode(
+                "overwrite").parquet(f"{work}/rejects/batch={batch_id}")
         finally:
             judged.unpersist()
 
