@@ -129,3 +129,23 @@ def test_checkpoint_resume_delivers_once(spark, sf001):
     got = topic_jobs.checkpoint_resume(spark, sf001, runs=2)
     expected = messages_jobs.kafka_voltage_jump_alert(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_tumbling_report_closes_windows_once(spark, sf0001):
+    from voltaic.operators import windows as W
+
+    got = jobs.stream_tumbling_window_report(spark, sf0001)
+    expected = W.tumbling_window_report(tables.readings(spark, sf0001))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_tumbling_report_across_cuts(spark, odd):
+    from voltaic.operators import windows as W
+
+    landing, _ = land_in_slices(odd, 3)
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    got = jobs.close_arrival_windows(spark, jobs.readings_stream(spark, landing, max_files=1), work)
+    expected = W.tumbling_window_report(tables.readings(spark, odd))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
+    closed = spark.read.parquet(f"{work}/closed")
+    assert closed.groupBy("vin", "window_end_ms").count().where("count > 1").count() == 0

@@ -167,28 +167,51 @@ def stream_threshold_split(spark: SparkSession, folder: str, threshold: float =
 def stream_tumbling_window_report(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
     """Per vehicle and arrival window, the count, emitted once when the window closes.
 
-    Windows close when the arrival-time watermark passes their end; the end of the
-    input closes the rest (the last batch's open windows are flushed from state).
+    The arrival clock only moves forward, so once a reading has arrived at ``t`` every
+    window ending at or before ``t`` is complete: such windows go to the closed output
+    in the batch that completes them, and the rest stay open in a versioned state table.
+    The end of the input closes the windows still open.
     """
     session.configure(spark)
     work = session.work_dir(spark, "tumbling")
-    stream = readings_stream(spark, folder, READINGS_FILE).where(F.col(S.VIN).isNotNull())
-    start = window_start(F.col(S.ARRIVAL), size_ms)
-    counts = stream.groupBy(S.VIN, (start + F.lit(size_ms)).alias("window_end_ms")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    store = VersionedTable(spark, f"{work}/table")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = store.before(batch_id)
-        updated = batch.select("vin", "window_end_ms", "cnt")
+    return close_arrival_windows(spark, readings_stream(spark, folder, READINGS_FILE), work, size_ms)
+
+
+def close_arrival_windows(spark: SparkSession, readings: DataFrame, work: str,
+                          size_ms: int = 15_000) -> DataFrame:
+    """Run the arrival-window count stream under ``work``; return the closed and
+    flushed windows."""
+    stream = readings.where(F.col(S.VIN).isNotNull() & F.col(S.ARRIVAL).isNotNull())
+    open_windows = VersionedTable(spark, f"{work}/open")
+    seen = VersionedTable(spark, f"{work}/seen")
+    ddl = "vin string, window_end_ms bigint, cnt bigint"
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        end = window_start(F.col(S.ARRIVAL), size_ms) + F.lit(size_ms)
+        counts = batch.groupBy(F.col(S.VIN).alias("vin"), end.alias("window_end_ms")).agg(
+            F.count(F.lit(1)).alias("cnt"))
+        prev = open_windows.before(batch_id)
         if prev is not None:
-            updated = prev.join(updated.select("vin", "window_end_ms"), on=["vin", "window_end_ms"],
-                                how="left_anti").unionByName(updated)
-        store.write(updated, batch_id)
-
-    run_batches(counts, merge, f"{work}/checkpoint", mode="update")
-    return store.latest("vin string, window_end_ms bigint, cnt bigint")
+            counts = prev.unionByName(counts).groupBy("vin", "window_end_ms").agg(
+                F.sum("cnt").alias("cnt"))
+        prev_seen = seen.before(batch_id)
+        carried = prev_seen.first()["seen"] if prev_seen is not None else None
+        top = batch.agg(F.max(S.ARRIVAL).alias("m")).first()["m"]
+        now = max(x for x in (carried, top) if x is not None) if (
+            carried is not None or top is not None) else None
+        counts = counts.persist()
+        if now is not None:
+            done = F.col("window_end_ms") <= F.lit(now)
+            counts.where(done).write.mode("overwrite").parquet(f"{work}/closed/batch={batch_id}")
+            open_windows.write(counts.where(~done), batch_id)
+        else:
+            open_windows.write(counts, batch_id)
+        counts.unpersist()
+        seen.write(spark.createDataFrame([(now,)], "seen bigint"), batch_id)
+
+    run_batches(stream, close, f"{work}/checkpoint")
+    closed = _read_or_empty(spark, f"{work}/closed", ddl)
+    return closed.unionByName(open_windows.latest(ddl))
 
 
 def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
