@@ -37,6 +37,7 @@ def local_session(app: str = "voltaic", cores: int = 8, partitions: int = 8) ->
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
