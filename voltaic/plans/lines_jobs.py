@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic import session
+from voltaic.functions.user import TaskIndexTagger
 from voltaic.operators import aggregates, rolling, routing, sinks
 from voltaic.operators.scan import plan_chunks
 from voltaic.sources import lines as L
@@ -114,19 +114,8 @@ def csv_table_vehicle_stats(spark: SparkSession, folder: str,
 def file_partition_tagging(spark: SparkSession, folder: str) -> DataFrame:
     """Tag each accepted reading with the index of the task that mapped it.
 
-    Each task runs a setup step before its first row and a teardown after its last.
+    Each task runs the mapper's setup before its first row and its teardown after
+    its last.
     """
     readings = file_readings(spark, folder).select(S.SEQ, S.VIN)
-
-    def tag(batches):
-        ctx = TaskContext.get()
-        index = str(ctx.partitionId() if ctx is not None else 0)
-        opened = True  # per-task setup: a connection or a model would be opened here
-        try:
-            for pdf in batches:
-                yield pdf.assign(task_index=index)[[S.SEQ, "task_index", S.VIN]]
-        finally:
-            opened = False  # per-task teardown
-            del opened
-
-    return readings.mapInPandas(tag, "seq bigint, task_index string, vin string")
+    return TaskIndexTagger().apply(readings, "seq bigint, task_index string, vin string")
