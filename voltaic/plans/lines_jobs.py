@@ -25,7 +25,11 @@ def file_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return file_readings(spark, folder)
+    """Ingest the landed lines into a readings table and a quarantine table (both under
+    a fresh work folder) and return the readings table."""
+    work = session.work_dir(spark, "lines-ingest")
+    ingest_lines(_lines(spark, folder), f"{work}/readings", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/readings")
 
 
 def ingest_lines(lines: DataFrame, readings_path: str, rejects_path: str) -> None:

@@ -37,3 +37,9 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "telemetry_messages")
+
+
+def readings_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A readings table from in-memory rows (seq, vin, ts_ms, voltage, current, status,
+    arrival_ms), for small fixed inputs such as examples and tests."""
+    return spark.createDataFrame(rows, S.READINGS)

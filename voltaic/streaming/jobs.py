@@ -71,6 +71,13 @@ def run_batches(df: DataFrame, handler, checkpoint: str, mode: str = "append") -
         raise q.exception()
 
 
+def print_stream(df: DataFrame, label: str | None = None, rows: int = 20):
+    """Print every micro-batch to the console, each row prefixed by ``label``."""
+    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    return out.writeStream.format("console").option("numRows", str(rows)).option(
+        "truncate", "false").start()
+
+
 READINGS_FILE = "battery_readings.parquet"
 MESSAGES_FILE = "telemetry_messages.parquet"
 
