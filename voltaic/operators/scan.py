@@ -121,9 +121,24 @@ def hot_key_chunks(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFr
     )
 
 
-def with_key_chunks(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFrame:
+def find_hot_keys(df: DataFrame, keys: list[str], chunking: Chunking) -> DataFrame | None:
+    """The hot-key table, computed once; ``None`` when no key is hot.
+
+    At most ``rows / chunking.rows`` keys can be hot, so the table is collected to the
+    driver and sent back as a broadcast of known, small size.
+    """
+    table = hot_key_chunks(df, keys, chunking)
+    rows = table.collect()
+    if not rows:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(rows, table.schema))
+
+
+def with_key_chunks(df: DataFrame, keys: list[str], chunking: Chunking,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Add ``_chunk``: 0 for ordinary keys, an order range index for hot keys."""
-    hot = F.broadcast(hot_key_chunks(df, keys, chunking))
+    if hot is None:
+        hot = F.broadcast(hot_key_chunks(df, keys, chunking))
     joined = df.join(hot, on=keys, how="left")
     chunk = F.when(
         F.col("_w").isNull(), F.lit(0).cast("bigint")
@@ -183,7 +198,10 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
     columns plus one column per requested aggregate or edge, plus ``_local_rn``
     (position inside the chunk) and ``_chunk_rows``.
     """
-    base = with_key_chunks(df, keys, chunking)
+    hot = find_hot_keys(df, keys, chunking)
+    if hot is None:
+        return _single_chunk_scan(df, keys, chunking, running, edges, extra_local)
+    base = with_key_chunks(df, keys, chunking, hot)
     part = [*keys, CHUNK]
 
     totals = []
@@ -233,6 +251,32 @@ def keyed_scan(df: DataFrame, keys: list[str], chunking: Chunking,
     return joined.select(*out)
 
 
+def _single_chunk_scan(df: DataFrame, keys: list[str], chunking: Chunking,
+                       running: list[Running], edges: list[Edge],
+                       extra_local: dict[str, Column] | None) -> DataFrame:
+    """``keyed_scan`` when no key is hot: one window per key, one shuffle."""
+    part = [*keys, CHUNK]
+    base = df.withColumn(CHUNK, F.lit(0).cast("bigint"))
+    inside = Window.partitionBy(*part).orderBy(*chunking.order_cols)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
+    out = [F.col(c) for c in df.columns] + [
+        F.col(CHUNK), F.row_number().over(inside).alias("_local_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_chunk_rows"),
+    ]
+    for r in running:
+        local = _LOCAL[r.kind](r.value).over(upto if r.inclusive else prior)
+        if r.kind == "count":
+            local = F.coalesce(local, F.lit(0))
+        out.append(local.alias(r.name))
+    for e in edges:
+        near = F.lag(e.value) if e.direction == "previous" else F.lead(e.value)
+        out.append(near.over(inside).alias(e.name))
+    for name, col in (extra_local or {}).items():
+        out.append(col.alias(name))
+    return base.select(*out)
+
+
 def global_running_max(df: DataFrame, value: str, chunking: Chunking, name: str,
                        inclusive: bool = False) -> DataFrame:
     """Running maximum of ``value`` over all rows in order, without a single-task window.
