@@ -36,17 +36,14 @@ SQL = {
 }
 
 
-@pytest.fixture(scope="module")
-def decoded(spark, sf001):
-    out = os.path.join(tempfile.mkdtemp(prefix="voltaic-test-"), "readings")
-    messages_jobs.kafka_readings_ingest(spark, sf001).write.parquet(out)
-    return out
-
-
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_topic_job_matches_window_sql(spark, sf001, decoded, name):
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_topic_job_matches_window_sql(spark, name, folder_fixture, request):
+    folder = request.getfixturevalue(folder_fixture)
+    decoded = os.path.join(tempfile.mkdtemp(prefix="voltaic-test-"), "readings")
+    messages_jobs.kafka_readings_ingest(spark, folder).write.parquet(decoded)
     con = duckdb.connect()
     con.execute(f"CREATE VIEW r AS SELECT * FROM read_parquet('{decoded}/*.parquet')")
     expected = con.execute(SQL[name]).to_arrow_table()
-    actual = spark_rows(getattr(messages_jobs, name)(spark, sf001))
+    actual = spark_rows(getattr(messages_jobs, name)(spark, folder))
     assert_same_rows(actual, expected)
