@@ -149,3 +149,12 @@ def test_tumbling_report_across_cuts(spark, odd):
     assert_same_rows(spark_rows(got), spark_rows(expected))
     closed = spark.read.parquet(f"{work}/closed")
     assert closed.groupBy("vin", "window_end_ms").count().where("count > 1").count() == 0
+
+
+def test_topic_event_windows_equal_batch(spark, sf001):
+    from voltaic.plans import messages_jobs
+    from voltaic.streaming import event_windows
+
+    got = event_windows.kafka_event_window_min(spark, sf001)
+    expected = messages_jobs.kafka_event_window_min(spark, sf001)
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))

@@ -43,11 +43,12 @@ LATE_DDL = (
 )
 
 
-def _lowest(df: DataFrame) -> DataFrame:
-    best = F.min_by(F.struct(*[F.col(c) for c in PAYLOAD]),
-                    F.struct(F.col(S.VOLTAGE), F.col(S.SEQ)))
+def _lowest(df: DataFrame, payload: list[str], ties: list[str]) -> DataFrame:
+    """Per window, the payload of the lowest voltage (ties to the earliest arrival)."""
+    best = F.min_by(F.struct(*[F.col(c) for c in payload]),
+                    F.struct(F.col(S.VOLTAGE), *[F.col(c) for c in ties]))
     return df.groupBy("vin", "window_start_ms", "window_end_ms").agg(best.alias("_m")).select(
-        "vin", "window_start_ms", "window_end_ms", *[F.col(f"_m.{c}").alias(c) for c in PAYLOAD]
+        "vin", "window_start_ms", "window_end_ms", *[F.col(f"_m.{c}").alias(c) for c in payload]
     )
 
 
@@ -56,9 +57,17 @@ class EventWindowJob:
 
     def __init__(self, spark: SparkSession, root: str, size_ms: int = SIZE_MS,
                  delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS):
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, order: str = S.SEQ,
+                 sort: tuple[str, ...] = (), payload: list[str] | None = None,
+                 window_ddl: str = WINDOW_DDL, late_columns: list[str] | None = None,
+                 late_ddl: str = LATE_DDL):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.order, self.sort = order, tuple(sort)
+        self.payload = list(payload or PAYLOAD)
+        self.window_ddl, self.late_ddl = window_ddl, late_ddl
+        self.late_columns = list(late_columns or [
+            "seq", "vin", "ts_ms", "total_voltage", "window_end_ms", "watermark_ms"])
         self.size, self.delay, self.lateness = size_ms, delay_ms, lateness_ms
         self.chunk_rows = chunk_rows
         self.open = VersionedTable(spark, f"{self.root}/open")
@@ -71,28 +80,29 @@ class EventWindowJob:
         if prev_seen is not None:
             row = prev_seen.first()
             carried = None if row is None else row["seen"]
-        used = used_voltage_rows(batch).where(F.col(S.TS).isNotNull()).select(
-            S.SEQ, S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS
-        ).persist()
+        cols = list(dict.fromkeys([self.order, *self.sort, S.VIN, S.TS, S.VOLTAGE, *self.payload]))
+        used = used_voltage_rows(batch).where(F.col(S.TS).isNotNull()).select(*cols).persist()
         try:
-            ch = plan_chunks(used, S.SEQ, self.chunk_rows)
+            ch = plan_chunks(used, self.order, self.chunk_rows, self.sort)
             marked = global_running_max(used, S.TS, ch, "_in_batch")
             seen_before = F.greatest(F.col("_in_batch"), F.lit(carried).cast("bigint"))
             wm = seen_before - F.lit(self.delay)
             start = window_start(F.col(S.TS), self.size)
             end = start + F.lit(self.size)
             rows = marked.select(
-                *S.READING_FIELDS, start.alias("window_start_ms"), end.alias("window_end_ms"),
+                *cols, start.alias("window_start_ms"), end.alias("window_end_ms"),
                 wm.alias("watermark_ms"),
                 (wm.isNotNull() & (wm >= end - 1 + F.lit(self.lateness))).alias("_dropped"),
             ).persist()
             try:
-                rows.where("_dropped").select(
-                    "seq", "vin", "ts_ms", "total_voltage", "window_end_ms", "watermark_ms"
-                ).write.mode("overwrite").parquet(f"{self.root}/late/batch={batch_id}")
-                kept = _lowest(rows.where(~F.col("_dropped")))
+                rows.where("_dropped").select(*self.late_columns).write.mode("overwrite").parquet(
+                    f"{self.root}/late/batch={batch_id}")
+                ties = [self.order, *self.sort]
+                keep = list(dict.fromkeys([*self.payload, *ties]))
+                kept = _lowest(rows.where(~F.col("_dropped")), keep, ties)
                 prev_open = self.open.before(batch_id)
-                merged = kept if prev_open is None else _lowest(prev_open.unionByName(kept))
+                merged = kept if prev_open is None else _lowest(
+                    prev_open.unionByName(kept), keep, ties)
                 top = used.agg(F.max(S.TS).alias("m")).first()["m"]
                 seen_now = max(x for x in (carried, top) if x is not None) if (
                     carried is not None or top is not None) else None
@@ -115,11 +125,12 @@ class EventWindowJob:
 
     def minima(self) -> DataFrame:
         """Final window minima after the end of input: closed plus still-open windows."""
-        closed = _read(self.spark, f"{self.root}/closed", WINDOW_DDL)
-        return closed.unionByName(self.open.latest(WINDOW_DDL))
+        closed = _read(self.spark, f"{self.root}/closed", self.window_ddl)
+        cols = ["vin", "window_start_ms", "window_end_ms", *self.payload]
+        return closed.select(*cols).unionByName(self.open.latest(self.window_ddl).select(*cols))
 
     def late(self) -> DataFrame:
-        return _read(self.spark, f"{self.root}/late", LATE_DDL)
+        return _read(self.spark, f"{self.root}/late", self.late_ddl)
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -150,3 +161,35 @@ def stream_event_window_min_voltage(spark: SparkSession, folder: str) -> DataFra
 
 def stream_late_readings_side_output(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder).late()
+
+
+# Topic readings: arrival order is (message time, partition, offset).
+TOPIC_PAYLOAD = ["partition", "offset", S.TS, S.VOLTAGE]
+TOPIC_WINDOW_DDL = (
+    "vin string, window_start_ms bigint, window_end_ms bigint, partition int, offset bigint, "
+    "ts_ms bigint, total_voltage double, _t_us bigint"
+)
+TOPIC_LATE = ["partition", "offset", "vin", "ts_ms", "total_voltage", "window_end_ms",
+              "watermark_ms"]
+TOPIC_LATE_DDL = (
+    "partition int, offset bigint, vin string, ts_ms bigint, total_voltage double, "
+    "window_end_ms bigint, watermark_ms bigint"
+)
+
+
+def _topic_job(spark: SparkSession, folder: str) -> EventWindowJob:
+    from voltaic.streaming.topic_jobs import topic_readings_stream
+
+    session.configure(spark)
+    work = session.work_dir(spark, "topic-event-windows")
+    stream = topic_readings_stream(spark, folder).withColumn("_t_us", F.unix_micros("timestamp"))
+    job = EventWindowJob(spark, f"{work}/state", order="_t_us", sort=("partition", "offset"),
+                         payload=TOPIC_PAYLOAD, window_ddl=TOPIC_WINDOW_DDL,
+                         late_columns=TOPIC_LATE, late_ddl=TOPIC_LATE_DDL)
+    run_batches(stream, job.handle, f"{work}/checkpoint")
+    return job
+
+
+def kafka_event_window_min(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's event-time window minima, streamed; dropped readings go to ``late``."""
+    return _topic_job(spark, folder).minima()
