@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference rows as multisets, floats with tolerance."""
+"""Compare a Spark result with expected rows as multisets, floats with tolerance."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ TABLES = ["battery_readings", "telemetry_lines", "telemetry_messages", "voltage_
 
 
 def duckdb_rows(sql: str, folder: str):
-    """Reference rows as an Arrow table (nulls stay nulls, NaN stays NaN)."""
+    """Rows of a DuckDB query as an Arrow table (nulls stay nulls, NaN stays NaN)."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")

@@ -30,7 +30,7 @@ CASES = {
 
 @pytest.mark.parametrize("chunk_rows", [3, 41])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_chunked_matches_reference(spark, odd, name, chunk_rows):
+def test_chunked_matches_sql(spark, odd, name, chunk_rows):
     readings = tables.readings(spark, odd)
     actual = spark_rows(CASES[name](readings, chunk_rows=chunk_rows))
     expected = duckdb_rows(reference_sql(name), odd)

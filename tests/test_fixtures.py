@@ -11,7 +11,7 @@ from voltaic.sources import lines as L
 T0 = 1_700_000_000_000
 
 # Core readings: (seq, vin, offset ms, voltage, current, status).  Made up for the test.
-FX1 = [
+CORE_READINGS = [
     (1, "A", 0, 330.0, 30.0, 0),
     (2, "B", 0, 320.0, 36.5, 1),
     (3, "A", 1000, 340.0, 32.0, 1),
@@ -30,37 +30,37 @@ def readings(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def fx1(spark):
-    return readings(spark, FX1)
+def core(spark):
+    return readings(spark, CORE_READINGS)
 
 
 @pytest.mark.parametrize("chunk_rows", [1, 2, 1 << 22])
-def test_rolling_max_ties_go_to_earliest(fx1, chunk_rows):
-    got = {r.seq: r.max_seq for r in rolling.rolling_max_voltage(fx1, chunk_rows=chunk_rows).collect()}
+def test_rolling_max_ties_go_to_earliest(core, chunk_rows):
+    got = {r.seq: r.max_seq for r in rolling.rolling_max_voltage(core, chunk_rows=chunk_rows).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 2, 5: 3, 6: 6, 7: 3, 8: 8}
 
 
 @pytest.mark.parametrize("chunk_rows", [1, 1 << 22])
-def test_rolling_reduce_and_totals(fx1, chunk_rows):
+def test_rolling_reduce_and_totals(core, chunk_rows):
     red = {r.seq: (r.max_voltage, r.min_current, r.charge_status)
-           for r in rolling.rolling_reduce(fx1, chunk_rows=chunk_rows).collect()}
+           for r in rolling.rolling_reduce(core, chunk_rows=chunk_rows).collect()}
     assert red[1] == (330, 30, 0) and red[2] == (320, 36.5, 1) and red[5] == (340, 28, 1)
     assert red[6] == (319.75, 45, 0) and red[8] == (329.75, 35, 1)
     tot = {r.seq: (r.sum_voltage, r.sum_current)
-           for r in rolling.running_totals(fx1, chunk_rows=chunk_rows).collect()}
+           for r in rolling.running_totals(core, chunk_rows=chunk_rows).collect()}
     assert tot[7] == pytest.approx((1320.5, 121)) and tot[8] == pytest.approx((969.75, 108))
 
 
-def test_jump_alert_at_exactly_threshold(fx1):
+def test_jump_alert_at_exactly_threshold(core):
     got = sorted((r.vin, r.previous_voltage, r.total_voltage)
-                 for r in alerts.voltage_jump_alert(fx1).collect())
+                 for r in alerts.voltage_jump_alert(core).collect())
     assert got == [("A", 330.0, 340.0), ("A", 340.0, 310.5)]
 
 
-def test_group_stats_and_changelog_law(fx1):
-    stats = {r.vin: (r.cnt, r.avg_voltage) for r in aggregates.group_count_avg(fx1).collect()}
+def test_group_stats_and_changelog_law(core):
+    stats = {r.vin: (r.cnt, r.avg_voltage) for r in aggregates.group_count_avg(core).collect()}
     assert stats == {"A": (4, 330.125), "A1": (1, 319.75), "B": (3, 323.25)}
-    log = aggregates.retract_changelog(fx1, chunk_rows=2)
+    log = aggregates.retract_changelog(core, chunk_rows=2)
     assert log.count() == 13
     final = (
         log.withColumn("w", F.when(F.col("is_add"), 1).otherwise(-1))
@@ -71,24 +71,24 @@ def test_group_stats_and_changelog_law(fx1):
         ("A", 4, 330.125), ("A1", 1, 319.75), ("B", 3, 323.25)}
 
 
-def test_history_snapshot_prefix(fx1):
-    h = {r.vin: r.history for r in rolling.voltage_history(fx1).collect()}
+def test_history_snapshot_prefix(core):
+    h = {r.vin: r.history for r in rolling.voltage_history(core).collect()}
     assert h["A"][:4] == [330.0, 16500.0, 340.0, 17000.0]
 
 
-def test_tumbling_windows_and_split(fx1):
+def test_tumbling_windows_and_split(core):
     got = {(r.vin, r.window_end_ms - T0, r.cnt)
-           for r in windows.tumbling_window_report(fx1, size_ms=10_000, clock=S.TS).collect()}
+           for r in windows.tumbling_window_report(core, size_ms=10_000, clock=S.TS).collect()}
     # Window ends relative to T0: T0 is 0 mod 10 s, so the first window ends at +10 s.
     assert got == {("A", 10000, 4), ("A1", 10000, 1), ("B", 10000, 2), ("B", 30000, 1)}
-    low = {r.seq for r in routing.threshold_split(fx1).collect() if r.route == "low"}
+    low = {r.seq for r in routing.threshold_split(core).collect() if r.route == "low"}
     assert low == {6, 7}
 
 
-def test_latest_value_is_last_arrival(fx1):
-    latest = {r.vin: r.total_voltage for r in sinks.latest_voltage(fx1).collect()}
+def test_latest_value_is_last_arrival(core):
+    latest = {r.vin: r.total_voltage for r in sinks.latest_voltage(core).collect()}
     assert latest == {"A": 310.5, "A1": 319.75, "B": 329.75}
-    text = {r.field: r.value for r in sinks.hash_updates(sinks.latest_voltage(fx1)).collect()}
+    text = {r.field: r.value for r in sinks.hash_updates(sinks.latest_voltage(core)).collect()}
     assert text == {"A": "310.5", "A1": "319.75", "B": "329.75"}
 
 
@@ -101,25 +101,25 @@ def test_count_window(spark, chunk_rows):
 
 
 # Late data: window 15 s, delay 5 s, lateness 60 s.  Times are absolute ms.  Made up.
-FX3 = [(1, "A", 1000, 330.0), (2, "A", 14000, 325.0), (3, "A", 20000, 340.0),
+LATE_READINGS = [(1, "A", 1000, 330.0), (2, "A", 14000, 325.0), (3, "A", 20000, 340.0),
        (4, "A", 5000, 320.0), (5, "A", 6000, 335.0), (6, "B", 79998, 300.0),
        (7, "A", 7000, 320.0), (8, "B", 79999, 301.0), (9, "A", 8000, 100.0),
        (10, "A", 16000, 339.0)]
 
 
-def fx3(spark):
+def late(spark):
     return spark.createDataFrame(
-        [(s, v, t, x, 1.0, 0, t) for s, v, t, x in FX3], S.READINGS)
+        [(s, v, t, x, 1.0, 0, t) for s, v, t, x in LATE_READINGS], S.READINGS)
 
 
 @pytest.mark.parametrize("chunk_rows", [2, 1 << 22])
 def test_lateness_classes(spark, chunk_rows):
-    c = eventtime.classify_lateness(fx3(spark), chunk_rows=chunk_rows)
+    c = eventtime.classify_lateness(late(spark), chunk_rows=chunk_rows)
     got = {r.seq: r.lateness for r in c.collect()}
     assert got == {1: "on_time", 2: "on_time", 3: "on_time", 4: "allowed", 5: "allowed",
                    6: "on_time", 7: "allowed", 8: "on_time", 9: "dropped", 10: "allowed"}
     mins = {(r.vin, r.window_end_ms): r.seq
-            for r in eventtime.event_window_min_voltage(fx3(spark), chunk_rows=chunk_rows).collect()}
+            for r in eventtime.event_window_min_voltage(late(spark), chunk_rows=chunk_rows).collect()}
     assert mins == {("A", 15000): 4, ("A", 30000): 10, ("B", 90000): 6}
 
 
@@ -127,9 +127,9 @@ def test_lateness_classes(spark, chunk_rows):
 def test_lateness_firings(spark, chunk_rows):
     got = sorted(
         ((r.vin, r.window_end_ms, r.trigger_seq, r.min_seq)
-         for r in eventtime.allowed_lateness_updates(fx3(spark), chunk_rows=chunk_rows).collect()),
+         for r in eventtime.allowed_lateness_updates(late(spark), chunk_rows=chunk_rows).collect()),
         key=lambda x: (x[0], x[1], x[2] is None, x[2] or 0))
-    expected = sorted(((v, e, t, m) for v, e, t, m, _ in lateness_firings(FX3)),
+    expected = sorted(((v, e, t, m) for v, e, t, m, _ in lateness_firings(LATE_READINGS)),
                       key=lambda x: (x[0], x[1], x[2] is None, x[2] or 0))
     assert got == expected
     assert ("A", 15000, 3, 2) in got and ("A", 15000, 4, 4) in got and ("A", 30000, 6, 3) in got
@@ -137,7 +137,7 @@ def test_lateness_firings(spark, chunk_rows):
 
 
 # Rise alert, horizon 10 s: vin -> [(ts, voltage)].  Made up for the test.
-FX4 = {
+RISE_CASES = {
     "R": [(0, 300), (4000, 301), (8000, 302)],
     "D": [(0, 300), (3000, 299), (5000, 301), (12000, 302)],
     "S": [(0, 300)],
@@ -155,7 +155,7 @@ FX4 = {
 @pytest.mark.parametrize("chunk_rows", [1, 1 << 22])
 def test_rise_alert_modes(spark, cancel, expected, chunk_rows):
     rows, seq = [], 0
-    for vin, rs in FX4.items():
+    for vin, rs in RISE_CASES.items():
         for t, v in rs:
             seq += 1
             rows.append((seq, vin, t, float(v), 1.0, 0, t))
@@ -167,7 +167,7 @@ def test_rise_alert_modes(spark, cancel, expected, chunk_rows):
 
 
 # Raw lines and their expected outcome.  Made up for the test.
-FX5 = [
+RAW_LINES = [
     ("A,1,2,3,1,x", None),
     ("A,1,2,3", "too_few_fields"),
     ("A,1,,3,1", "bad_voltage"),
@@ -188,15 +188,15 @@ FX5 = [
 
 def test_line_rules(spark):
     df = spark.createDataFrame(
-        [(i, "f", i, v) for i, (v, _) in enumerate(FX5)], S.LINES)
+        [(i, "f", i, v) for i, (v, _) in enumerate(RAW_LINES)], S.LINES)
     judged = {r.seq: r.reason for r in L.judge_lines(df).collect()}
-    assert judged == {i: reason for i, (_, reason) in enumerate(FX5)}
+    assert judged == {i: reason for i, (_, reason) in enumerate(RAW_LINES)}
     ok = {r.seq: r for r in L.accepted_readings(df).collect()}
-    assert set(ok) == {i for i, (_, reason) in enumerate(FX5) if reason is None}
+    assert set(ok) == {i for i, (_, reason) in enumerate(RAW_LINES) if reason is None}
     assert (ok[8].ts_ms, ok[8].total_voltage, ok[8].total_current, ok[8].charge_status) == (1, 2.5, -3.0, 7)
     assert ok[12].vin == "" and ok[13].vin == "﻿A" and ok[13].total_voltage == 1000.0
     rejected = {r.seq: r.reason for r in L.rejected_lines(df).collect()}
-    assert rejected == {i: reason for i, (_, reason) in enumerate(FX5) if reason is not None}
+    assert rejected == {i: reason for i, (_, reason) in enumerate(RAW_LINES) if reason is not None}
 
 
 def test_fields_and_lengths(spark):

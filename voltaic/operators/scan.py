@@ -300,20 +300,3 @@ def global_running_max(df: DataFrame, value: str, chunking: Chunking, name: str,
         *[F.col(c) for c in df.columns],
         F.greatest(F.max(value).over(inside), F.col("_before")).alias(name),
     )
-
-
-def arrival_ordinal(df: DataFrame, order: list[str], name: str = S.SEQ,
-                    partitions: int | None = None) -> DataFrame:
-    """Number rows in ``order`` with unique, increasing (gapped) ordinals.
-
-    Rows are range-partitioned on the order (sampled boundaries, so skewed values are
-    split) and sorted inside each partition; ``monotonically_increasing_id`` then
-    increases with the order across partitions.  The order must be unique per row
-    (copies are identical, so their relative order does not matter).
-    """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id())
-    )

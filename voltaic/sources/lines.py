@@ -24,9 +24,6 @@ from voltaic.functions.numbers import (
 )
 from voltaic.functions.text import split_fields
 
-REASONS = ("too_few_fields", "bad_timestamp", "bad_voltage", "bad_current", "bad_status")
-
-
 _BLANKS = "[ \\t\\r]*"
 _INT = "[+-]?[0-9]+"
 _DEC = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
