@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic.operators.scan import (
-    Chunking,
     DEFAULT_CHUNK_ROWS,
+    Chunking,
+    Running,
     keyed_scan,
     resolve_chunking,
-    Running,
 )
 
 # Count and mean voltage per vehicle over a registered readings table.

@@ -24,13 +24,13 @@ from voltaic.functions.time import window_start
 from voltaic.session import materialize
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import (
-    Chunking,
     DEFAULT_CHUNK_ROWS,
+    Chunking,
+    Running,
     global_running_max,
     keyed_scan,
     plan_chunks,
     resolve_chunking,
-    Running,
 )
 
 SIZE_MS = 15_000

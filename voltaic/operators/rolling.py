@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from voltaic import schema as S
 from voltaic.functions.numbers import is_finite
 from voltaic.operators.scan import (
-    Chunking,
     DEFAULT_CHUNK_ROWS,
+    Chunking,
+    Running,
     keyed_scan,
-    with_key_chunks,
     resolve_chunking,
-    Running,
+    with_key_chunks,
 )
 
 
