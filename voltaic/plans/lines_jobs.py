@@ -95,23 +95,40 @@ def file_latest_voltage_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_table_api_filter(spark: SparkSession, folder: str, vin: str = routing.BENCH_VIN,
-                          table: str = "file_readings") -> DataFrame:
-    """One vehicle's voltages, selected by table expressions and by SQL text."""
-    readings = file_readings(spark, folder)
-    readings.createOrReplaceTempView(table)
+                          table: str = "file_readings_stream") -> DataFrame:
+    """One vehicle's voltages, selected by table expressions and by SQL text.
+
+    The landed lines are read as a stream, parsed and registered as a named table; the
+    two selections run as two append-mode streaming queries into their own sinks.
+    """
+    from voltaic.streaming.jobs import run_to_sink
+
+    schema = tables.TABLE_SCHEMAS["telemetry_lines"]
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "telemetry_lines.parquet") \
+        .parquet(folder)
+    L.accepted_readings(stream).createOrReplaceTempView(table)
+    work = session.work_dir(spark, "table-api")
     by_expr = routing.filter_vehicle(spark.table(table), vin)
     by_sql = spark.sql(
         f"SELECT seq, vin, total_voltage FROM {table} WHERE vin = :vin", args={"vin": vin}
     )
-    return by_expr.select(F.lit("expression").alias("form"), "*").unionByName(
-        by_sql.select(F.lit("sql").alias("form"), "*")
-    )
+    for form, df in (("expression", by_expr), ("sql", by_sql)):
+        run_to_sink(df.select(F.lit(form).alias("form"), "*"), f"{work}/{form}",
+                    f"{work}/{form}-checkpoint")
+    return spark.read.parquet(f"{work}/expression").unionByName(spark.read.parquet(f"{work}/sql"))
+
 
+def csv_table_vehicle_stats(spark: SparkSession, folder: str, name: str = "csv_readings",
+                            vin: str = routing.BENCH_VIN) -> DataFrame:
+    """Changelog of per-vehicle count and mean voltage over the registered CSV table.
 
-def csv_table_vehicle_stats(spark: SparkSession, folder: str,
-                            name: str = "csv_readings") -> DataFrame:
-    """Changelog of per-vehicle count and mean voltage over the registered CSV table."""
+    One vehicle's voltages from the same table are appended to a second output under a
+    fresh work folder.
+    """
     table = session.materialize(csv_readings_table(spark, folder, name))
+    work = session.work_dir(spark, "csv-table")
+    routing.filter_vehicle(spark.table(name), vin).write.mode("append").parquet(
+        f"{work}/vehicle_voltages")
     return aggregates.retract_changelog(table, chunking=_line_chunking(spark, folder))
 
 

@@ -90,7 +90,11 @@ def vehicle_split_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_split(spark: SparkSession, folder: str) -> DataFrame:
-    return routing.threshold_split(_readings(spark, folder))
+    """Route readings; the high main output and low side output are written to their own
+    folders under a fresh work folder, and the routed rows are returned."""
+    routed = routing.threshold_split(_readings(spark, folder))
+    routing.write_routes(routed, session.work_dir(spark, "routes"))
+    return routed
 
 
 def connect_alarm_labels(spark: SparkSession, folder: str) -> DataFrame:
