@@ -92,7 +92,11 @@ def ship_package(spark: SparkSession) -> None:
     A zip of the package is added to the job once per Spark application, the same as
     passing it with ``--py-files``; clusters that install the package are unaffected.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Connect) session ships code by its own means
+        return
+    app = context.applicationId
     if app in _SHIPPED:
         return
     import zipfile
@@ -105,5 +109,5 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(out)
+    context.addPyFile(out)
     _SHIPPED.add(app)
