@@ -2,20 +2,28 @@
 
 A per-vehicle running aggregate written as ``agg.over(partitionBy(vin).orderBy(seq))``
 puts every reading of a vehicle into one task.  With a fleet whose busiest vehicle
-holds a third of all rows, that task would hold a third of the data.  These helpers
-cut each key's history into *chunks*: ranges of the order column of a fixed width.
-Because the order column is unique, a chunk holds at most ``width`` rows, however hot
-its key is.
+holds a third of all rows, that task would hold a third of the data.
 
-Two-level scans then work like a parallel prefix sum:
+Keyed scans therefore first look for *hot* keys: keys with more than ``rows`` rows (4M
+by default).  At most ``total_rows / rows`` keys can qualify, so that table is small by
+construction and is broadcast.  A hot key's history is cut into *chunks*, ranges of the
+order column sized to hold about ``rows`` rows each (never more than their width, since
+the order column is unique); every other key is one chunk.  Then, like a parallel
+prefix sum:
 
 1. per ``(key, chunk)`` totals come from an ordinary (map-side combined) aggregation;
 2. a running aggregate over those totals, one small row per chunk, gives each chunk the
    value of everything before it;
-3. that offset is joined back and combined with a window computed inside the chunk.
+3. that offset is joined back on ``(key, chunk)`` (a shuffle-merge join whose
+   partitioning the final window reuses) and combined with a window inside the chunk.
 
-Bounded look-backs (previous value, last ten values) are fixed at chunk boundaries from
-a small table holding only the first and last rows of every chunk.
+Neighbour values (previous voltage, next time) come from the chunk table the same way,
+and bounded look-backs (last ten voltages) are repaired from a small table of chunk
+heads and tails.  When no key is hot, a keyed scan is a single window per key.
+
+Whole-table scans (the fleet-wide watermark) cut the order column into ranges of at
+most 64K rows, scan each range in its own task and combine them with the running
+maximum over the (broadcast, bounded) table of per-range maxima.
 """
 
 from __future__ import annotations
