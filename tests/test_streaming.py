@@ -158,3 +158,15 @@ def test_topic_event_windows_equal_batch(spark, sf001):
     got = event_windows.kafka_event_window_min(spark, sf001)
     expected = messages_jobs.kafka_event_window_min(spark, sf001)
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
+
+
+def test_topic_timers_fire_once_per_vehicle_and_time(spark, sf001):
+    from voltaic.plans import messages_jobs
+    from voltaic.streaming import topic_jobs
+
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    topic_jobs.write_timers(topic_jobs.reading_timers_stream(topic_jobs.topic_readings_stream(spark, sf001)),
+                            f"{work}/timers", f"{work}/ckpt")
+    got = spark.read.parquet(f"{work}/timers").select("vin", "fire_ms").distinct()
+    expected = messages_jobs.kafka_message_timers(spark, sf001)
+    assert_same_rows(spark_rows(got.select("vin", "fire_ms")), spark_rows(expected))

@@ -122,11 +122,33 @@ def _fold_job(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
+def reading_timers_stream(readings: DataFrame, delay_ms: int = 5_000) -> DataFrame:
+    """Per reading, the timer it sets: its vehicle and message time plus ``delay_ms``."""
+    return readings.select(
+        F.col(S.VIN).alias("vin"), (F.unix_millis("timestamp") + F.lit(delay_ms)).alias("fire_ms")
+    )
+
+
+def write_timers(timers: DataFrame, path: str, checkpoint: str) -> None:
+    """Fire equal timers once per micro-batch, each batch to its own folder; reading the
+    folder with ``distinct`` gives every timer once.  No state is kept, so nothing is
+    dropped however late a message arrives."""
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    run_batches(timers, deliver, checkpoint)
+
+
 def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading's position among its vehicle's readings, counted in keyed state."""
-    out = _fold_job(spark, folder, "topic-count",
-                    lambda r: stateful.running_count(r, order=ARRIVAL))
-    return out.select("partition", "offset", "vin", "running_count")
+    """Each reading's position among its vehicle's readings, counted in keyed state; the
+    timers set at each message time plus five seconds go to their own output."""
+    session.configure(spark)
+    work = session.work_dir(spark, "topic-count")
+    write_timers(reading_timers_stream(topic_readings_stream(spark, folder)), f"{work}/timers",
+                 f"{work}/timers-checkpoint")
+    run_to_sink(stateful.running_count(topic_readings_stream(spark, folder), order=ARRIVAL),
+                f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("partition", "offset", "vin", "running_count")
 
 
 def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,11 +166,27 @@ def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("partition", "offset", "vin", "window_count", "avg_voltage")
 
 
+def alert_messages(alerts: DataFrame, horizon_ms: int = 10_000) -> DataFrame:
+    """Alerts as text messages naming the vehicle, ready for a topic or a log."""
+    text = F.format_string(
+        "vehicle %s: voltage rose continuously for %d s (alert at %d)",
+        F.col("vin"), F.lit(horizon_ms // 1000), F.col("alert_ms"),
+    )
+    return alerts.select(F.col("vin").alias("key"), text.alias("value"))
+
+
 def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-second rise alerts per vehicle; deadlines pending at the end are flushed."""
-    out = _fold_job(spark, folder, "topic-rise",
-                    lambda r: stateful.voltage_rise_alert_changes(r, order=ARRIVAL))
-    return stateful.flush_rise_alerts(out)
+    """Ten-second rise alerts per vehicle; deadlines pending at the end are flushed, and
+    the alerts are also written as text messages."""
+    session.configure(spark)
+    work = session.work_dir(spark, "topic-rise")
+    run_to_sink(
+        stateful.voltage_rise_alert_changes(topic_readings_stream(spark, folder), order=ARRIVAL),
+        f"{work}/out", f"{work}/checkpoint",
+    )
+    alerts = stateful.flush_rise_alerts(spark.read.parquet(f"{work}/out"))
+    alert_messages(alerts).write.mode("overwrite").parquet(f"{work}/messages")
+    return alerts
 
 
 def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
