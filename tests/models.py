@@ -84,3 +84,44 @@ def lateness_firings(rows, size=15_000, delay=5_000, lateness=60_000):
         if not w["fired"]:
             fires.append((wv, we, None, w["min"][1], w["min"][0]))
     return fires
+
+
+def _int(text, lo=-(1 << 63), hi=(1 << 63) - 1):
+    import re
+
+    t = text.strip(" \t\r")
+    if not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    n = int(t)
+    return n if lo <= n <= hi else None
+
+
+def _finite(text):
+    import re
+
+    t = text.strip(" \t\r")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    x = float(t)
+    return x if math.isfinite(x) else None
+
+
+def judge_line(value):
+    """The line rules: (vin, ts, voltage, current, status) or a reject reason string."""
+    parts = value.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    if value == "":
+        parts = [""]
+    if len(parts) < 5:
+        return "too_few_fields"
+    ts, v, c, st = _int(parts[1]), _finite(parts[2]), _finite(parts[3]), _int(parts[4], -32768, 32767)
+    if ts is None:
+        return "bad_timestamp"
+    if v is None:
+        return "bad_voltage"
+    if c is None:
+        return "bad_current"
+    if st is None:
+        return "bad_status"
+    return (parts[0], ts, v, c, st)
