@@ -50,3 +50,35 @@ def relay_lines(messages: DataFrame, in_topic: str = DEFAULT_TOPIC,
     return messages.where(
         (F.col("topic") == in_topic) & F.col("value").isNotNull()
     ).select(F.lit(out_topic).alias("topic"), decode_utf8(F.col("value")).alias("value"))
+
+
+def read_topic(spark, bootstrap_servers: str, topic: str = DEFAULT_TOPIC,
+               starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None) -> DataFrame:
+    """The live topic as a stream of broker records (needs Spark's Kafka connector).
+
+    ``starting_offsets='latest'`` matches a consumer group with no committed offsets;
+    ``max_offsets_per_trigger`` bounds a micro-batch and ``min_partitions`` splits hot
+    topic partitions over several tasks.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
+
+
+def write_topic(records: DataFrame, bootstrap_servers: str, checkpoint: str):
+    """Start writing (topic, value[, key]) records to Kafka (needs the Kafka connector)."""
+    return (
+        records.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
