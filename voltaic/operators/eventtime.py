@@ -29,7 +29,6 @@ from voltaic.operators.scan import (
     Running,
     global_running_max,
     keyed_scan,
-    plan_chunks,
     resolve_chunking,
 )
 
@@ -170,7 +169,7 @@ def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
     # Descending end index; at equal index the data row comes before the probe.
     both = reached.withColumn("_probe", F.lit(0)).unionByName(probes.withColumn("_probe", F.lit(1)))
     both = both.withColumn("_ord", -(F.col("_e") * 2) + F.col("_probe"))
-    ch = plan_chunks(both, "_ord", chunk_rows)
+    ch = resolve_chunking(both, "_ord", chunk_rows, None)
     both = both.withColumn("_k", F.lit(0))
     scanned = keyed_scan(both, ["_k"], ch, running=[Running("_trigger", "min", F.col("_first"))])
     triggers = scanned.where(F.col("_probe") == 1).select(
