@@ -42,9 +42,10 @@ def threshold_split(readings: DataFrame, threshold: float = 320.0) -> DataFrame:
     )
 
 
-def write_routes(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Deliver each route to its own folder (``route=high`` main, ``route=low`` side)."""
-    routed.write.mode(mode).partitionBy("route").parquet(path)
+def write_routes(routed: DataFrame, path: str) -> None:
+    """Deliver each route to its own folder (``route=high`` main, ``route=low`` side)
+    under a new ``path``; an existing path is never overwritten."""
+    routed.write.mode("errorifexists").partitionBy("route").parquet(path)
 
 
 def connect_labels(first: DataFrame, second: DataFrame, first_label: str = ALARM_LABEL,

@@ -33,18 +33,19 @@ def file_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, readings_path: str, rejects_path: str) -> None:
-    """Write accepted readings and the quarantine of rejected lines.
+    """Write accepted readings and the quarantine of rejected lines to two new paths.
 
-    Lines are judged once and cached for the two writes; both outputs are replaced as
-    a whole, so rerunning over the same files leaves them unchanged.
+    Lines are judged once and cached for the two writes.  Each run writes both tables
+    whole from the landed files, so a rerun over the same files yields the same tables;
+    existing paths are never overwritten.
     """
     judged = L.judge_lines(lines).persist()
     try:
         judged.where(F.col("reason").isNull()).select(*S.READING_FIELDS) \
-            .write.mode("overwrite").parquet(readings_path)
+            .write.mode("errorifexists").parquet(readings_path)
         judged.where(F.col("reason").isNotNull()) \
             .select(S.SEQ, "file_name", "line_no", "value", "reason") \
-            .write.mode("overwrite").parquet(rejects_path)
+            .write.mode("errorifexists").parquet(rejects_path)
     finally:
         judged.unpersist()
 

@@ -93,7 +93,7 @@ def threshold_split(spark: SparkSession, folder: str) -> DataFrame:
     """Route readings; the high main output and low side output are written to their own
     folders under a fresh work folder, and the routed rows are returned."""
     routed = routing.threshold_split(_readings(spark, folder))
-    routing.write_routes(routed, session.work_dir(spark, "routes"))
+    routing.write_routes(routed, f"{session.work_dir(spark, 'routes')}/routes")
     return routed
 
 

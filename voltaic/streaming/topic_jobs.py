@@ -132,7 +132,8 @@ def reading_timers_stream(readings: DataFrame, delay_ms: int = 5_000) -> DataFra
 def write_timers(timers: DataFrame, path: str, checkpoint: str) -> None:
     """Fire equal timers once per micro-batch, each batch to its own folder; reading the
     folder with ``distinct`` gives every timer once.  No state is kept, so nothing is
-    dropped however late a message arrives."""
+    dropped however late a message arrives.  ``path`` belongs to this stream: a retried
+    batch rewrites only its own ``batch=<id>`` folder."""
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
