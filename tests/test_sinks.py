@@ -74,3 +74,15 @@ def test_redis_writer_sends_every_update(spark):
         with open(os.path.join(folder, name), encoding="utf-8") as f:
             sent += [tuple(json.loads(line)) for line in f]
     assert sorted(sent) == sorted(("h", f"V{i}", str(float(i))) for i in range(50))
+
+
+def test_merge_by_arrival_ignores_older_batches(spark):
+    store = spark.createDataFrame([("A", 1.0), ("Z", 2.0)], S.VOLTAGE_STORE)
+    newer = spark.createDataFrame([("A", 5.0, 20), ("B", 6.0, 20)], "vin string, total_voltage double, _arrival int")
+    older = spark.createDataFrame([("A", 9.0, 10), ("B", 9.0, 10)], "vin string, total_voltage double, _arrival int")
+    forward = sinks.merge_into_table_by_arrival(sinks.merge_into_table_by_arrival(store, older), newer)
+    backward = sinks.merge_into_table_by_arrival(sinks.merge_into_table_by_arrival(store, newer), older)
+    def key(df):
+        return sorted((r.vin, r.total_voltage) for r in df.collect())
+
+    assert key(forward) == key(backward) == [("A", 5.0), ("B", 6.0), ("Z", 2.0)]

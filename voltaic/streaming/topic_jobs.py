@@ -80,7 +80,11 @@ def kafka_line_relay(spark: SparkSession, folder: str,
 
 
 def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the latest-voltage table current from the topic, one merge per batch."""
+    """Keep the latest-voltage table current from the topic, one merge per batch.
+
+    Each stored vehicle remembers the arrival key (message time, partition, offset) of
+    the value it holds, so a batch carrying older messages never overwrites a newer one.
+    """
     session.configure(spark)
     work = session.work_dir(spark, "topic-upsert")
     store = VersionedTable(spark, f"{work}/table")
@@ -88,11 +92,14 @@ def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = store.before(batch_id)
-        latest = sinks.latest_voltage(batch, order="timestamp", sort=("partition", "offset"))
-        store.write(sinks.merge_into_table(prev if prev is not None else initial, latest), batch_id)
+        latest = sinks.latest_voltage_with_arrival(batch, ARRIVAL)
+        merged = sinks.merge_into_table_by_arrival(prev if prev is not None else initial, latest)
+        store.write(merged, batch_id)
 
     run_batches(topic_readings_stream(spark, folder), merge, f"{work}/checkpoint")
-    return store.latest("vin string, total_voltage double") if store.has_versions() else initial
+    if not store.has_versions():
+        return initial
+    return store.latest("vin string, total_voltage double").select(S.VIN, S.VOLTAGE)
 
 
 def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
