@@ -170,3 +170,11 @@ def test_topic_timers_fire_once_per_vehicle_and_time(spark, sf001):
     got = spark.read.parquet(f"{work}/timers").select("vin", "fire_ms").distinct()
     expected = messages_jobs.kafka_message_timers(spark, sf001)
     assert_same_rows(spark_rows(got.select("vin", "fire_ms")), spark_rows(expected))
+
+
+def test_latest_upsert_stream_equals_batch(spark, odd):
+    from voltaic.plans import readings_jobs
+
+    got = jobs.stream_latest_voltage_upsert(spark, odd)
+    expected = readings_jobs.jdbc_latest_voltage_upsert(spark, odd)
+    assert_same_rows(spark_rows(got), spark_rows(expected))

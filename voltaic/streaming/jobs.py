@@ -222,7 +222,11 @@ def close_arrival_windows(spark: SparkSession, readings: DataFrame, work: str,
 
 
 def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each batch's latest voltage per vehicle into the stored table, batch by batch."""
+    """Merge each batch's latest voltage per vehicle into the stored table, batch by batch.
+
+    The stored value of a vehicle carries the ``seq`` it came from and is replaced only
+    by a later one, so replayed or reordered batches leave the same table.
+    """
     session.configure(spark)
     work = session.work_dir(spark, "upsert")
     store = VersionedTable(spark, f"{work}/table")
@@ -231,11 +235,13 @@ def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = store.before(batch_id)
         base = prev if prev is not None else initial
-        store.write(sinks.merge_into_table(base, sinks.latest_voltage(batch)), batch_id)
+        latest = sinks.latest_voltage_with_arrival(batch, [S.SEQ])
+        store.write(sinks.merge_into_table_by_arrival(base, latest), batch_id)
 
     run_batches(readings_stream(spark, folder, READINGS_FILE), merge, f"{work}/checkpoint")
-    latest = store.latest("vin string, total_voltage double")
-    return latest if store.has_versions() else initial
+    if not store.has_versions():
+        return initial
+    return store.latest("vin string, total_voltage double").select(S.VIN, S.VOLTAGE)
 
 
 READING_COLUMNS = ["partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
