@@ -86,3 +86,14 @@ def test_merge_by_arrival_ignores_older_batches(spark):
         return sorted((r.vin, r.total_voltage) for r in df.collect())
 
     assert key(forward) == key(backward) == [("A", 5.0), ("B", 6.0), ("Z", 2.0)]
+
+
+def test_only_changed_fields_are_sent(spark):
+    store = spark.createDataFrame(
+        [("h", "A", "1.0"), ("h", "B", "2.0"), ("g", "A", "1.0")], S.VOLTAGE_HASH)
+    updates = spark.createDataFrame(
+        [("h", "A", "1.0"), ("h", "B", "3.0"), ("h", "C", "4.0")], S.VOLTAGE_HASH)
+    got = sorted(map(tuple, sinks.changed_fields(store, updates).collect()))
+    assert got == [("h", "B", "3.0"), ("h", "C", "4.0")]
+    merged = sinks.merge_into_hash(store, updates)
+    assert sinks.changed_fields(merged, updates).count() == 0
