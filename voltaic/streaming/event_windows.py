@@ -29,7 +29,7 @@ from voltaic import session
 from voltaic.functions.time import window_start
 from voltaic.operators.eventtime import DELAY_MS, LATENESS_MS, SIZE_MS
 from voltaic.operators.rolling import used_voltage_rows
-from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, global_running_max, plan_chunks
+from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Chunking, global_running_max
 from voltaic.streaming.jobs import READINGS_FILE, VersionedTable, readings_stream, run_batches
 
 PAYLOAD = [S.SEQ, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
@@ -83,7 +83,8 @@ class EventWindowJob:
         cols = list(dict.fromkeys([self.order, *self.sort, S.VIN, S.TS, S.VOLTAGE, *self.payload]))
         used = used_voltage_rows(batch).where(F.col(S.TS).isNotNull()).select(*cols).persist()
         try:
-            ch = plan_chunks(used, self.order, self.chunk_rows, self.sort)
+            # The running maximum plans its own ranges over this batch.
+            ch = Chunking(self.order, 0, 0, self.sort, self.chunk_rows)
             marked = global_running_max(used, S.TS, ch, "_in_batch")
             seen_before = F.greatest(F.col("_in_batch"), F.lit(carried).cast("bigint"))
             wm = seen_before - F.lit(self.delay)
