@@ -178,3 +178,13 @@ def test_latest_upsert_stream_equals_batch(spark, odd):
     got = jobs.stream_latest_voltage_upsert(spark, odd)
     expected = readings_jobs.jdbc_latest_voltage_upsert(spark, odd)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_group_stats_stream_across_cuts(spark, odd):
+    from voltaic.operators import aggregates as A
+
+    landing, _ = land_in_slices(odd, 3)
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    got = jobs.keep_group_stats(spark, jobs.readings_stream(spark, landing, max_files=1), work)
+    expected = A.group_count_avg(tables.readings(spark, odd))
+    assert_same_rows(spark_rows(got), spark_rows(expected))

@@ -135,11 +135,17 @@ def append_stream(spark: SparkSession, folder: str, vin: str = routing.BENCH_VIN
 
 
 def stream_group_count_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-vehicle count and mean kept current: each batch's updated rows replace the
-    vehicle's row in a versioned result table."""
+    """Per-vehicle count and mean kept current from the readings stream."""
     session.configure(spark)
     work = session.work_dir(spark, "group-stats")
-    stream = readings_stream(spark, folder, READINGS_FILE).where(F.col(S.VIN).isNotNull())
+    return keep_group_stats(spark, readings_stream(spark, folder, READINGS_FILE), work)
+
+
+def keep_group_stats(spark: SparkSession, readings: DataFrame, work: str) -> DataFrame:
+    """Run the count/mean stream under ``work``: the state store keeps each vehicle's
+    aggregate, every batch's updated rows replace the vehicle's row in a versioned
+    result table, and the latest version is returned."""
+    stream = readings.where(F.col(S.VIN).isNotNull())
     agg = stream.groupBy(S.VIN).agg(
         F.count(F.lit(1)).alias("cnt"), F.avg(S.VOLTAGE).alias("avg_voltage")
     )
