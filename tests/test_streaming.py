@@ -188,3 +188,20 @@ def test_group_stats_stream_across_cuts(spark, odd):
     got = jobs.keep_group_stats(spark, jobs.readings_stream(spark, landing, max_files=1), work)
     expected = A.group_count_avg(tables.readings(spark, odd))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_latest_store_stream_across_cuts_and_restart(spark, odd):
+    from voltaic.plans import readings_jobs
+
+    landing, paths = land_in_slices(odd, 4)
+    held = tempfile.mkdtemp(prefix="voltaic-held-")
+    for p in paths[2:]:
+        os.rename(p, os.path.join(held, os.path.basename(p)))
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    initial = tables.load(spark, odd, "voltage_store")
+    jobs.keep_latest_store(spark, jobs.readings_stream(spark, landing, max_files=1), initial, work)
+    for name in sorted(os.listdir(held)):
+        os.rename(os.path.join(held, name), os.path.join(landing, name))
+    got = jobs.keep_latest_store(spark, jobs.readings_stream(spark, landing, max_files=1), initial, work)
+    expected = readings_jobs.jdbc_latest_voltage_upsert(spark, odd)
+    assert_same_rows(spark_rows(got), spark_rows(expected))

@@ -228,15 +228,22 @@ def close_arrival_windows(spark: SparkSession, readings: DataFrame, work: str,
 
 
 def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each batch's latest voltage per vehicle into the stored table, batch by batch.
+    """Merge each batch's latest voltage per vehicle into the stored table, batch by batch."""
+    session.configure(spark)
+    work = session.work_dir(spark, "upsert")
+    return keep_latest_store(spark, readings_stream(spark, folder, READINGS_FILE),
+                             tables.load(spark, folder, "voltage_store"), work)
+
+
+def keep_latest_store(spark: SparkSession, readings: DataFrame, initial: DataFrame,
+                      work: str) -> DataFrame:
+    """Run the upsert stream under ``work``, starting from ``initial``.
 
     The stored value of a vehicle carries the ``seq`` it came from and is replaced only
-    by a later one, so replayed or reordered batches leave the same table.
+    by a later one, so replayed or reordered batches leave the same table; a restarted
+    query continues from the version its checkpoint committed.
     """
-    session.configure(spark)
-    work = session.work_dir(spark, "upsert")
     store = VersionedTable(spark, f"{work}/table")
-    initial = tables.load(spark, folder, "voltage_store")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = store.before(batch_id)
@@ -244,7 +251,7 @@ def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
         latest = sinks.latest_voltage_with_arrival(batch, [S.SEQ])
         store.write(sinks.merge_into_table_by_arrival(base, latest), batch_id)
 
-    run_batches(readings_stream(spark, folder, READINGS_FILE), merge, f"{work}/checkpoint")
+    run_batches(readings, merge, f"{work}/checkpoint")
     if not store.has_versions():
         return initial
     return store.latest("vin string, total_voltage double").select(S.VIN, S.VOLTAGE)
