@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import sys
 
 MIN_POSITIVE = 5e-324
 

@@ -1,10 +1,8 @@
 """User-supplied functions give the same rows as their built-in twins."""
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_rows
-from voltaic import schema as S
 from voltaic.functions import user
 from voltaic.operators import windows
 from voltaic.sources import lines as L
