@@ -4,7 +4,6 @@ Tiny chunk sizes force every running aggregate, look-back and watermark to cross
 boundaries, which is how they run when one vehicle holds a large share of the data.
 """
 
-
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
