@@ -205,3 +205,12 @@ def test_latest_store_stream_across_cuts_and_restart(spark, odd):
     got = jobs.keep_latest_store(spark, jobs.readings_stream(spark, landing, max_files=1), initial, work)
     expected = readings_jobs.jdbc_latest_voltage_upsert(spark, odd)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_topic_late_output_equals_batch(spark, sf001):
+    from voltaic.plans import messages_jobs
+    from voltaic.streaming import event_windows
+
+    got = event_windows.kafka_late_readings(spark, sf001)
+    expected = messages_jobs.kafka_late_readings(spark, sf001)
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))

@@ -194,3 +194,8 @@ def _topic_job(spark: SparkSession, folder: str) -> EventWindowJob:
 def kafka_event_window_min(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's event-time window minima, streamed; dropped readings go to ``late``."""
     return _topic_job(spark, folder).minima()
+
+
+def kafka_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The late output of the topic's streamed event-time windows."""
+    return _topic_job(spark, folder).late()
