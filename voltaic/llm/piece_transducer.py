@@ -28,7 +28,7 @@ SPACE = "▁"
 # Weight of a character without a piece in a unigram model.
 NO_PIECE = 100.0
 # Remembered words and pairs of pieces per task, about 100 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 class PieceModel(NamedTuple):
@@ -68,6 +68,7 @@ class Transducer:
     def __init__(self, model: PieceModel):
         self.model = model
         self.endings = {p[i:] for p in model.pieces for i in range(len(p))}
+        self.bonds = {p[i : i + 2] for p in model.pieces for i in range(len(p) - 1)}
         self.joined: dict[tuple[str, str], bool] = {}
         # No piece goes on after one of these places, so what they part is encoded apart.
         inner = any(SPACE in p.lstrip(SPACE) for p in model.pieces)
@@ -177,6 +178,8 @@ class _Memo(dict):
         self.transducer, self.mark = transducer, mark
 
     def __missing__(self, word: str) -> bytes:
+        if 1 < len(word) <= 40 and word[-2:] not in self.transducer.bonds:  # such as a comma behind a word
+            return self[word[:-1]] + self.transducer.bare[word[-1]]
         if len(self) >= REMEMBERED:
             self.clear()
         found = self.transducer.shortest_path(self.mark + word)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -46,11 +45,11 @@ def flat_map_texts(
 
 def _mapped(docs: DataFrame, keys: list[str], text: str, schema: str, make: Callable, many: bool) -> DataFrame:
     ship_package(docs.sparkSession)
-    slim = docs.select(*keys, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    slim = docs.select(*keys, *[] if text in keys else [text])
     added = T.StructType.fromDDL(schema)
     out = T.StructType([slim.schema[k] for k in keys] + added.fields)
     arrow = to_arrow_schema(out)
-    n_keys = len(keys)
+    n_keys, place = len(keys), slim.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = make()
@@ -58,8 +57,8 @@ def _mapped(docs: DataFrame, keys: list[str], text: str, schema: str, make: Call
             for at in range(0, whole.num_rows, SLICE):
                 batch = whole.slice(at, SLICE)
                 rows, source = [], []
-                for i, value in enumerate(batch.column(n_keys).to_pylist()):
-                    found = handle(value) if many else (handle(value),)
+                for i, value in enumerate(batch.column(place).to_pylist()):
+                    found = handle(value or "") if many else (handle(value or ""),)
                     rows += found
                     source += [i] * len(found)
                     if len(rows) >= MOST_ROWS:
@@ -67,6 +66,7 @@ def _mapped(docs: DataFrame, keys: list[str], text: str, schema: str, make: Call
                         rows, source = [], []
                 if rows:
                     yield built(batch, rows, source)
+        pa.default_memory_pool().release_unused()  # the process stays for later tasks
 
     def built(batch: pa.RecordBatch, rows: list[tuple], source: list[int]) -> pa.RecordBatch:
         kept = batch.take(pa.array(source, pa.int64())) if many else batch

@@ -24,7 +24,7 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 6)
 
 
-@lru_cache(200_000)
+@lru_cache(30_000)
 def features_of(word: str) -> tuple[str, ...]:
     """A word and its beginnings, which stand for the word's family."""
     return word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)
@@ -127,20 +127,17 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
     def make():
         bias = weights[""]
         base = float(np.logaddexp(0, bias))
-        quiet: set[str] = set()  # tokens met that carry no weight
+        heads = {feature[: STEMS[0]] for feature in weights if feature}
 
         def weight(words: str) -> float:
             return sum(weights.get(f, 0.0) for w in set(WORD.findall(words.lower())) for f in features_of(w))
 
+        def weighs(token: str) -> bool:
+            word = token.rstrip(".,;:!?")
+            return word[: STEMS[0]].lower() in heads if word.isalpha() else weight(token) > 0
+
         def judge(text: str) -> tuple:
-            loud = []
-            for token in set(text.split()) - quiet:
-                if weight(token):
-                    loud.append(token)
-                else:
-                    quiet.add(token)
-            if len(quiet) > 500_000:
-                quiet.clear()
+            loud = any(map(weighs, set(text.split())))
             if not loud:
                 return -float(np.expm1(-base * len(SENTENCE.findall(text)))), []
             total, offending = 0.0, []
