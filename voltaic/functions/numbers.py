@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters ignored around a number: space, tab and carriage return.
-_SURROUNDING_BLANKS = "^[ \\t\\r]+|[ \\t\\r]+$"
+_SURROUNDING_BLANKS = "^[ \\t\\r]+|[ \\t\\r]+\\z"
 # An optionally signed run of ASCII digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 # An optionally signed decimal number with an optional exponent.
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 INT16_MIN = -32768
 INT16_MAX = 32767

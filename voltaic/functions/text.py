@@ -12,8 +12,8 @@ def split_fields(value: Column) -> Column:
     An empty line gives one empty field; a line of commas only gives none.
     ``split`` alone keeps trailing empty fields, so they are stripped first.
     """
-    return F.when(value.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.when(value.rlike(r"^,+\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
     )
 
 

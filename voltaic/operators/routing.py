@@ -85,7 +85,6 @@ def random_shuffle(readings: DataFrame, n: int = 200, seed: int = 42,
     The hash is a function of the row, so a retried task or a rerun with the same
     seed puts every row in the same partition.
     """
-    pid = F.pmod(F.xxhash64(F.col(order), F.lit(seed)), F.lit(n)).cast("int")
-    return readings.withColumn("partition_id", pid).repartition(n, "partition_id").withColumn(
+    return readings.repartition(n, F.xxhash64(F.col(order), F.lit(seed))).withColumn(
         "partition_id", F.spark_partition_id()
     )

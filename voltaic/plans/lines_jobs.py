@@ -102,11 +102,10 @@ def file_table_api_filter(spark: SparkSession, folder: str, vin: str = routing.B
     The landed lines are read as a stream, parsed and registered as a named table; the
     two selections run as two append-mode streaming queries into their own sinks.
     """
-    from voltaic.streaming.jobs import run_to_sink
+    from voltaic.streaming.jobs import file_stream, run_to_sink
 
     schema = tables.TABLE_SCHEMAS["telemetry_lines"]
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "telemetry_lines.parquet") \
-        .parquet(folder)
+    stream = file_stream(spark, schema, folder, "telemetry_lines.parquet")
     L.accepted_readings(stream).createOrReplaceTempView(table)
     work = session.work_dir(spark, "table-api")
     by_expr = routing.filter_vehicle(spark.table(table), vin)

@@ -20,28 +20,31 @@ from voltaic.sources.lines import keep_where
 from voltaic.sources import tables
 from voltaic.streaming import stateful
 
-STREAM_TIMEOUT_S = 3600
 
-
-def _file_stream(spark: SparkSession, schema, folder: str, pattern: str,
-                 max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, schema, folder: str, pattern: str,
+                max_files: int | None = None) -> DataFrame:
+    """Parquet files as a stream: those in ``folder`` that match a pattern with ``*``, or
+    one table of that name, whether it is stored as a file or as a folder of files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    if "*" in pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    # A plain path to one file is refused, so the name is written as a glob of itself.
+    return reader.parquet(f"{folder.rstrip('/')}/[{pattern[0]}]{pattern[1:]}")
 
 
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                     max_files: int | None = None) -> DataFrame:
     """Readings files landing in ``folder`` (matching ``pattern``) as a stream; every
     new file joins a later micro-batch."""
-    return _file_stream(spark, S.READINGS, folder, pattern, max_files)
+    return file_stream(spark, S.READINGS, folder, pattern, max_files)
 
 
 def messages_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                     max_files: int | None = None) -> DataFrame:
     """Stored broker records as a stream, with the schema a Kafka source produces."""
-    return _file_stream(spark, S.MESSAGES, folder, pattern, max_files)
+    return file_stream(spark, S.MESSAGES, folder, pattern, max_files)
 
 
 def run_to_sink(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
@@ -51,11 +54,7 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, mode: str = "append")
         .option("path", sink).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
-    q.awaitTermination(STREAM_TIMEOUT_S)
-    if q.isActive:
-        q.stop()
-    if q.exception():
-        raise q.exception()
+    q.awaitTermination()  # raises what ended the stream early
 
 
 def run_batches(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
@@ -64,18 +63,16 @@ def run_batches(df: DataFrame, handler, checkpoint: str, mode: str = "append") -
         df.writeStream.foreachBatch(handler).outputMode(mode)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    q.awaitTermination(STREAM_TIMEOUT_S)
-    if q.isActive:
-        q.stop()
-    if q.exception():
-        raise q.exception()
-
-
-def print_stream(df: DataFrame, label: str | None = None, rows: int = 20):
-    """Print every micro-batch to the console, each row prefixed by ``label``."""
-    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
-    return out.writeStream.format("console").option("numRows", str(rows)).option(
-        "truncate", "false").start()
+    q.awaitTermination()  # raises what ended the stream early
+
+
+def print_stream(df: DataFrame, label: str | None = None):
+    """Print every row of every micro-batch, prefixed by ``label``; returns the running query."""
+    def show(batch: DataFrame, _batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(*([] if label is None else [f"{label}>"]), *row)
+
+    return df.writeStream.foreachBatch(show).start()
 
 
 READINGS_FILE = "battery_readings.parquet"
