@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components
-from voltaic.llm.near_dedup import BROADCAST_IDS
 from voltaic.llm.shingles import words_of
 from voltaic.llm.texts import map_texts
 from voltaic.session import materialize
@@ -39,13 +38,13 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _blocks(text: str) -> tuple:
-    """Where the blocks of a text begin, their bands, and a hash of each block's content."""
+    """Where the blocks of a text begin, their keys in each band, and a hash of each one's content."""
     words = words_of(text)
     size = BLOCK - SHINGLE + 1
     if len(words) < BLOCK:
-        return [], [], [], []
+        return [], [], []
     base = _hashes(words)
-    starts, bands, keys = [], [], []
+    starts, keys = [], []
     for band in range(BANDS):
         order = (base ^ np.uint64(band * 0x5851F42D4C957F2D)) * np.uint64(0xD1342543DE82EF95)
         views = sliding_window_view(order, min(STRETCH, len(order)))
@@ -54,12 +53,11 @@ def _blocks(text: str) -> tuple:
         second = (base ^ np.uint64(0xA0761D6478BD642F + band)) * np.uint64(0xE7037ED1A0B428DB)
         least = sliding_window_view(second, size)[at].min(axis=1)
         starts.append(at)
-        bands.append(np.full(len(at), band))
-        keys.append((order[at] ^ least) * np.uint64(0x9E3779B97F4A7C15) ^ least)
+        keys.append((order[at] ^ least) * np.uint64(0x9E3779B97F4A7C15) ^ least ^ np.uint64(band))
     at = np.concatenate(starts)
     factor = np.arange(1, 2 * size, 2, dtype=np.uint64) * np.uint64(0x8EBC6AF09C88C6E3) | np.uint64(1)
     content = (sliding_window_view(base, size)[at] * factor).sum(axis=1, dtype=np.uint64)
-    return at.astype(np.int32), np.concatenate(bands).astype(np.int32), np.concatenate(keys).view(np.int64), content.view(np.int64)
+    return at.astype(np.int32), np.concatenate(keys).view(np.int64), content.view(np.int64)
 
 
 def repeated_passages(
@@ -77,16 +75,17 @@ def repeated_passages(
     with a null id take no part, and other columns are ignored.
     """
     named = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = map_texts(
-        named, ["id"], "text", "at array<int>, band array<int>, key array<bigint>, content array<bigint>", lambda: _blocks
+    found = map_texts(named, ["id"], "text", "at array<int>, key array<bigint>, content array<bigint>", lambda: _blocks)
+    met = Window.partitionBy("key")
+    # Only blocks that meet those of other documents go on: most don't.
+    blocks = materialize(
+        found.select("id", F.inline(F.arrays_zip("at", "key", "content")))
+        .select("id", "at", "content", F.min("content").over(met).alias("hub"), F.min("id").over(met).alias("first"), F.max("id").over(met).alias("last"))
+        .where("first < last").select("id", "at", "content", "hub")
     )
-    blocks = materialize(found.select("id", F.inline(F.arrays_zip("at", "band", "key", "content"))))
 
-    # Different contents that meet in a band are compared with the least one there.
-    hubs = blocks.groupBy("band", "key").agg(F.min("content").alias("hub"), F.max("content").alias("last")).where("hub < last")
-    meetings = materialize(
-        blocks.join(hubs, ["band", "key"]).where("content != hub").select("content", "hub").distinct()
-    )
+    # Different contents that meet are compared with the least one there.
+    meetings = materialize(blocks.where("content != hub").select("content", "hub").distinct())
     alike = _alike(named, blocks, meetings, percent)
     cluster_of = connected_components(alike, "content", "hub").withColumnRenamed("node", "content")
     placed = blocks.select("id", "at", "content").distinct()
@@ -110,9 +109,8 @@ def _alike(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, percent: int
     """The pairs of contents that are alike on their whole sets, read from one place where each stands."""
     wanted = meetings.select("content").union(meetings.select("hub")).distinct()
     places = blocks.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("id", "at")).alias("p"))
-    per_doc = materialize(places.groupBy(F.col("p.id").alias("id")).agg(F.collect_set("p.at").alias("at")))
-    side = F.broadcast(per_doc) if per_doc.count() <= BROADCAST_IDS // 10 else per_doc
-    texts = docs.join(side, "id").select("id", F.concat(F.array_join("at", " "), F.lit("\n"), F.coalesce("text", F.lit(""))).alias("text"))
+    per_doc = places.groupBy(F.col("p.id").alias("id")).agg(F.collect_set("p.at").alias("at"))
+    texts = docs.join(per_doc, "id").select("id", F.concat(F.array_join("at", " "), F.lit("\n"), F.coalesce("text", F.lit(""))).alias("text"))
 
     def sets(text: str) -> tuple:
         at, _, body = text.partition("\n")
