@@ -130,11 +130,12 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
         heads = {feature[: STEMS[0]] for feature in weights if feature}
 
         def weight(words: str) -> float:
-            return sum(weights.get(f, 0.0) for w in set(WORD.findall(words.lower())) for f in features_of(w))
+            some = {w for w in WORD.findall(words.lower()) if w[: STEMS[0]] in heads}
+            return sum(weights.get(f, 0.0) for w in some for f in features_of(w))
 
         def weighs(token: str) -> bool:
             word = token.rstrip(".,;:!?")
-            return word[: STEMS[0]].lower() in heads if word.isalpha() else weight(token) > 0
+            return (word[: STEMS[0]].lower() in heads or not word.isalpha()) and weight(token) > 0
 
         def judge(text: str) -> tuple:
             loud = any(map(weighs, set(text.split())))
