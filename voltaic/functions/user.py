@@ -10,19 +10,27 @@
   key and window bounds, via ``applyInPandas`` grouped by (vehicle, window); groups are
   bounded by the window length.
 
-Per-vehicle folds over whole histories are not offered here: they would put a whole
+* ``aggregate_by_key``: a mergeable aggregate.  Tasks add up their own rows, and only
+  accumulators are shuffled and merged.
+
+Per-vehicle folds that depend on order are not offered here: they would put a whole
 vehicle in one task.  Use the chunked operators, or ``voltaic.streaming.stateful
 .keyed_fold`` on a stream, where micro-batches bound what a group holds.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any, NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltaic import schema as S
 from voltaic.functions.time import window_start
@@ -100,3 +108,73 @@ def apply_per_window(df: DataFrame, fn: Callable[[tuple, pd.DataFrame], pd.DataF
         {"window_start_ms": start, "window_end_ms": start + F.lit(size_ms)}
     )
     return keyed.groupBy(key, "window_start_ms", "window_end_ms").applyInPandas(fn, schema)
+
+
+class Aggregate(NamedTuple):
+    """An aggregate whose accumulators can be merged; they may be anything that pickles."""
+
+    empty: Callable[[], Any]
+    add: Callable[..., Any]  # (accumulator, value of each column) -> accumulator
+    merge: Callable[[Any, Any], Any]
+    result: Callable[[Any], Any]
+
+
+AVERAGE = Aggregate(
+    empty=lambda: (0.0, 0),
+    add=lambda acc, value: (acc[0] + value, acc[1] + 1),
+    merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
+    result=lambda acc: acc[0] / acc[1],
+)
+
+# Keys whose accumulators a task holds at once; with more, it sends them on and starts anew.
+MOST_KEYS = 100_000
+
+
+def aggregate_by_key(df: DataFrame, aggregate: Aggregate, columns: list[str], return_type: str,
+                     key: str = S.VIN) -> DataFrame:
+    """``aggregate`` over the values of ``columns`` for every non-null ``key``: (key, result).
+
+    The accumulators of one key are merged one after the other from sorted rows, so a hot
+    key needs no more memory than others.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(key, *columns)
+    partial = T.StructType([rows.schema[key], T.StructField("accumulator", T.BinaryType())])
+    final = T.StructType([rows.schema[key], *T.StructType.fromDDL(f"result {return_type}").fields])
+
+    def batch(pairs: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([p[i] for p in pairs], schema.field(i).type) for i in range(2)], schema=schema)
+
+    partial_schema, final_schema = to_arrow_schema(partial), to_arrow_schema(final)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
+
+        def packed() -> pa.RecordBatch:
+            return batch([(k, pickle.dumps(acc)) for k, acc in found.items()], partial_schema)
+
+        for part in batches:
+            for k, *values in zip(*(c.to_pylist() for c in part.columns)):
+                found[k] = aggregate.add(found[k] if k in found else aggregate.empty(), *values)
+            if len(found) >= MOST_KEYS:
+                yield packed()
+                found.clear()
+        yield packed()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, None
+        for part in batches:
+            done = []
+            for k, data in zip(*(c.to_pylist() for c in part.columns)):
+                acc = pickle.loads(data)
+                if k == current:
+                    total = aggregate.merge(total, acc)
+                    continue
+                if current is not None:
+                    done.append((current, aggregate.result(total)))
+                current, total = k, acc
+            yield batch(done, final_schema)
+        if current is not None:
+            yield batch([(current, aggregate.result(total))], final_schema)
+
+    return rows.mapInArrow(add_up, partial).repartition(key).sortWithinPartitions(key).mapInArrow(merge, final)

@@ -33,23 +33,42 @@ def file_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, readings_path: str, rejects_path: str) -> None:
-    """Write accepted readings and the quarantine of rejected lines to two new paths.
+    """Add accepted readings and rejected lines to their tables, each line once.
 
-    Lines are judged once and cached for the two writes.  Each run writes both tables
-    whole from the landed files, so a rerun over the same files yields the same tables;
-    existing paths are never overwritten.
+    Lines that a table already holds, by ``seq``, are left out.  So running again over the
+    same files, or after a failure between the two writes, leaves every line in one place.
     """
+    spark = lines.sparkSession
     judged = L.judge_lines(lines).persist()
     try:
-        judged.where(F.col("reason").isNull()).select(*S.READING_FIELDS) \
-            .write.mode("errorifexists").parquet(readings_path)
-        judged.where(F.col("reason").isNotNull()) \
-            .select(S.SEQ, "file_name", "line_no", "value", "reason") \
-            .write.mode("errorifexists").parquet(rejects_path)
+        for path, accepted, columns in (
+            (readings_path, True, S.READING_FIELDS),
+            (rejects_path, False, [S.SEQ, "file_name", "line_no", "value", "reason"]),
+        ):
+            new = L.keep_where(judged, accepted, columns)
+            if session.path_exists(spark, path):
+                new = new.join(spark.read.parquet(path).select(S.SEQ), S.SEQ, "left_anti")
+            new.write.mode("append").parquet(path)
     finally:
         judged.unpersist()
 
 
+def lines_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Both tables of the ingest, after it ran twice over the same lines."""
+    work = session.work_dir(spark, "lines-ingest")
+    for _ in range(2):
+        ingest_lines(_lines(spark, folder), f"{work}/readings", f"{work}/quarantine")
+    readings, rejects = spark.read.parquet(f"{work}/readings"), spark.read.parquet(f"{work}/quarantine")
+    both = readings.select(F.lit("readings").alias("target"), "*").unionByName(
+        rejects.select(F.lit("quarantine").alias("target"), "*"), allowMissingColumns=True)
+    return both.select("target", *S.READING_FIELDS, "file_name", "line_no", "value", "reason")
+
+
+def landed_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file, its lines, how many became readings, and the time they span."""
+    return L.file_report(_lines(spark, folder))
+
+
 def line_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     return L.rejected_lines(_lines(spark, folder))
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltaic import schema as S
 from voltaic import session
+from voltaic.functions.user import AVERAGE, Aggregate, aggregate_by_key
 from voltaic.operators import aggregates, alerts, eventtime, rolling, routing, sinks, windows
+from voltaic.operators.rolling import used_voltage_rows
 from voltaic.sources import tables
 
 
@@ -155,6 +158,23 @@ def count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     return windows.count_window_avg(_readings(spark, folder))
 
 
+def charging_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vehicle's charging sessions, with their length and voltages."""
+    return windows.charging_sessions(_readings(spark, folder))
+
+
+def custom_aggregate(spark: SparkSession, folder: str, aggregate: Aggregate = AVERAGE,
+                     return_type: str = "double") -> DataFrame:
+    """A user's mergeable aggregate of each vehicle's finite voltages; by default their mean."""
+    return aggregate_by_key(used_voltage_rows(_readings(spark, folder)), aggregate, [S.VOLTAGE], return_type)
+
+
+def latest_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the two latest-voltage stores differ from the readings."""
+    return sinks.audit_stores(sinks.latest_voltage(_readings(spark, folder)), tables.load(spark, folder, "voltage_store"),
+                              tables.load(spark, folder, "voltage_hash"))
+
+
 def bounded_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return eventtime.bounded_watermark(_readings(spark, folder))
 

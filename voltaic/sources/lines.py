@@ -131,6 +131,22 @@ def rejected_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return keep_where(judge_lines(lines, value), False, cols)
 
 
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per file: lines, accepted, rejected, vehicles, and first and last ``ts_ms`` accepted.
+
+    Takes the stored lines or those that ``text.landed_lines`` reads from a folder.
+    """
+    judged = judge_lines(lines.select("file_name", "value"))
+    per_vehicle = judged.groupBy("file_name", S.VIN).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNull()).alias("ok"),
+        F.min(S.TS).alias("first"), F.max(S.TS).alias("last"),
+    )
+    return per_vehicle.groupBy("file_name").agg(
+        F.sum("n").alias("lines"), F.sum("ok").alias("accepted"), (F.sum("n") - F.sum("ok")).alias("rejected"),
+        F.count(S.VIN).alias("vehicles"), F.min("first").alias("first_ts_ms"), F.max("last").alias("last_ts_ms"),
+    )
+
+
 def csv_table(lines: DataFrame) -> DataFrame:
     """Lines read against a declared five-column schema, tolerating bad fields.
 
