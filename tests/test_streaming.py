@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from voltaic.operators import aggregates, alerts, rolling, windows
 from voltaic.sources import tables
-from voltaic.streaming import jobs, stateful
+from voltaic.streaming import carried, jobs, stateful
 
 
 def land_in_slices(src_folder, n, first=None):
@@ -28,10 +28,10 @@ def land_in_slices(src_folder, n, first=None):
 
 
 CASES = {
-    "rolling_max": (stateful.rolling_max_voltage, rolling.rolling_max_voltage),
-    "totals": (stateful.running_totals, rolling.running_totals),
-    "count_window": (stateful.count_window_avg, windows.count_window_avg),
-    "retract": (stateful.retract_changelog, aggregates.retract_changelog),
+    "rolling_max": (carried.ROLLING_MAX, rolling.rolling_max_voltage),
+    "totals": (carried.TOTALS, rolling.running_totals),
+    "count_window": (carried.COUNT_WINDOW, windows.count_window_avg),
+    "jump_alert": (carried.JUMP_ALERT, alerts.voltage_jump_alert),
 }
 
 
@@ -45,18 +45,46 @@ def run_stream(spark, landing, build):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_equals_batch_across_cuts(spark, odd, name):
     landing, _ = land_in_slices(odd, 4)
-    stream_op, batch_op = CASES[name]
-    got = run_stream(spark, landing, stream_op)
+    fold, batch_op = CASES[name]
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    got = carried.run_fold(spark, jobs.readings_stream(spark, landing, max_files=1), fold, work)
     expected = batch_op(tables.readings(spark, odd))
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
-def test_stream_jump_alert_equals_batch(spark, odd):
-    landing, _ = land_in_slices(odd, 3)
-    got = run_stream(spark, landing, stateful.voltage_jump_alert).select(
-        "seq", "vin", "previous_voltage", "total_voltage")
-    expected = alerts.voltage_jump_alert(tables.readings(spark, odd))
-    assert_same_rows(spark_rows(got), spark_rows(expected))
+def test_stream_changelog_equals_batch(spark, odd):
+    landing, _ = land_in_slices(odd, 4)
+    got = run_stream(spark, landing, stateful.retract_changelog)
+    expected = aggregates.retract_changelog(tables.readings(spark, odd))
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
+
+
+TOPIC_FOLDS = {
+    "kafka_voltage_jump_alert": carried.JUMP_ALERT,
+    "kafka_keyed_state_totals": carried.TOTALS,
+    "kafka_count_window_avg": carried.COUNT_WINDOW,
+    "kafka_running_count_timers": carried.RUNNING_COUNT,
+}
+
+
+@pytest.mark.parametrize("name,cuts", [(name, 5) for name in TOPIC_FOLDS] + [("kafka_voltage_jump_alert", n) for n in (2, 9)])
+def test_topic_fold_is_the_same_for_any_cuts(spark, sf0001, name, cuts):
+    """Partitions progress unevenly over the batches, and the job stops once in between."""
+    from voltaic.plans import messages_jobs
+
+    table = pq.read_table(os.path.join(sf0001, "telemetry_messages.parquet")).sort_by("offset")
+    landing, work = tempfile.mkdtemp(prefix="voltaic-landing-"), tempfile.mkdtemp(prefix="voltaic-stream-")
+    partitions = carried.topic_partitions(tables.messages(spark, sf0001))
+    step = -(-table.num_rows // cuts)
+    for i in range(cuts):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
+        if i in (cuts // 2, cuts - 1):
+            stream = jobs.messages_stream(spark, landing, max_files=1)
+            got = carried.fold_topic(spark, stream, TOPIC_FOLDS[name], work, partitions)
+    expected = getattr(messages_jobs, name)(spark, sf0001)
+    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
 def test_stream_rise_alert_equals_batch(spark, odd):
@@ -76,17 +104,12 @@ def test_stream_resumes_from_checkpoint(spark, odd):
     work = tempfile.mkdtemp(prefix="voltaic-stream-")
 
     def run():
-        jobs.run_to_sink(
-            stateful.voltage_jump_alert(jobs.readings_stream(spark, landing, max_files=1)),
-            f"{work}/out", f"{work}/ckpt",
-        )
+        return carried.run_fold(spark, jobs.readings_stream(spark, landing, max_files=1), carried.JUMP_ALERT, work)
 
-    run()
-    first = spark.read.parquet(f"{work}/out").count()
+    first = run().count()
     for name in sorted(os.listdir(later)):
         os.rename(os.path.join(later, name), os.path.join(landing, name))
-    run()
-    got = spark.read.parquet(f"{work}/out").select("seq", "vin", "previous_voltage", "total_voltage")
+    got = run()
     expected = alerts.voltage_jump_alert(tables.readings(spark, odd))
     assert first < expected.count()
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -117,16 +140,15 @@ def test_topic_streams_equal_batch(spark, sf001, name):
     from voltaic.plans import messages_jobs
     from voltaic.streaming import topic_jobs
 
-    got = getattr(topic_jobs, name)(spark, sf001)
+    got = getattr(carried if hasattr(carried, name) else topic_jobs, name)(spark, sf001)
     expected = getattr(messages_jobs, name)(spark, sf001)
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
 def test_checkpoint_resume_delivers_once(spark, sf001):
     from voltaic.plans import messages_jobs
-    from voltaic.streaming import topic_jobs
 
-    got = topic_jobs.checkpoint_resume(spark, sf001, runs=2)
+    got = carried.checkpoint_resume(spark, sf001, runs=2)
     expected = messages_jobs.kafka_voltage_jump_alert(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(expected))
 

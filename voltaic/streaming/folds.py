@@ -8,90 +8,12 @@ history; rows are processed with numpy array operations where the rule allows it
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
 MIN_POSITIVE_DOUBLE = 5e-324
 
 
-def running_totals(pdf: pd.DataFrame, state, ids=("seq",)):
-    """State: (sum_voltage, sum_current)."""
-    sv0, sc0 = state if state is not None else (0.0, 0.0)
-    sv = sv0 + pdf["total_voltage"].cumsum().to_numpy()
-    sc = sc0 + pdf["total_current"].cumsum().to_numpy()
-    out = pdf[[*ids, "vin", "ts_ms"]].copy()
-    out["sum_voltage"] = sv
-    out["sum_current"] = sc
-    out["charge_status"] = np.zeros(len(pdf), dtype="int16")
-    return out, (float(sv[-1]), float(sc[-1]))
-
-
-def running_count(pdf: pd.DataFrame, state, ids=("seq",)):
-    """State: (rows so far,)."""
-    n0 = state[0] if state is not None else 0
-    out = pdf[[*ids, "vin"]].copy()
-    out["running_count"] = n0 + np.arange(1, len(pdf) + 1)
-    return out, (int(n0 + len(pdf)),)
-
-
-def rolling_max(pdf: pd.DataFrame, state):
-    """State: the best reading so far (voltage, seq, ts, current, status)."""
-    v = pdf["total_voltage"].to_numpy(dtype="float64")
-    n = len(v)
-    best_v = state[0] if state is not None else -math.inf
-    prior = np.maximum.accumulate(np.concatenate([[best_v], v]))[:-1]
-    new_best = v > prior
-    idx = np.maximum.accumulate(np.where(new_best, np.arange(n), -1))
-    cols = {"seq": "max_seq", "ts_ms": "max_ts_ms", "total_voltage": "max_voltage",
-            "total_current": "max_current", "charge_status": "max_status"}
-    out = pd.DataFrame({"seq": pdf["seq"].to_numpy(), "vin": pdf["vin"].to_numpy()})
-    from_batch = idx >= 0
-    take = np.where(from_batch, idx, 0)
-    for src, dst in cols.items():
-        values = pdf[src].to_numpy(dtype=object)[take]
-        if state is not None:
-            carried = {"seq": state[1], "ts_ms": state[2], "total_voltage": state[0],
-                       "total_current": state[3], "charge_status": state[4]}[src]
-            values = np.where(from_batch, values, carried)
-        out[dst] = values
-    last = out.iloc[-1]
-    new_state = (float(last["max_voltage"]), int(last["max_seq"]),
-                 None if pd.isna(last["max_ts_ms"]) else int(last["max_ts_ms"]),
-                 None if pd.isna(last["max_current"]) else float(last["max_current"]),
-                 None if pd.isna(last["max_status"]) else int(last["max_status"]))
-    return out, new_state
-
-
-def jump_alert(pdf: pd.DataFrame, state, threshold: float = 10.0):
-    """State: (previous voltage,)."""
-    v = pdf["total_voltage"].to_numpy(dtype="float64")
-    prev0 = state[0] if state is not None else np.nan
-    prev = np.concatenate([[prev0], v[:-1]])
-    hit = ~np.isnan(prev) & (np.abs(v - prev) >= threshold)
-    keep = [c for c in pdf.columns if c not in ("total_voltage",)]
-    out = pdf.loc[hit, keep].copy()
-    out["previous_voltage"] = prev[hit]
-    out["total_voltage"] = v[hit]
-    return out, (float(v[-1]),)
-
-
-def count_window(pdf: pd.DataFrame, state, size: int = 10, slide: int = 2):
-    """State: (rows so far, last size-1 voltages)."""
-    k0, buf = state if state is not None else (0, [])
-    buf = list(buf or [])
-    v = pdf["total_voltage"].to_numpy(dtype="float64")
-    allv = np.concatenate([np.asarray(buf, dtype="float64"), v])
-    means = pd.Series(allv).rolling(size, min_periods=1).mean().to_numpy()[len(buf):]
-    k = k0 + np.arange(1, len(v) + 1)
-    fire = k % slide == 0
-    out = pdf.loc[fire, [c for c in pdf.columns if c != "total_voltage"]].copy()
-    out["window_count"] = np.minimum(k[fire], size).astype("int32")
-    out["avg_voltage"] = means[fire]
-    return out, (int(k[-1]), [float(x) for x in allv[-(size - 1):]])
-
-
 def retract_changelog(pdf: pd.DataFrame, state):
     """State: (rows, voltage sum, non-null voltages)."""
     n0, s0, c0 = state if state is not None else (0, 0.0, 0)

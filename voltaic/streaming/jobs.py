@@ -87,26 +87,6 @@ def _stateful(spark: SparkSession, folder: str, name: str, build, work: str | No
     return out
 
 
-def stream_rolling_max_voltage(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "rolling-max", stateful.rolling_max_voltage)
-    return spark.read.parquet(out)
-
-
-def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "running-totals", stateful.running_totals)
-    return spark.read.parquet(out)
-
-
-def stream_voltage_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "jump-alert", stateful.voltage_jump_alert)
-    return spark.read.parquet(out).select("seq", "vin", "previous_voltage", "total_voltage")
-
-
-def stream_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "count-window", stateful.count_window_avg)
-    return spark.read.parquet(out)
-
-
 def stream_retract_changelog(spark: SparkSession, folder: str) -> DataFrame:
     out = _stateful(spark, folder, "retract", stateful.retract_changelog)
     return spark.read.parquet(out)
@@ -282,9 +262,7 @@ def kafka_stream_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not session.path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     return spark.read.parquet(path).drop("batch")
 
@@ -294,12 +272,14 @@ class VersionedTable:
 
     A batch replayed after a failure rewrites its own version from the previous one,
     so applying a batch twice leaves the table unchanged, and a restarted query picks
-    up the last version its checkpoint committed.
+    up the last version its checkpoint committed.  Of the versions written by this object,
+    the last two stay: the newest, and the one that a replay of it starts from.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         """Committed versions: folders ``v=<batch id>`` holding a ``_SUCCESS`` marker."""
@@ -327,6 +307,15 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > 2:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={self._written.pop(0)}")
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+    def newest(self) -> DataFrame | None:
+        versions = self._versions()
+        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}") if versions else None
 
     def latest(self, ddl: str) -> DataFrame:
         versions = self._versions()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from voltaic import schema as S
-from voltaic.operators.rolling import used_voltage_rows
 from voltaic.streaming import folds
 
 
@@ -44,89 +43,6 @@ def keyed_fold(stream: DataFrame, fold, output_schema: str, state_schema: str,
     )
 
 
-ROLLING_MAX_OUT = (
-    "seq bigint, vin string, max_seq bigint, max_ts_ms bigint, max_voltage double, "
-    "max_current double, max_status smallint"
-)
-ROLLING_MAX_STATE = "v double, seq bigint, ts bigint, c double, st int"
-
-
-def rolling_max_voltage(stream: DataFrame) -> DataFrame:
-    rows = used_voltage_rows(stream).select(*S.READING_FIELDS)
-    return keyed_fold(rows, folds.rolling_max, ROLLING_MAX_OUT, ROLLING_MAX_STATE)
-
-
-TOTALS_OUT = (
-    "seq bigint, vin string, ts_ms bigint, sum_voltage double, sum_current double, "
-    "charge_status smallint"
-)
-
-
-_ID_DDL = {"seq": "seq bigint", "partition": "partition int", "offset": "offset bigint",
-           "timestamp": "timestamp timestamp"}
-
-
-def _ids(order: list[str] | None) -> tuple[list[str], list[str]]:
-    """Sort columns and the identity columns carried to the output."""
-    order = order or [S.SEQ]
-    ids = [c for c in order if c != "timestamp"] or [S.SEQ]
-    return order, ids
-
-
-def running_totals(stream: DataFrame, order: list[str] | None = None) -> DataFrame:
-    order, ids = _ids(order)
-    cols = list(dict.fromkeys([*order, *ids, S.VIN, S.TS, S.VOLTAGE, S.CURRENT]))
-    rows = used_voltage_rows(stream, current=True).select(*cols)
-    schema = ", ".join(_ID_DDL[c] for c in ids) + (
-        ", vin string, ts_ms bigint, sum_voltage double, sum_current double, charge_status smallint"
-    )
-    return keyed_fold(rows, partial(folds.running_totals, ids=tuple(ids)), schema,
-                      "sv double, sc double", order=order)
-
-
-def running_count(stream: DataFrame, order: list[str] | None = None) -> DataFrame:
-    """Position of every reading among its vehicle's readings."""
-    order, ids = _ids(order)
-    rows = stream.where(F.col(S.VIN).isNotNull()).select(*dict.fromkeys([*order, *ids, S.VIN]))
-    schema = ", ".join(_ID_DDL[c] for c in ids) + ", vin string, running_count bigint"
-    return keyed_fold(rows, partial(folds.running_count, ids=tuple(ids)), schema, "n bigint",
-                      order=order)
-
-
-JUMP_OUT = "seq bigint, vin string, previous_voltage double, total_voltage double"
-
-
-def voltage_jump_alert(stream: DataFrame, threshold: float = 10.0,
-                       order: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
-    order = order or [S.SEQ]
-    keep = list(keep or [])
-    cols = list(dict.fromkeys([*order, *keep, S.SEQ, S.VIN, S.VOLTAGE]))
-    cols = [c for c in cols if c in stream.columns]
-    rows = used_voltage_rows(stream).select(*cols)
-    ddl = {"seq": "seq bigint", "partition": "partition int", "offset": "offset bigint",
-           "timestamp": "timestamp timestamp", "vin": "vin string"}
-    out_cols = [c for c in cols if c != S.VOLTAGE]
-    schema = ", ".join(ddl[c] for c in out_cols) + ", previous_voltage double, total_voltage double"
-    return keyed_fold(rows, partial(folds.jump_alert, threshold=threshold), schema,
-                      "prev double", order=order)
-
-
-COUNT_WINDOW_OUT = "seq bigint, vin string, window_count int, avg_voltage double"
-
-
-def count_window_avg(stream: DataFrame, size: int = 10, slide: int = 2,
-                     order: list[str] | None = None) -> DataFrame:
-    order, ids = _ids(order)
-    cols = list(dict.fromkeys([*order, *ids, S.VIN, S.VOLTAGE]))
-    rows = used_voltage_rows(stream).select(*cols)
-    out_cols = [c for c in cols if c != S.VOLTAGE]
-    schema = ", ".join(_ID_DDL.get(c, "vin string") for c in out_cols) + (
-        ", window_count int, avg_voltage double"
-    )
-    return keyed_fold(rows, partial(folds.count_window, size=size, slide=slide), schema,
-                      "k bigint, buf array<double>", order=order)
-
-
 RETRACT_OUT = (
     "seq bigint, vin string, is_add boolean, cnt bigint, avg_voltage double, _avg_nan boolean"
 )

@@ -16,7 +16,7 @@ from voltaic import session
 from voltaic.operators import sinks
 from voltaic.sources import messages as M
 from voltaic.sources import tables
-from voltaic.streaming import stateful
+from voltaic.streaming import carried, stateful
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
     VersionedTable,
@@ -32,38 +32,6 @@ def topic_readings_stream(spark: SparkSession, folder: str, topic: str = M.DEFAU
     return M.message_readings(messages_stream(spark, folder, MESSAGES_FILE), topic)
 
 
-def jump_alert_stream(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Jump alerts over topic readings, previous voltage kept per vehicle in state."""
-    return stateful.voltage_jump_alert(
-        readings, threshold, order=ARRIVAL, keep=["partition", "offset"]
-    )
-
-
-JUMP_COLUMNS = ["partition", "offset", "vin", "previous_voltage", "total_voltage"]
-
-
-def kafka_voltage_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
-    session.configure(spark)
-    work = session.work_dir(spark, "topic-jump")
-    run_to_sink(jump_alert_stream(topic_readings_stream(spark, folder)), f"{work}/out",
-                f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(*JUMP_COLUMNS)
-
-
-def checkpoint_resume(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """The topic jump alert run ``runs`` times on one checkpoint.
-
-    Each run resumes from the offsets and per-vehicle state of the last, and the file
-    sink commits each batch once, so the union of all deliveries equals one run.
-    """
-    session.configure(spark)
-    work = session.work_dir(spark, "topic-jump-resume")
-    for _ in range(runs):
-        run_to_sink(jump_alert_stream(topic_readings_stream(spark, folder)), f"{work}/out",
-                    f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select(*JUMP_COLUMNS)
-
-
 def kafka_line_relay(spark: SparkSession, folder: str,
                      in_topic: str = M.DEFAULT_TOPIC,
                      out_topic: str = M.DEFAULT_TOPIC + ".out") -> DataFrame:
@@ -121,14 +89,6 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
     ).parquet(f"{work}/routes").select("partition", "offset", "vin", "total_voltage", "route")
 
 
-
-def _fold_job(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    session.configure(spark)
-    work = session.work_dir(spark, name)
-    run_to_sink(build(topic_readings_stream(spark, folder)), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
-
-
 def reading_timers_stream(readings: DataFrame, delay_ms: int = 5_000) -> DataFrame:
     """Per reading, the timer it sets: its vehicle and message time plus ``delay_ms``."""
     return readings.select(
@@ -148,30 +108,13 @@ def write_timers(timers: DataFrame, path: str, checkpoint: str) -> None:
 
 
 def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading's position among its vehicle's readings, counted in keyed state; the
+    """Each reading's position among its vehicle's readings, counted across batches; the
     timers set at each message time plus five seconds go to their own output."""
     session.configure(spark)
     work = session.work_dir(spark, "topic-count")
     write_timers(reading_timers_stream(topic_readings_stream(spark, folder)), f"{work}/timers",
                  f"{work}/timers-checkpoint")
-    run_to_sink(stateful.running_count(topic_readings_stream(spark, folder), order=ARRIVAL),
-                f"{work}/out", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out").select("partition", "offset", "vin", "running_count")
-
-
-def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Running voltage and current sums per vehicle, kept in keyed state."""
-    out = _fold_job(spark, folder, "topic-totals",
-                    lambda r: stateful.running_totals(r, order=ARRIVAL))
-    return out.select("partition", "offset", "vin", "ts_ms", "sum_voltage", "sum_current",
-                      "charge_status")
-
-
-def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Every second reading of a vehicle: mean of its last ten voltages, from state."""
-    out = _fold_job(spark, folder, "topic-count-window",
-                    lambda r: stateful.count_window_avg(r, order=ARRIVAL))
-    return out.select("partition", "offset", "vin", "window_count", "avg_voltage")
+    return carried.kafka_running_count(spark, folder)
 
 
 def alert_messages(alerts: DataFrame, horizon_ms: int = 10_000) -> DataFrame:
