@@ -1,14 +1,15 @@
 """The ingest's two tables after repeated runs, the report per file, and user aggregates."""
 
 import os
+from collections import Counter
 
 import pytest
 
 from tests.compare import assert_same_rows, spark_rows
 from voltaic.functions.user import Aggregate, aggregate_by_key
 from voltaic.operators import windows
-from voltaic.plans import lines_jobs
-from voltaic.sources import lines, tables, text
+from voltaic.plans import lines_jobs, messages_jobs
+from voltaic.sources import lines, messages, tables, text
 
 
 def test_second_ingest_changes_nothing(spark, odd):
@@ -46,3 +47,16 @@ def test_sessions_of_a_busy_vehicle(spark, odd, chunk_rows):
     readings = tables.readings(spark, odd)
     whole = windows.charging_sessions(readings)
     assert_same_rows(spark_rows(windows.charging_sessions(readings, chunk_rows=chunk_rows)), spark_rows(whole))
+
+
+def test_consolidated_readings_hold_each_once(spark, odd):
+    def key(row):  # null and NaN are equal to themselves as text; 0.0 + x turns -0.0 into 0.0
+        return tuple(str(0.0 + v) if isinstance(v, float) else str(v) for v in row[:5])
+
+    fields = ["vin", "ts_ms", "total_voltage", "total_current", "charge_status"]
+    inputs = [tables.readings(spark, odd), lines.accepted_readings(tables.lines(spark, odd)),
+              messages.message_readings(tables.messages(spark, odd), None)]
+    counts = [Counter(key(r) for r in rows.select(*fields).collect()) for rows in inputs]
+    got = messages_jobs.consolidated_readings(spark, odd).collect()
+    assert {key(r): tuple(r[5:]) for r in got} == {k: tuple(c[k] for c in counts) for k in set().union(*counts)}
+    assert len(got) == len(set().union(*counts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,16 @@ def retract_changelog(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"), F.explode(msgs).alias("_m")
     ).select("seq", "vin", "_m.is_add", "_m.cnt", "_m.avg_voltage")
+
+
+def consolidated_readings(inputs: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct reading of several inputs once, with how often each input holds it.
+
+    Readings are the same if vehicle, time, voltage, current and status are equal, nulls and
+    NaN included.  The counts are columns named by the keys of ``inputs``.
+    """
+    fields = [S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
+    tagged = [rows.select(*fields, F.lit(name).alias("_input")) for name, rows in inputs.items()]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*fields).agg(
+        *[F.count_if(F.col("_input") == name).alias(name) for name in inputs]
+    )

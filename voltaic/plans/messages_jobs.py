@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic import session
-from voltaic.operators import alerts, eventtime, rolling, sinks, windows
+from voltaic.operators import aggregates, alerts, eventtime, rolling, sinks, windows
 from voltaic.operators.scan import Chunking, plan_chunks
+from voltaic.sources import lines as L
 from voltaic.sources import messages as M
 from voltaic.sources import tables
 
@@ -132,3 +133,12 @@ def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
     r, _ = topic_readings(spark, folder)
     latest = sinks.latest_voltage(r, order=CLOCK, sort=SORT)
     return sinks.merge_into_table(tables.load(spark, folder, "voltage_store"), latest)
+
+
+def consolidated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One history of the typed readings, the landed files and all topics, each reading once."""
+    return aggregates.consolidated_readings({
+        "in_table": tables.readings(spark, folder),
+        "in_files": L.accepted_readings(tables.lines(spark, folder)),
+        "in_topics": M.message_readings(_messages(spark, folder), topic=None),
+    })

@@ -17,21 +17,21 @@ DEFAULT_TOPIC = "fleet.telemetry.battery"
 MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
 
-def decoded_lines(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One row per message of ``topic``: partition, offset, timestamp, line."""
-    return messages.where(F.col("topic") == topic).select(
+def decoded_lines(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
+    """One row per message of ``topic``, or of all topics: partition, offset, timestamp, line."""
+    return (messages if topic is None else messages.where(F.col("topic") == topic)).select(
         "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("line")
     )
 
 
-def judged_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def judged_messages(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     d = decoded_lines(messages, topic)
     judged = parse_line_column(d, "line")
     reason = F.when(F.col("line").isNull(), F.lit("null_value")).otherwise(F.col("reason"))
     return judged.withColumn("reason", reason)
 
 
-def message_readings(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def message_readings(messages: DataFrame, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
     """Accepted messages as readings, keeping partition, offset and timestamp."""
     cols = ["partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
     return keep_where(judged_messages(messages, topic), True, cols)
