@@ -1,12 +1,16 @@
 """Toxic documents and their offending sentences, learned from document labels alone.
 
 Multiple-instance learning: a document is toxic if any of its sentences is.  A sentence's
-probability is logistic in its words and word beginnings; the document's is the noisy-or
-of its sentences, 1 - prod(1 - p).  Only document labels are needed to fit both.
+probability is logistic in its words and word beginnings, and a document's is that of its
+most toxic sentence, so length alone makes no text toxic.  While fitting, the noisy-or of
+the sentences, 1 - prod(1 - p), stands for it: it is smooth, and only document labels are
+needed.  A sentence without any weighted word is no evidence and adds nothing to either, and
+sentences with the same weighted words count once.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
 
@@ -22,6 +26,10 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 # Lengths of the word beginnings used as features.
 STEMS = (4, 6)
+# What any document has besides its sentences while fitting: some insults use no kept word.
+LEAK = 0.01
+# Highest bias (log-odds), so that one word of little weight never makes a sentence toxic.
+BIAS = -5.0
 
 
 @lru_cache(30_000)
@@ -48,7 +56,8 @@ def train(
 
     Spark counts in how many documents of each label a feature occurs; the ``n_features``
     that mark toxic documents best are kept.  What reaches the driver is where those few
-    occur in the sample.  With labels of one kind only, or none, the model is a bias.
+    occur in the sample.  With labels of one kind only, or none, nothing sets toxic
+    documents apart: the model is a bias, which finds no document toxic.
     """
     sample = labelled_sample(docs, labels, label, most, id_col, text_col)
     counts = sample.select("label", F.explode(_features("text")).alias("feature")).where("feature != ''").groupBy(
@@ -64,28 +73,25 @@ def train(
 
     def make():
         def bags(text: str) -> tuple:
-            sentences, n = [], 0
-            for sentence in SENTENCE.findall(text.lower()):
-                n += 1
-                own = {column[b] for w in set(WORD.findall(sentence)) for b in features_of(w) if b in column}
-                if own:
-                    sentences.append(sorted(own))
-            return n, sentences
+            sentences = {
+                frozenset(column[b] for w in set(WORD.findall(sentence)) for b in features_of(w) if b in column)
+                for sentence in SENTENCE.findall(text.lower())
+            }
+            return (sorted(sorted(own) for own in sentences if own),)
 
         return bags
 
-    bags = map_texts(
-        sample, ["label"], "text",
-        "n_sentences int, sentences array<array<int>>", make,
-    ).toArrow()
+    bags = map_texts(sample, ["label"], "text", "sentences array<array<int>>", make).toArrow()
     weights, bias = _fit(bags, len(column))
     return {b: float(weights[i]) for b, i in column.items() if weights[i] > 0.1} | {"": bias}
 
 
-def _fit(bags: pa.Table, n_features: int, steps: int = 250, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Gradient descent (Adam) on the noisy-or likelihood of whole documents."""
+def _fit(bags: pa.Table, n_features: int, steps: int = 250, decay: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Gradient descent (Adam) on the noisy-or likelihood of whole documents.
+
+    ``decay`` pulls every weight towards 0 alike, so that only words with clear evidence keep one.
+    """
     y = bags.column("label").to_numpy().astype(float)
-    n = bags.column("n_sentences").to_numpy().astype(float)
     rows = bags.column("sentences").combine_chunks()
     per_doc = np.diff(rows.offsets.to_numpy())
     inner = rows.values
@@ -93,26 +99,24 @@ def _fit(bags: pa.Table, n_features: int, steps: int = 250, decay: float = 1e-4)
     feature = inner.values.to_numpy(zero_copy_only=False)
     doc = np.repeat(np.arange(len(y)), per_doc)
     sentence = np.repeat(np.arange(len(per_sentence)), per_sentence)
-    plain = n - per_doc  # sentences without any kept feature
     importance = np.where(y == 1, (len(y) - y.sum()) / max(1.0, y.sum()), 1.0)
-    theta = np.zeros(n_features + 1)
-    theta[-1] = -6.0
+    theta = np.full(n_features + 1, 0.1)
+    theta[-1] = BIAS
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, theta[feature], len(per_sentence)) + theta[-1]
-        soft = np.logaddexp(0, z)
-        total = np.bincount(doc, soft, len(y)) + plain * np.logaddexp(0, theta[-1])
-        total = np.maximum(total, 1e-9)
+        weight = np.bincount(sentence, theta[feature], len(per_sentence))
+        z = np.where(weight > 0, weight + theta[-1], -np.inf)  # no weighted word: no evidence
+        total = np.bincount(doc, np.logaddexp(0, z), len(y)) + LEAK
         slope = importance * ((1 - y) - y / np.expm1(np.minimum(total, 50)))
         p = 1 / (1 + np.exp(-z))
         from_sentence = slope[doc] * p
         gradient = np.append(
-            np.bincount(feature, from_sentence[sentence], n_features),
-            from_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-theta[-1])),
-        ) / len(y) + decay * np.append(theta[:-1], 0) / 10
+            np.bincount(feature, from_sentence[sentence], n_features) / len(y) + decay, from_sentence.sum() / len(y)
+        )
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         theta -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         theta[:-1] = np.maximum(theta[:-1], 0)  # no word makes up for an insult beside it
+        theta[-1] = min(theta[-1], BIAS)
     return theta[:-1], float(theta[-1])
 
 
@@ -126,28 +130,29 @@ def score(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", te
 
     def make():
         bias = weights[""]
-        base = float(np.logaddexp(0, bias))
         heads = {feature[: STEMS[0]] for feature in weights if feature}
 
-        def weight(words: str) -> float:
+        def evidence(words: str) -> frozenset[str]:
             some = {w for w in WORD.findall(words.lower()) if w[: STEMS[0]] in heads}
-            return sum(weights.get(f, 0.0) for w in some for f in features_of(w))
+            return frozenset(f for w in some for f in features_of(w) if f in weights)
 
         def weighs(token: str) -> bool:
             word = token.rstrip(".,;:!?")
-            return (word[: STEMS[0]].lower() in heads or not word.isalpha()) and weight(token) > 0
+            return (word[: STEMS[0]].lower() in heads or not word.isalpha()) and bool(evidence(token))
 
         def judge(text: str) -> tuple:
-            loud = any(map(weighs, set(text.split())))
-            if not loud:
-                return -float(np.expm1(-base * len(SENTENCE.findall(text)))), []
-            total, offending = 0.0, []
+            if not any(map(weighs, set(text.split()))):
+                return 0.0, []
+            highest, offending = 0.0, []
             for match in SENTENCE.finditer(text):
-                z = bias + weight(match[0])
-                total += float(np.logaddexp(0, z))
-                if z >= 0:
-                    offending.append((*match.span(), float(1 / (1 + np.exp(-z)))))
-            return -float(np.expm1(-total)), offending
+                found = evidence(match[0])
+                if not found:
+                    continue
+                p = float(1 / (1 + np.exp(-bias - math.fsum(weights[f] for f in found))))
+                highest = max(highest, p)
+                if p >= 0.5:
+                    offending.append((*match.span(), p))
+            return highest, offending
 
         return judge
 
