@@ -68,7 +68,8 @@ def repeated_passages(
     Words are counted from 0 and both ends belong to the passage.  ``first_id`` is the
     smallest id of a document with the passage; there it is kept, elsewhere ``removed`` is
     true.  Blocks are alike if 100 * intersection >= percent * union of their shingle sets,
-    and blocks of a document that touch form one passage.
+    and blocks of a document that touch form one passage as long as their ``first_id`` is the
+    same.  So each part of a longer quote is kept in the first document that holds that part.
 
     What repeats within one document only is not reported.  Texts of fewer than 24 words,
     null and empty ones have no blocks.  Rows that share an id count as one document, rows
@@ -94,14 +95,17 @@ def repeated_passages(
     shared = clustered.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     hits = clustered.join(shared.select("cluster", "first_id"), "cluster")
 
-    # Touching blocks of a document become one passage.
-    in_order = Window.partitionBy("id").orderBy("at")
-    begins = F.coalesce(F.col("at") > F.lag("at").over(in_order) + BLOCK, F.lit(True))
-    passages = hits.groupBy("id", "at").agg(F.min("first_id").alias("first_id")).withColumn("begins", begins.cast("int"))
+    # A word's holder is the first document of any block over it.  Blocks have one length, so
+    # it only changes where one begins or ends.
+    edges = hits.select("id", F.col("at").alias("word"), "first_id").union(
+        hits.select("id", F.col("at") + BLOCK, F.lit(None).cast("long"))
+    ).groupBy("id", "word").agg(F.min("first_id").alias("first_id"))
+    in_order = Window.partitionBy("id").orderBy("word")
+    holders = edges.withColumn("first_id", F.min("first_id").over(in_order.rangeBetween(1 - BLOCK, 0)))
+    turns = holders.withColumn("before", F.lag("first_id").over(in_order)).where("not first_id <=> before")
     return (
-        passages.withColumn("passage", F.sum("begins").over(in_order))
-        .groupBy("id", "passage").agg(F.min("at").alias("first_word"), (F.max("at") + BLOCK - 1).alias("last_word"), F.min("first_id").alias("first_id"))
-        .select(F.col("id").alias(id_col), "first_word", "last_word", "first_id", (F.col("first_id") < F.col("id")).alias("removed"))
+        turns.withColumn("last_word", F.lead("word").over(in_order) - 1).where("first_id is not null")
+        .select(F.col("id").alias(id_col), F.col("word").alias("first_word"), "last_word", "first_id", (F.col("first_id") < F.col("id")).alias("removed"))
     )
 
 
