@@ -4,7 +4,8 @@ A repeated passage often begins and ends inside a paragraph, so paragraphs as wr
 hide it.  Blocks of 24 words take their place, and content decides where they begin: at the
 least-hashed five-word shingle of each stretch of 26.  Any passage of 50 words therefore has
 a block that begins at the same word wherever it stands.  Blocks that agree on a band of two
-minhashes are compared on their whole shingle sets, and alike ones form clusters.
+minhashes, or are linked by others that do, are compared on their whole shingle sets, and
+alike ones form clusters.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.llm.components import connected_components
-from voltaic.llm.shingles import words_of
+from voltaic.llm.shingles import linked, words_of
 from voltaic.llm.texts import map_texts
 from voltaic.session import materialize
 
@@ -85,10 +86,12 @@ def repeated_passages(
         .where("first < last").select("id", "at", "content", "hub")
     )
 
-    # Different contents that meet are compared with the least one there.
-    meetings = materialize(blocks.where("content != hub").select("content", "hub").distinct())
-    alike = _alike(named, blocks, meetings, percent)
-    cluster_of = connected_components(alike, "content", "hub").withColumnRenamed("node", "content")
+    # Different contents that meet make a group, in which all are compared with each other.
+    meetings = blocks.where("content != hub").select("content", "hub").distinct()
+    groups = materialize(connected_components(meetings, "content", "hub").select(F.col("component").alias("grp"), "node"))
+    sets = _sets(named, blocks, groups.select(F.col("node").alias("content")))
+    alike = linked(groups.join(sets, "node").select("grp", "node", "shingles"), percent)
+    cluster_of = connected_components(alike).withColumnRenamed("node", "content")
     placed = blocks.select("id", "at", "content").distinct()
     clustered = placed.join(cluster_of, "content", "left").select("id", "at", F.coalesce("component", "content").alias("cluster"))
     clustered = materialize(clustered)
@@ -109,9 +112,8 @@ def repeated_passages(
     )
 
 
-def _alike(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
-    """The pairs of contents that are alike on their whole sets, read from one place where each stands."""
-    wanted = meetings.select("content").union(meetings.select("hub")).distinct()
+def _sets(docs: DataFrame, blocks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle set of each wanted content as (node, shingles), read from one place where it stands."""
     places = blocks.join(wanted, "content", "left_semi").groupBy("content").agg(F.min(F.struct("id", "at")).alias("p"))
     per_doc = places.groupBy(F.col("p.id").alias("id")).agg(F.collect_set("p.at").alias("at"))
     texts = docs.join(per_doc, "id").select("id", F.concat(F.array_join("at", " "), F.lit("\n"), F.coalesce("text", F.lit(""))).alias("text"))
@@ -127,7 +129,4 @@ def _alike(docs: DataFrame, blocks: DataFrame, meetings: DataFrame, percent: int
 
     whole = map_texts(texts, ["id"], "text", "at array<int>, shingles array<array<bigint>>", lambda: sets)
     whole = whole.select("id", F.inline(F.arrays_zip("at", "shingles")))
-    known = materialize(places.join(whole, (F.col("p.id") == F.col("id")) & (F.col("p.at") == F.col("at"))).select("content", "shingles"))
-    pairs = meetings.join(known, "content").join(known.select(F.col("content").alias("hub"), F.col("shingles").alias("other")), "hub")
-    common = F.size(F.array_intersect("shingles", "other"))
-    return pairs.where(100 * common >= percent * (F.size("shingles") + F.size("other") - common)).select("content", "hub")
+    return places.join(whole, (F.col("p.id") == F.col("id")) & (F.col("p.at") == F.col("at"))).select(F.col("content").alias("node"), "shingles")
