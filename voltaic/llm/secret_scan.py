@@ -35,6 +35,8 @@ DIGEST = re.compile(r"([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a
 # Words and numbers joined by _, -, / or a change of case.
 IDENTIFIER = re.compile(r"[_/=+-]*((?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|\d{1,8})(?:[_/=+-]+|(?=[A-Z])|$))+")
 
+PART = re.compile(r"[A-Za-z0-9+]+")
+
 # How the byte-pair vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,7 +59,8 @@ def find_secrets(
     kinds), spans (``kind:start:end`` of all kinds by start, comma-joined) and found, the
     same spans as an array of (kind, start, end).  Positions count characters; end is
     exclusive.  Spans of kind ``random`` are runs of 20 or more characters with at most
-    ``chars_per_token`` characters per token that overlap no other span.
+    ``chars_per_token`` characters per token that overlap no other span, or such parts of a
+    run between the words of a path or name.
 
     Null and empty texts have no secrets.  Repeated rows give repeated rows; other columns
     are ignored; an empty table gives an empty result.
@@ -135,10 +138,16 @@ def _scanner(docs: DataFrame, ranks_path: str | None, chars_per_token: float) ->
                 base += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
             if "AKIA" in text:
                 base += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-            more = [
-                ("random", *m.span()) for m in RUN.finditer(text)
-                if not any(s < m.end() and m.start() < e for _, s, e in base) and is_random(text, m.start(), m[0])
-            ]
+            more = []
+            for m in RUN.finditer(text):
+                for spans in ([m.span()], parts_of(m[0], m.start())):
+                    found = [
+                        ("random", a, b) for a, b in spans
+                        if not any(s < b and a < e for _, s, e in base) and is_random(text, a, text[a:b])
+                    ]
+                    more += found
+                    if found:
+                        break
             return sorted(base, key=_by_start), sorted(base + more, key=_by_start)
 
         return spans_of
@@ -146,6 +155,21 @@ def _scanner(docs: DataFrame, ranks_path: str | None, chars_per_token: float) ->
     return start
 
 
+def parts_of(run: str, at: int = 0) -> list[tuple[int, int]]:
+    """Where a run that begins at ``at`` has 20 or more characters without a word, number or UUID.
+
+    A key may hold separators itself, so neighbouring parts that are no words stay together.
+    """
+    found, start, end = [], None, 0
+    for part in PART.finditer(UUID.sub(lambda m: "-" * len(m[0]), run)):
+        if IDENTIFIER.fullmatch(part[0]) or start is not None and part.start() > end + 2:
+            found.append((start, end))
+            start = None
+        if not IDENTIFIER.fullmatch(part[0]):
+            start, end = part.start() if start is None else start, part.end()
+    return [(at + a, at + b) for a, b in [*found, (start, end)] if a is not None and b - a >= 20]
+
+
 def _by_start(span: tuple[str, int, int]) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])
 
