@@ -14,8 +14,13 @@ from voltaic.llm.piece_transducer import encode_pieces
 from voltaic.llm.quality_vote import quality
 from voltaic.llm.secret_scan import find_secrets
 from voltaic.llm.toxicity import toxicity
+from voltaic.llm.url_filter import judge_urls
+from voltaic.llm.whitening import whiten
 from voltaic.sources.tables import load
 
+# Sites known beforehand; the words of a URL decide on all others.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names."""
@@ -60,3 +65,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of each document, and whether they decode to its very text."""
     return encode_pieces(load(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and why."""
+    return judge_urls(load(spark, folder, "pages"), SITE_RULES)
+
+
+def embedding_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened place of each vector along the eight main directions of all."""
+    return whiten(load(spark, folder, "embeddings"))
