@@ -7,12 +7,12 @@ import pytest
 
 from voltaic.__main__ import find_job
 from voltaic.plans import readings_jobs
-from voltaic.streaming import jobs as stream_jobs
+from voltaic.streaming import carried
 
 
 def test_find_job_prefers_streaming_forms():
     assert find_job("voltage_jump_alert") is readings_jobs.voltage_jump_alert
-    assert find_job("stream_running_totals") is stream_jobs.stream_running_totals
+    assert find_job("stream_running_totals") is carried.stream_running_totals
     with pytest.raises(SystemExit):
         find_job("no_such_job")
 

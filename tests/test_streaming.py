@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from voltaic.operators import aggregates, alerts, rolling, windows
 from voltaic.sources import tables
-from voltaic.streaming import carried, jobs, stateful
+from voltaic.streaming import arrivals, carried, event_windows, jobs, stateful
 
 
 def land_in_slices(src_folder, n, first=None):
@@ -32,16 +32,10 @@ CASES = {
     "totals": (carried.TOTALS, rolling.running_totals),
     "count_window": (carried.COUNT_WINDOW, windows.count_window_avg),
     "jump_alert": (carried.JUMP_ALERT, alerts.voltage_jump_alert),
+    "changelog": (carried.CHANGELOG, aggregates.retract_changelog),
 }
 
 
-def run_stream(spark, landing, build):
-    work = tempfile.mkdtemp(prefix="voltaic-stream-")
-    jobs.run_to_sink(build(jobs.readings_stream(spark, landing, max_files=1)),
-                     f"{work}/out", f"{work}/ckpt")
-    return spark.read.parquet(f"{work}/out")
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_equals_batch_across_cuts(spark, odd, name):
     landing, _ = land_in_slices(odd, 4)
@@ -52,47 +46,65 @@ def test_stream_equals_batch_across_cuts(spark, odd, name):
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
-def test_stream_changelog_equals_batch(spark, odd):
-    landing, _ = land_in_slices(odd, 4)
-    got = run_stream(spark, landing, stateful.retract_changelog)
-    expected = aggregates.retract_changelog(tables.readings(spark, odd))
-    assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
-
-
-TOPIC_FOLDS = {
-    "kafka_voltage_jump_alert": carried.JUMP_ALERT,
-    "kafka_keyed_state_totals": carried.TOTALS,
-    "kafka_count_window_avg": carried.COUNT_WINDOW,
-    "kafka_running_count_timers": carried.RUNNING_COUNT,
+def land_messages(folder, cuts, until=None, landing=None):
+    """The topic cut by offset, so that its partitions progress unevenly over the batches."""
+    table = pq.read_table(os.path.join(folder, "telemetry_messages.parquet")).sort_by("offset")
+    landing = landing or tempfile.mkdtemp(prefix="voltaic-landing-")
+    step = -(-table.num_rows // cuts)
+    for i in range(until or cuts):
+        path = os.path.join(landing, f"part-{i:03d}.parquet")
+        if not os.path.exists(path):
+            pq.write_table(table.slice(i * step, step), path)
+            os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
+    return landing
+
+
+TOPIC_JOBS = {
+    "kafka_voltage_jump_alert": lambda *a: carried.fold_topic(a[0], a[1], carried.JUMP_ALERT, *a[2:]),
+    "kafka_keyed_state_totals": lambda *a: carried.fold_topic(a[0], a[1], carried.TOTALS, *a[2:]),
+    "kafka_count_window_avg": lambda *a: carried.fold_topic(a[0], a[1], carried.COUNT_WINDOW, *a[2:]),
+    "kafka_voltage_rise_alert": lambda *a: alerts.emitted_rise_alerts(carried.fold_topic(a[0], a[1], carried.RISE_ALERT, *a[2:])),
+    "kafka_running_count_timers": lambda *a: carried.running_count_and_timers(*a)[0],
+    "kafka_message_timers": lambda *a: carried.running_count_and_timers(*a)[1],
+    "kafka_event_window_min": lambda *a: event_windows.run_topic_windows(*a)[0],
+    "kafka_late_readings": lambda *a: event_windows.run_topic_windows(*a)[1],
 }
 
 
-@pytest.mark.parametrize("name,cuts", [(name, 5) for name in TOPIC_FOLDS] + [("kafka_voltage_jump_alert", n) for n in (2, 9)])
-def test_topic_fold_is_the_same_for_any_cuts(spark, sf0001, name, cuts):
-    """Partitions progress unevenly over the batches, and the job stops once in between."""
+@pytest.mark.parametrize("name,cuts", [(name, 5) for name in TOPIC_JOBS] + [
+    (name, n) for name in ("kafka_voltage_rise_alert", "kafka_event_window_min") for n in (2, 9)])
+def test_topic_jobs_are_the_same_for_any_cuts(spark, sf0001, name, cuts):
+    """The job stops once in between, and gives each row once."""
     from voltaic.plans import messages_jobs
 
-    table = pq.read_table(os.path.join(sf0001, "telemetry_messages.parquet")).sort_by("offset")
-    landing, work = tempfile.mkdtemp(prefix="voltaic-landing-"), tempfile.mkdtemp(prefix="voltaic-stream-")
-    partitions = carried.topic_partitions(tables.messages(spark, sf0001))
-    step = -(-table.num_rows // cuts)
-    for i in range(cuts):
-        path = os.path.join(landing, f"part-{i:03d}.parquet")
-        pq.write_table(table.slice(i * step, step), path)
-        os.utime(path, (1_000_000 + i * 10, 1_000_000 + i * 10))
-        if i in (cuts // 2, cuts - 1):
-            stream = jobs.messages_stream(spark, landing, max_files=1)
-            got = carried.fold_topic(spark, stream, TOPIC_FOLDS[name], work, partitions)
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    partitions = arrivals.topic_partitions(tables.messages(spark, sf0001))
+    landing = None
+    for until in (max(1, cuts // 2), cuts):
+        landing = land_messages(sf0001, cuts, until, landing)
+        got = TOPIC_JOBS[name](spark, jobs.messages_stream(spark, landing, max_files=1), work, partitions)
     expected = getattr(messages_jobs, name)(spark, sf0001)
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
+def test_a_silent_partition_does_not_stop_the_others(spark, sf0001):
+    """Partition 99 never sends anything."""
+    partitions = [*arrivals.topic_partitions(tables.messages(spark, sf0001)), 99]
+    written = []
+    for idle_s in (60.0, 0.0):
+        work, landing = tempfile.mkdtemp(prefix="voltaic-stream-"), land_messages(sf0001, 3)
+        stream = jobs.messages_stream(spark, landing, max_files=1)
+        carried.fold_topic(spark, stream, carried.JUMP_ALERT, work, partitions, idle_s=idle_s)
+        written.append(spark.read.parquet(f"{work}/out").count())
+    assert written[0] == 0 < written[1]
+
+
 def test_stream_rise_alert_equals_batch(spark, odd):
     landing, _ = land_in_slices(odd, 3)
-    changes = run_stream(spark, landing, stateful.voltage_rise_alert_changes)
-    got = stateful.flush_rise_alerts(changes)
+    work = tempfile.mkdtemp(prefix="voltaic-stream-")
+    got = carried.run_fold(spark, jobs.readings_stream(spark, landing, max_files=1), carried.RISE_ALERT, work)
     expected = alerts.voltage_rise_alert(tables.readings(spark, odd))
-    assert_same_rows(spark_rows(got), spark_rows(expected))
+    assert_same_rows(spark_rows(alerts.emitted_rise_alerts(got)), spark_rows(expected))
 
 
 def test_stream_resumes_from_checkpoint(spark, odd):
@@ -117,7 +129,6 @@ def test_stream_resumes_from_checkpoint(spark, odd):
 
 def test_stream_event_windows_equal_batch(spark, odd):
     from voltaic.operators import eventtime
-    from voltaic.streaming import event_windows
 
     landing, _ = land_in_slices(odd, 3)
     work = tempfile.mkdtemp(prefix="voltaic-stream-")
@@ -175,25 +186,12 @@ def test_tumbling_report_across_cuts(spark, odd):
 
 def test_topic_event_windows_equal_batch(spark, sf001):
     from voltaic.plans import messages_jobs
-    from voltaic.streaming import event_windows
 
     got = event_windows.kafka_event_window_min(spark, sf001)
     expected = messages_jobs.kafka_event_window_min(spark, sf001)
     assert_same_rows(spark_rows(got.select(*expected.columns)), spark_rows(expected))
 
 
-def test_topic_timers_fire_once_per_vehicle_and_time(spark, sf001):
-    from voltaic.plans import messages_jobs
-    from voltaic.streaming import topic_jobs
-
-    work = tempfile.mkdtemp(prefix="voltaic-stream-")
-    topic_jobs.write_timers(topic_jobs.reading_timers_stream(topic_jobs.topic_readings_stream(spark, sf001)),
-                            f"{work}/timers", f"{work}/ckpt")
-    got = spark.read.parquet(f"{work}/timers").select("vin", "fire_ms").distinct()
-    expected = messages_jobs.kafka_message_timers(spark, sf001)
-    assert_same_rows(spark_rows(got.select("vin", "fire_ms")), spark_rows(expected))
-
-
 def test_latest_upsert_stream_equals_batch(spark, odd):
     from voltaic.plans import readings_jobs
 
@@ -231,7 +229,6 @@ def test_latest_store_stream_across_cuts_and_restart(spark, odd):
 
 def test_topic_late_output_equals_batch(spark, sf001):
     from voltaic.plans import messages_jobs
-    from voltaic.streaming import event_windows
 
     got = event_windows.kafka_late_readings(spark, sf001)
     expected = messages_jobs.kafka_late_readings(spark, sf001)

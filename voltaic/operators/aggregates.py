@@ -47,6 +47,13 @@ def _safe_mean(total: F.Column, n: F.Column) -> F.Column:
     return F.when(n > 0, total / n.cast("double"))
 
 
+def counted_readings(readings: DataFrame, key: str = S.VIN) -> DataFrame:
+    """Readings with a vin, each counting as one reading and, if it has one, one voltage."""
+    one = F.lit(1).cast("bigint")
+    return readings.where(F.col(key).isNotNull()).withColumns(
+        {"_n": one, "_vn": F.when(F.col(S.VOLTAGE).isNotNull(), one).otherwise(F.lit(0))})
+
+
 def retract_changelog(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
                       chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
                       chunking: Chunking | None = None) -> DataFrame:
@@ -56,28 +63,35 @@ def retract_changelog(readings: DataFrame, key: str = S.VIN, order: str = S.SEQ,
     previous result and adds the new one, both stamped with that reading's ``seq``.
     Adding the additions and removing the retractions leaves ``group_count_avg``.
     """
-    rows = readings.where(F.col(key).isNotNull()).select(key, order, S.VOLTAGE)
+    return changelog_of_counted(counted_readings(readings, key), key, order, chunk_rows, sort, chunking)
+
+
+def changelog_of_counted(counted: DataFrame, key: str = S.VIN, order: str = S.SEQ,
+                         chunk_rows: int = DEFAULT_CHUNK_ROWS, sort: tuple[str, ...] = (),
+                         chunking: Chunking | None = None) -> DataFrame:
+    """The changelog of rows that may each stand for several readings (see ``counted_readings``)."""
+    rows = counted.select(key, order, *sort, S.VOLTAGE, "_n", "_vn")
     ch = resolve_chunking(rows, order, chunk_rows, chunking, sort)
-    v = F.col(S.VOLTAGE)
+    v, n, vn = F.col(S.VOLTAGE), F.col("_n"), F.col("_vn")
     out = keyed_scan(
         rows, [key], ch,
         running=[
-            Running("_cnt", "count", F.lit(1)),
-            Running("_vn", "count", v),
-            Running("_vs", "sum", v),
-            Running("_pvn", "count", v, inclusive=False),
+            Running("_cnt", "sum", n),
+            Running("_tvn", "sum", vn),
+            Running("_tvs", "sum", v),
+            Running("_pvn", "sum", vn, inclusive=False),
             Running("_pvs", "sum", v, inclusive=False),
         ],
     )
+    count = F.col("_cnt").cast("bigint")
     add = F.struct(
-        F.lit(True).alias("is_add"), F.col("_cnt").cast("bigint").alias("cnt"),
-        _safe_mean(F.col("_vs"), F.col("_vn")).alias("avg_voltage"),
+        F.lit(True).alias("is_add"), count.alias("cnt"), _safe_mean(F.col("_tvs"), F.col("_tvn")).alias("avg_voltage"),
     )
     retract = F.struct(
-        F.lit(False).alias("is_add"), (F.col("_cnt") - 1).cast("bigint").alias("cnt"),
+        F.lit(False).alias("is_add"), (count - 1).alias("cnt"),
         _safe_mean(F.col("_pvs"), F.col("_pvn")).alias("avg_voltage"),
     )
-    msgs = F.when(F.col("_cnt") == 1, F.array(add)).otherwise(F.array(retract, add))
+    msgs = F.when(count == 1, F.array(add)).otherwise(F.array(retract, add))
     return out.select(
         F.col(order).alias("seq"), F.col(key).alias("vin"), F.explode(msgs).alias("_m")
     ).select("seq", "vin", "_m.is_add", "_m.cnt", "_m.avg_voltage")

@@ -90,6 +90,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+# Settings of a session that make its streaming jobs keep running and resume.
+STREAM_FOLDER, STREAM_EVERY = "voltaic.streams.folder", "voltaic.streams.every"
+
+
+def stream_dir(spark: SparkSession, job: str) -> str:
+    """The folder that holds a streaming job's checkpoint, state and outputs.
+
+    With the setting ``voltaic.streams.folder`` it is that job's folder below it, the same in
+    every run, so the job goes on where it stopped.  Otherwise each run gets a new one.
+    """
+    root = spark.conf.get(STREAM_FOLDER, None)
+    return f"{root.rstrip('/')}/{job}" if root else work_dir(spark, job)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -5,14 +5,13 @@ last reading for a comparison with the previous one, a row of sums for running s
 operator then continues where the last batch stopped, and a hot vehicle stays split over
 tasks.  Only those few rows are kept between batches.
 
-Messages of a topic arrive out of order across its partitions.  They are held back until
-every partition has passed their time, so that the result doesn't depend on where batches
-are cut.  What is still held when the input ends is folded for the result but stays held,
-and a later run on the same folder takes it up again.
+Messages of a topic are first put in order over all batches (see ``arrivals``).  What is still
+held when the input ends is folded for the result but stays held, for a later run.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -22,11 +21,12 @@ from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic import session
-from voltaic.operators import alerts, rolling, windows
+from voltaic.operators import aggregates, alerts, rolling, windows
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Chunking, Running, keyed_scan
 from voltaic.sources import messages as M
 from voltaic.sources import tables
+from voltaic.streaming.arrivals import CLOCK, IDLE_S, READING, SORT, follow_topic, topic_partitions
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
     READINGS_FILE,
@@ -41,11 +41,16 @@ BACK = "_back"
 
 
 class Fold(NamedTuple):
-    """An operator (rows, order, sort), the rows it uses, and what it carries on (rows, arrival)."""
+    """An operator (rows, order, sort), the rows it uses, and what it carries on.
+
+    ``carry`` gets the rows and their arrival order or, with ``from_output``, what the operator
+    returned for them; then also the end of the input changes the result.
+    """
 
     operator: Callable[..., DataFrame]
     used: Callable[[DataFrame], DataFrame]
     carry: Callable[[DataFrame, Column], DataFrame]
+    from_output: bool = False
 
 
 def _row(rows: DataFrame) -> Column:
@@ -96,6 +101,22 @@ def _numbered(rows: DataFrame, order: str, sort: tuple[str, ...]) -> DataFrame:
     )
 
 
+def rise_state(changes: DataFrame, arrival: Column, horizon_ms: int = 10_000) -> DataFrame:
+    """Two rows per vehicle that leave the alert as it stood: its last voltage and its deadline.
+
+    The first is the lowest or the highest voltage there is, so that the second sets the
+    deadline again or sets none.
+    """
+    extreme = F.when(F.col("alert_ms").isNull(), F.lit(sys.float_info.max)).otherwise(F.lit(-sys.float_info.max))
+    order = next(c for c in changes.columns if c not in ("vin", "alert_ms", "pending", S.TS, S.VOLTAGE))
+    steps = F.array(*[
+        F.struct((F.col(order) - back).alias("o"), v.alias("v")) for back, v in ((1, extreme), (0, F.col(S.VOLTAGE)))
+    ])
+    at = F.coalesce(F.col("alert_ms") - F.lit(horizon_ms), F.col(S.TS))
+    return changes.where("pending").select("vin", at.alias(S.TS), F.explode(steps).alias("_s")).select(
+        "vin", S.TS, F.col("_s.o").alias(order), F.col("_s.v").alias(S.VOLTAGE))
+
+
 JUMP_ALERT = Fold(alerts.voltage_jump_alert, used_voltage_rows, last_row)
 ROLLING_MAX = Fold(rolling.rolling_max_voltage, used_voltage_rows, highest_row)
 TOTALS = Fold(rolling.running_totals, partial(used_voltage_rows, current=True), summed_row(S.VOLTAGE, S.CURRENT))
@@ -103,134 +124,210 @@ COUNT_WINDOW = Fold(windows.count_window_avg, used_voltage_rows, window_rows)
 RUNNING_COUNT = Fold(
     _numbered, lambda rows: rows.where(F.col(S.VIN).isNotNull()).withColumn("_n", F.lit(1).cast("bigint")), summed_row("_n")
 )
+CHANGELOG = Fold(aggregates.changelog_of_counted, aggregates.counted_readings, summed_row("_n", "_vn", S.VOLTAGE))
+RISE_ALERT = Fold(alerts.rise_alert_changes, used_voltage_rows, rise_state, from_output=True)
 
 
-def run_fold(spark: SparkSession, stream: DataFrame, fold: Fold, work: str, order: str = S.SEQ,
-             sort: tuple[str, ...] = (), partitions: list[int] | None = None, slack: int = 0) -> DataFrame:
-    """Fold the available input in order of ``order`` and ``sort``; return all output so far.
+class FoldStream:
+    """A fold that goes on from batch to batch; output and carried rows lie under ``root``.
 
-    Without ``partitions``, every batch must follow the earlier ones in that order.  With
-    them, a row waits until each of these partitions has reached ``slack`` beyond it; a row
-    more than ``slack`` behind its own partition is folded as soon as it comes.  Output,
-    carried rows and stream checkpoint lie under ``work``, from where another run resumes.
+    Every batch must follow the earlier ones in the order of ``order`` and ``sort``.  A row that
+    comes too late for that is folded as if it had arrived with its batch.
     """
-    carried, held = VersionedTable(spark, f"{work}/carried"), VersionedTable(spark, f"{work}/held")
-    arrival = F.struct(*[F.col(c) for c in (order, *sort)])
 
-    def continued(rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    def __init__(self, spark: SparkSession, fold: Fold, root: str, order: str = S.SEQ, sort: tuple[str, ...] = ()):
+        self.spark, self.fold, self.root, self.order, self.sort = spark, fold, root, order, sort
+        self.arrival = F.struct(*[F.col(c) for c in (order, *sort)])
+        self.carried = VersionedTable(spark, f"{root}/carried")
+
+    def _continued(self, rows: DataFrame, before: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The rows behind what was carried, and the operator's output for them alone."""
-        first = rows.agg(F.min(order)).first()[0]
-        if before is not None and first is not None:
-            back = F.row_number().over(Window.partitionBy(S.VIN).orderBy(arrival.desc()))
-            earlier = before.withColumn(BACK, back).withColumn(order, F.least(F.col(order), F.lit(first) - F.col(BACK)))
-            rows = rows.unionByName(earlier.drop(BACK))
-        output = fold.operator(rows, order=order, sort=sort)
-        return rows, output if first is None else output.where(F.col("seq") >= first)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows = fold.used(batch)
-        if partitions is not None:
-            waiting = held.before(batch_id)
-            rows = rows if waiting is None else rows.unionByName(waiting)
-        rows = rows.persist()
+        if before is None:
+            return rows, self.fold.operator(rows, order=self.order, sort=self.sort)
+        first = rows.agg(F.min(self.order)).first()[0]
+        if first is not None:
+            latest = [F.desc(c) for c in (self.order, *self.sort) if c in before.columns]
+            back = F.row_number().over(Window.partitionBy(S.VIN).orderBy(*latest))
+            before = before.withColumn(BACK, back).withColumn(
+                self.order, F.least(F.col(self.order), F.lit(first) - F.col(BACK))).drop(BACK)
+        both = rows.unionByName(before, allowMissingColumns=True)
+        output = self.fold.operator(both, order=self.order, sort=self.sort)
+        if not self.fold.from_output:
+            output = output.where(F.lit(False) if first is None else F.col("seq") >= first)
+        return both, output
+
+    def handle(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold one batch, write and return its output; a repeated batch writes the same again."""
+        rows = self.fold.used(batch).persist()
         try:
-            if partitions is not None:
-                # The newest row of every partition is always held, so it tells how far each has come.
-                reached = dict(rows.groupBy("partition").agg(F.max(order)).collect())
-                line = min((reached.get(p, 0) for p in partitions), default=0) - slack
-                held.write(rows.where(F.col(order) >= line), batch_id)
-                ready = rows.where(F.col(order) < line)
-            else:
-                ready = rows
-            if ready.isEmpty():
-                return
-            both, output = continued(ready, carried.before(batch_id))
-            output.write.mode("overwrite").parquet(f"{work}/out/batch={batch_id}")
-            carried.write(fold.carry(both, arrival), batch_id)
+            both, output = self._continued(rows, self.carried.before(batch_id))
+            path = f"{self.root}/out/batch={batch_id}"
+            output.write.mode("overwrite").parquet(path)
+            written = self.spark.read.parquet(path)
+            self.carried.write(self.fold.carry(written if self.fold.from_output else both, self.arrival), batch_id)
+            return written
         finally:
             rows.unpersist()
 
-    run_batches(stream, step, f"{work}/checkpoint")
-    rest = held.newest()
-    if rest is None:
-        rest = fold.used(spark.createDataFrame([], stream.schema))
-    _, output = continued(rest, carried.newest())
-    if session.path_exists(spark, f"{work}/out"):
-        output = output.unionByName(spark.read.parquet(f"{work}/out").drop("batch"))
-    return output
+    def result(self, rest: DataFrame | None, schema: DataFrame) -> DataFrame:
+        """All output so far, and that of ``rest``, which isn't carried on.
+
+        ``schema`` is any frame with the columns of the input, for a stream without a batch.
+        """
+        before = self.carried.newest()
+        if rest is None and before is not None and not self.fold.from_output:
+            return self._written()
+        rest = self.fold.used(schema.limit(0) if rest is None else rest)
+        _, output = self._continued(rest, before)
+        if before is None:
+            return output
+        written = self._written()
+        if self.fold.from_output:
+            written = written.where("not pending")
+        return written.unionByName(output)
 
+    def _written(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/out").drop("batch")
 
-def _over_readings(spark: SparkSession, folder: str, fold: Fold) -> DataFrame:
+
+def run_fold(spark: SparkSession, stream: DataFrame, fold: Fold, work: str) -> DataFrame:
+    """Fold a stream of readings, whose batches follow each other by ``seq``; return all output so far.
+
+    Output, carried rows and stream checkpoint lie under ``work``, from where another run resumes.
+    """
+    job = FoldStream(spark, fold, work)
+    run_batches(stream, job.handle, f"{work}/checkpoint")
+    return job.result(None, spark.createDataFrame([], stream.schema))
+
+
+def _over_readings(spark: SparkSession, folder: str, fold: Fold, job: str) -> DataFrame:
     session.configure(spark)
-    return run_fold(spark, readings_stream(spark, folder, READINGS_FILE), fold, session.work_dir(spark, "fold"))
+    return run_fold(spark, readings_stream(spark, folder, READINGS_FILE), fold, session.stream_dir(spark, job))
 
 
 def stream_rolling_max_voltage(spark: SparkSession, folder: str) -> DataFrame:
     """For every reading that arrives, the vehicle's reading with the highest voltage so far."""
-    return _over_readings(spark, folder, ROLLING_MAX)
+    return _over_readings(spark, folder, ROLLING_MAX, "stream_rolling_max_voltage")
 
 
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """For every reading that arrives, the vehicle's sums of voltage and current."""
-    return _over_readings(spark, folder, TOTALS)
+    return _over_readings(spark, folder, TOTALS, "stream_running_totals")
 
 
 def stream_voltage_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose voltage differs by 10 V or more from the vehicle's previous one."""
-    return _over_readings(spark, folder, JUMP_ALERT)
+    return _over_readings(spark, folder, JUMP_ALERT, "stream_voltage_jump_alert")
 
 
 def stream_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """On every second reading of a vehicle, the mean of its last ten voltages."""
-    return _over_readings(spark, folder, COUNT_WINDOW)
+    return _over_readings(spark, folder, COUNT_WINDOW, "stream_count_window_avg")
+
+
+def stream_retract_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Retractions and additions of each vehicle's count and mean voltage as readings arrive."""
+    return _over_readings(spark, folder, CHANGELOG, "stream_retract_changelog")
 
 
-CLOCK = "_t_us"
-# Times go back within a partition when a producer sends again; rows wait this long for it.
-DISORDER_US = 5_000_000
+def stream_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Deadlines of voltage that rose for ten seconds; what waits at the end is emitted too."""
+    return alerts.emitted_rise_alerts(_over_readings(spark, folder, RISE_ALERT, "stream_voltage_rise_alert"))
 
 
 def fold_topic(spark: SparkSession, messages: DataFrame, fold: Fold, work: str, partitions: list[int],
-               topic: str = M.DEFAULT_TOPIC, slack: int = DISORDER_US) -> DataFrame:
+               topic: str = M.DEFAULT_TOPIC, idle_s: float = IDLE_S) -> DataFrame:
     """Fold a stream of broker records by message time, then partition, then offset."""
-    readings = M.message_readings(messages, topic).withColumn(CLOCK, F.unix_micros("timestamp"))
-    return run_fold(spark, readings, fold, work, CLOCK, ("partition", "offset"), partitions, slack)
+    job = FoldStream(spark, fold, work, CLOCK, SORT)
+    arrivals = follow_topic(messages, work, partitions, job.handle, topic, idle_s=idle_s)
+    return job.result(arrivals.rest(), no_readings(spark))
 
 
-def topic_partitions(messages: DataFrame, topic: str = M.DEFAULT_TOPIC) -> list[int]:
-    """The partitions of a stored topic."""
-    return [r[0] for r in messages.where(F.col("topic") == topic).select("partition").distinct().collect()]
+def no_readings(spark: SparkSession) -> DataFrame:
+    """An empty table of topic readings."""
+    types = {"partition": "int", "timestamp": "timestamp", S.VIN: "string", S.VOLTAGE: "double", S.CURRENT: "double", S.STATUS: "smallint"}
+    return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'bigint')}" for c in READING))
 
 
-def _over_topic(spark: SparkSession, folder: str, fold: Fold, columns: list[str], runs: int = 1) -> DataFrame:
+def _over_topic(spark: SparkSession, folder: str, fold: Fold, job: str, runs: int = 1) -> DataFrame:
     session.configure(spark)
-    work = session.work_dir(spark, "topic-fold")
+    work = session.stream_dir(spark, job)
     partitions = topic_partitions(tables.messages(spark, folder))
     for _ in range(runs):
         result = fold_topic(spark, messages_stream(spark, folder, MESSAGES_FILE), fold, work, partitions)
-    return result.select("partition", "offset", "vin", *columns)
+    return result
 
 
 def kafka_voltage_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Topic readings whose voltage differs by 10 V or more from the vehicle's previous one."""
-    return _over_topic(spark, folder, JUMP_ALERT, ["previous_voltage", "total_voltage"])
+    return _over_topic(spark, folder, JUMP_ALERT, "kafka_voltage_jump_alert").select(
+        *SORT, "vin", "previous_voltage", "total_voltage")
 
 
 def checkpoint_resume(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
     """The topic jump alert, stopped and resumed from its checkpoint; the output is that of one run."""
-    return _over_topic(spark, folder, JUMP_ALERT, ["previous_voltage", "total_voltage"], runs)
+    return _over_topic(spark, folder, JUMP_ALERT, "checkpoint_resume", runs).select(
+        *SORT, "vin", "previous_voltage", "total_voltage")
 
 
 def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each topic reading with its vehicle's sums of voltage and current so far."""
-    return _over_topic(spark, folder, TOTALS, ["ts_ms", "sum_voltage", "sum_current", "charge_status"])
+    return _over_topic(spark, folder, TOTALS, "kafka_keyed_state_totals").select(
+        *SORT, "vin", "ts_ms", "sum_voltage", "sum_current", "charge_status")
 
 
 def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """On every second topic reading of a vehicle, the mean of its last ten voltages."""
-    return _over_topic(spark, folder, COUNT_WINDOW, ["window_count", "avg_voltage"])
+    return _over_topic(spark, folder, COUNT_WINDOW, "kafka_count_window_avg").select(
+        *SORT, "vin", "window_count", "avg_voltage")
 
 
-def kafka_running_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic reading with its number among its vehicle's readings."""
-    return _over_topic(spark, folder, RUNNING_COUNT, ["running_count"])
+def alert_messages(found: DataFrame, horizon_ms: int = 10_000) -> DataFrame:
+    """Alerts as text messages naming the vehicle, ready for a topic or a log."""
+    text = F.format_string(
+        "vehicle %s: voltage rose continuously for %d s (alert at %d)",
+        F.col("vin"), F.lit(horizon_ms // 1000), F.col("alert_ms"),
+    )
+    return found.select(F.col("vin").alias("key"), text.alias("value"))
+
+
+def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-second rise alerts per vehicle in message order, also written as text messages."""
+    session.configure(spark)
+    work = session.stream_dir(spark, "kafka_voltage_rise_alert")
+    partitions = topic_partitions(tables.messages(spark, folder))
+    changes = fold_topic(spark, messages_stream(spark, folder, MESSAGES_FILE), RISE_ALERT, work, partitions)
+    found = alerts.emitted_rise_alerts(changes)
+    alert_messages(found).write.mode("overwrite").parquet(f"{work}/messages")
+    return found
+
+
+def running_count_and_timers(spark: SparkSession, messages: DataFrame, work: str, partitions: list[int],
+                             delay_ms: int = 5_000) -> tuple[DataFrame, DataFrame]:
+    """Each topic reading's number among its vehicle's, and the timers set ``delay_ms`` after each.
+
+    Equal timers fire once: readings of one millisecond are always released together.
+    """
+    job = FoldStream(spark, RUNNING_COUNT, work, CLOCK, SORT)
+
+    def timers(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(S.VIN).alias("vin"), (F.unix_millis("timestamp") + F.lit(delay_ms)).alias("fire_ms")).distinct()
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        timers(rows).write.mode("overwrite").parquet(f"{work}/timers/batch={batch_id}")
+        job.handle(rows, batch_id)
+
+    rest = follow_topic(messages, work, partitions, handle).rest()
+    fired = timers(no_readings(spark) if rest is None else rest)
+    if session.path_exists(spark, f"{work}/timers"):
+        fired = spark.read.parquet(f"{work}/timers").drop("batch").unionByName(fired)
+    return job.result(rest, no_readings(spark)), fired
+
+
+def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic reading's number among its vehicle's readings; timers go to their own output."""
+    session.configure(spark)
+    counts, _ = running_count_and_timers(
+        spark, messages_stream(spark, folder, MESSAGES_FILE), session.stream_dir(spark, "kafka_running_count_timers"),
+        topic_partitions(tables.messages(spark, folder)))
+    return counts.select(*SORT, "vin", "running_count")

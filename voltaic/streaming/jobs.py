@@ -1,9 +1,11 @@
 """Streaming jobs: read a landing folder (or a topic) as a stream, keep state in the
-checkpoint, write to exactly-once sinks, and stop when the available input is done.
+checkpoint, and write to exactly-once sinks.
 
-Every job takes the folder of stored tables and runs the stream over the table's files
-with ``Trigger.AvailableNow``; pointed at a landing folder or a Kafka source the same
-code runs continuously.  Each returns the job's final output read back as a table.
+Every job takes the folder of stored tables and returns its final output as a table.  Two
+settings of the session turn it into a service: with ``voltaic.streams.every`` (such as
+``1 second``) it takes up new input at that interval until it is stopped, and with
+``voltaic.streams.folder`` it resumes from its own folder there.  Without them it stops at
+the end of the available input.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from voltaic.operators import routing, sinks
 from voltaic.sources import messages as M
 from voltaic.sources.lines import keep_where
 from voltaic.sources import tables
-from voltaic.streaming import stateful
 
 
 def file_stream(spark: SparkSession, schema, folder: str, pattern: str,
@@ -47,21 +48,27 @@ def messages_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return file_stream(spark, S.MESSAGES, folder, pattern, max_files)
 
 
+def trigger(spark: SparkSession) -> dict:
+    """When a stream takes up input: at the session's interval, or all that is there and no more."""
+    every = spark.conf.get(session.STREAM_EVERY, None)
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def run_to_sink(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
-    """Write a stream to a Parquet sink (exactly once) until the available input is done."""
+    """Write a stream to a Parquet sink (exactly once) until it ends or is stopped."""
     q = (
         df.writeStream.format("parquet").outputMode(mode)
         .option("path", sink).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        .trigger(**trigger(df.sparkSession)).start()
     )
     q.awaitTermination()  # raises what ended the stream early
 
 
 def run_batches(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    """Hand every micro-batch to ``handler(batch_df, batch_id)`` until input is done."""
+    """Hand every micro-batch to ``handler(batch_df, batch_id)`` until the stream ends or is stopped."""
     q = (
         df.writeStream.foreachBatch(handler).outputMode(mode)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).trigger(**trigger(df.sparkSession)).start()
     )
     q.awaitTermination()  # raises what ended the stream early
 
@@ -79,29 +86,10 @@ READINGS_FILE = "battery_readings.parquet"
 MESSAGES_FILE = "telemetry_messages.parquet"
 
 
-def _stateful(spark: SparkSession, folder: str, name: str, build, work: str | None = None) -> str:
-    session.configure(spark)
-    work = work or session.work_dir(spark, name)
-    out = f"{work}/out"
-    run_to_sink(build(readings_stream(spark, folder, READINGS_FILE)), out, f"{work}/checkpoint")
-    return out
-
-
-def stream_retract_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "retract", stateful.retract_changelog)
-    return spark.read.parquet(out)
-
-
-def stream_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stateful(spark, folder, "rise-alert",
-                    stateful.voltage_rise_alert_changes)
-    return stateful.flush_rise_alerts(spark.read.parquet(out))
-
-
 def append_stream(spark: SparkSession, folder: str, vin: str = routing.BENCH_VIN) -> DataFrame:
     """One vehicle's voltages emitted in append mode from the readings stream."""
     session.configure(spark)
-    work = session.work_dir(spark, "append")
+    work = session.stream_dir(spark, "append_stream")
     stream = readings_stream(spark, folder, READINGS_FILE)
     stream.createOrReplaceTempView("readings_stream")
     filtered = spark.sql(
@@ -114,7 +102,7 @@ def append_stream(spark: SparkSession, folder: str, vin: str = routing.BENCH_VIN
 def stream_group_count_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Per-vehicle count and mean kept current from the readings stream."""
     session.configure(spark)
-    work = session.work_dir(spark, "group-stats")
+    work = session.stream_dir(spark, "stream_group_count_avg")
     return keep_group_stats(spark, readings_stream(spark, folder, READINGS_FILE), work)
 
 
@@ -142,7 +130,7 @@ def keep_group_stats(spark: SparkSession, readings: DataFrame, work: str) -> Dat
 def stream_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
     """Route the stream into a folder per route; a replayed batch overwrites its own files."""
     session.configure(spark)
-    work = session.work_dir(spark, "split")
+    work = session.stream_dir(spark, "stream_threshold_split")
     routed = routing.threshold_split(readings_stream(spark, folder, READINGS_FILE), threshold)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +151,7 @@ def stream_tumbling_window_report(spark: SparkSession, folder: str, size_ms: int
     The end of the input closes the windows still open.
     """
     session.configure(spark)
-    work = session.work_dir(spark, "tumbling")
+    work = session.stream_dir(spark, "stream_tumbling_window_report")
     return close_arrival_windows(spark, readings_stream(spark, folder, READINGS_FILE), work, size_ms)
 
 
@@ -207,7 +195,7 @@ def close_arrival_windows(spark: SparkSession, readings: DataFrame, work: str,
 def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each batch's latest voltage per vehicle into the stored table, batch by batch."""
     session.configure(spark)
-    work = session.work_dir(spark, "upsert")
+    work = session.stream_dir(spark, "stream_latest_voltage_upsert")
     return keep_latest_store(spark, readings_stream(spark, folder, READINGS_FILE),
                              tables.load(spark, folder, "voltage_store"), work)
 
@@ -237,10 +225,10 @@ def keep_latest_store(spark: SparkSession, readings: DataFrame, initial: DataFra
 READING_COLUMNS = ["partition", "offset", "timestamp", S.VIN, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS]
 
 
-def kafka_stream_readings(spark: SparkSession, folder: str) -> DataFrame:
+def kafka_readings_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the topic as a stream into a readings table and a quarantine table."""
     session.configure(spark)
-    work = session.work_dir(spark, "topic-ingest")
+    work = session.stream_dir(spark, "kafka_readings_ingest")
     stream = messages_stream(spark, folder, MESSAGES_FILE)
 
     def land(batch: DataFrame, batch_id: int) -> None:

@@ -16,7 +16,6 @@ from voltaic import session
 from voltaic.operators import sinks
 from voltaic.sources import messages as M
 from voltaic.sources import tables
-from voltaic.streaming import carried, stateful
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
     VersionedTable,
@@ -41,7 +40,7 @@ def kafka_line_relay(spark: SparkSession, folder: str,
     two columns.
     """
     session.configure(spark)
-    work = session.work_dir(spark, "relay")
+    work = session.stream_dir(spark, "kafka_line_relay")
     relayed = M.relay_lines(messages_stream(spark, folder, MESSAGES_FILE), in_topic, out_topic)
     run_to_sink(relayed, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
@@ -54,7 +53,7 @@ def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
     the value it holds, so a batch carrying older messages never overwrites a newer one.
     """
     session.configure(spark)
-    work = session.work_dir(spark, "topic-upsert")
+    work = session.stream_dir(spark, "kafka_to_latest_store")
     store = VersionedTable(spark, f"{work}/table")
     initial = tables.load(spark, folder, "voltage_store")
 
@@ -73,7 +72,7 @@ def kafka_to_latest_store(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
     """Route topic readings to a high main output and a low side output (own folders)."""
     session.configure(spark)
-    work = session.work_dir(spark, "topic-split")
+    work = session.stream_dir(spark, "kafka_threshold_split")
     v = F.col(S.VOLTAGE)
     routed = topic_readings_stream(spark, folder).select(
         "partition", "offset", S.VIN, S.VOLTAGE,
@@ -89,64 +88,13 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
     ).parquet(f"{work}/routes").select("partition", "offset", "vin", "total_voltage", "route")
 
 
-def reading_timers_stream(readings: DataFrame, delay_ms: int = 5_000) -> DataFrame:
-    """Per reading, the timer it sets: its vehicle and message time plus ``delay_ms``."""
-    return readings.select(
-        F.col(S.VIN).alias("vin"), (F.unix_millis("timestamp") + F.lit(delay_ms)).alias("fire_ms")
-    )
-
-
-def write_timers(timers: DataFrame, path: str, checkpoint: str) -> None:
-    """Fire equal timers once per micro-batch, each batch to its own folder; reading the
-    folder with ``distinct`` gives every timer once.  No state is kept, so nothing is
-    dropped however late a message arrives.  ``path`` belongs to this stream: a retried
-    batch rewrites only its own ``batch=<id>`` folder."""
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    run_batches(timers, deliver, checkpoint)
-
-
-def kafka_running_count_timers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading's position among its vehicle's readings, counted across batches; the
-    timers set at each message time plus five seconds go to their own output."""
-    session.configure(spark)
-    work = session.work_dir(spark, "topic-count")
-    write_timers(reading_timers_stream(topic_readings_stream(spark, folder)), f"{work}/timers",
-                 f"{work}/timers-checkpoint")
-    return carried.kafka_running_count(spark, folder)
-
-
-def alert_messages(alerts: DataFrame, horizon_ms: int = 10_000) -> DataFrame:
-    """Alerts as text messages naming the vehicle, ready for a topic or a log."""
-    text = F.format_string(
-        "vehicle %s: voltage rose continuously for %d s (alert at %d)",
-        F.col("vin"), F.lit(horizon_ms // 1000), F.col("alert_ms"),
-    )
-    return alerts.select(F.col("vin").alias("key"), text.alias("value"))
-
-
-def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-second rise alerts per vehicle; deadlines pending at the end are flushed, and
-    the alerts are also written as text messages."""
-    session.configure(spark)
-    work = session.work_dir(spark, "topic-rise")
-    run_to_sink(
-        stateful.voltage_rise_alert_changes(topic_readings_stream(spark, folder), order=ARRIVAL),
-        f"{work}/out", f"{work}/checkpoint",
-    )
-    alerts = stateful.flush_rise_alerts(spark.read.parquet(f"{work}/out"))
-    alert_messages(alerts).write.mode("overwrite").parquet(f"{work}/messages")
-    return alerts
-
-
 def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
     """Readings per vehicle and 15-second window of message time, updated per batch."""
     from voltaic.functions.time import window_start
     from voltaic.streaming.jobs import VersionedTable
 
     session.configure(spark)
-    work = session.work_dir(spark, "topic-windows")
+    work = session.stream_dir(spark, "kafka_window_counts")
     clock = F.unix_millis("timestamp")
     counts = topic_readings_stream(spark, folder).groupBy(
         S.VIN, (window_start(clock, size_ms) + F.lit(size_ms)).alias("window_end_ms")
