@@ -301,9 +301,13 @@ class VersionedTable:
             old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={self._written.pop(0)}")
             old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
+    def version(self) -> int | None:
+        """The batch that wrote the newest version."""
+        return max(self._versions(), default=None)
+
     def newest(self) -> DataFrame | None:
-        versions = self._versions()
-        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}") if versions else None
+        version = self.version()
+        return None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
 
     def latest(self, ddl: str) -> DataFrame:
         versions = self._versions()
