@@ -14,6 +14,7 @@ from tests.test_streaming import land_messages
 from voltaic import session
 from voltaic.plans import messages_jobs
 from voltaic.sources import tables
+from voltaic.stored import CommittedTables
 from voltaic.streaming import arrivals, jobs, monitor, stateful
 
 
@@ -61,29 +62,31 @@ def status_of(spark, folder):
 
 
 @pytest.mark.parametrize("broken", ["quarantine", "alerts"])
-def test_monitor_survives_a_stop_between_two_writes(spark, sf0001, broken):
+def test_monitor_survives_a_stop_between_two_writes(spark, sf0001, broken, monkeypatch):
     work, landing = tempfile.mkdtemp(prefix="voltaic-live-"), land_messages(sf0001, 3)
     partitions = arrivals.topic_partitions(tables.messages(spark, sf0001))
 
-    class Breaking(monitor.FleetMonitor):
-        def _write(self, name, rows, batch_id):
-            if name == broken and batch_id == 1:
-                raise RuntimeError("stopped for the test")
-            super()._write(name, rows, batch_id)
+    def breaking(self, name, rows, batch_id):
+        if name == broken and batch_id == 1:
+            raise RuntimeError("stopped for the test")
+        write(self, name, rows, batch_id)
 
-    def run(kind):
-        job = kind(spark, work, partitions)
+    def run():
+        job = monitor.FleetMonitor(spark, work, partitions)
         jobs.run_batches(jobs.messages_stream(spark, landing, max_files=1), job.handle, f"{work}/checkpoint")
         return job
 
+    write = CommittedTables.write
+    monkeypatch.setattr(CommittedTables, "write", breaking)
     with pytest.raises(Exception, match="stopped for the test"):
-        run(Breaking)
+        run()
+    monkeypatch.undo()
     left = monitor.FleetMonitor(spark, work, partitions)
     first = pq.read_table(os.path.join(landing, "part-000.parquet")).num_rows
-    assert left.table("readings").count() + left.table("quarantine").count() <= first
-    job = run(monitor.FleetMonitor)
-    assert_same_rows(spark_rows(job.table("readings")), spark_rows(messages_jobs.kafka_readings_ingest(spark, sf0001)))
-    assert_same_rows(spark_rows(job.table("quarantine")), spark_rows(messages_jobs.message_reject_report(spark, sf0001)))
+    assert left.tables.read("readings").count() + left.tables.read("quarantine").count() <= first
+    job = run()
+    assert_same_rows(spark_rows(job.tables.read("readings")), spark_rows(messages_jobs.kafka_readings_ingest(spark, sf0001)))
+    assert_same_rows(spark_rows(job.tables.read("quarantine")), spark_rows(messages_jobs.message_reject_report(spark, sf0001)))
     assert {r.vin: tuple(r)[1:] for r in job.report().collect()} == status_of(spark, sf0001)
 
 

@@ -5,8 +5,14 @@ import os
 import tempfile
 import uuid
 
+import pytest
+
+from tests.compare import assert_same_rows, spark_rows
 from voltaic import schema as S
+from voltaic import session
 from voltaic.operators import sinks
+from voltaic.plans import readings_jobs
+from voltaic.stored import VersionedTable
 
 
 def test_merge_into_table_updates_all_copies_and_inserts(spark):
@@ -97,3 +103,30 @@ def test_only_changed_fields_are_sent(spark):
     assert got == [("h", "B", "3.0"), ("h", "C", "4.0")]
     merged = sinks.merge_into_hash(store, updates)
     assert sinks.changed_fields(merged, updates).count() == 0
+
+
+@pytest.mark.parametrize("job", [readings_jobs.latest_value_hash, readings_jobs.jdbc_latest_voltage_upsert])
+def test_stored_table_survives_a_broken_write_and_a_second_run(spark, odd, job, monkeypatch):
+    once = spark_rows(job(spark, odd))
+    folder = tempfile.mkdtemp(prefix="voltaic-stores-")
+    spark.conf.set(session.STREAM_FOLDER, folder)
+    write = VersionedTable.write
+
+    def broken(self, df, version):
+        if version == 1:  # files without the marker that completes a version
+            df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.root}/v=1")
+            raise OSError("stopped for the test")
+        write(self, df, version)
+
+    try:
+        monkeypatch.setattr(VersionedTable, "write", broken)
+        with pytest.raises(OSError, match="stopped"):
+            job(spark, odd)
+        monkeypatch.undo()
+        store = VersionedTable(spark, f"{folder}/{job.__name__}/store")
+        assert store.version() == 0
+        for _ in range(2):
+            assert_same_rows(spark_rows(job(spark, odd)), once)
+            assert store.version() == 1
+    finally:
+        spark.conf.unset(session.STREAM_FOLDER)

@@ -1,9 +1,11 @@
 """Run one job over a folder of tables and write its result as Parquet.
 
-    python -m voltaic JOB FOLDER OUTPUT [--master local[8]]
+    python -m voltaic JOB FOLDER OUTPUT [--master local[8]] [--streams FOLDER] [--every "1 second"]
 
 ``JOB`` is a job name as listed in the README (for example ``voltage_jump_alert`` or
-``stream_rolling_max_voltage``); streaming jobs run until the available input is done.
+``stream_rolling_max_voltage``).  A streaming job stops at the end of the available input.  With
+``--every`` it goes on taking up new input at that interval until it is stopped, and with
+``--streams`` it resumes from its folder there.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from pyspark.sql import SparkSession
 
 from voltaic import session
 from voltaic.plans import lines_jobs, messages_jobs, readings_jobs
-from voltaic.streaming import carried, event_windows, stateful, topic_jobs
+from voltaic.streaming import carried, event_windows, monitor, stateful, topic_jobs
 from voltaic.streaming import jobs as stream_jobs
 
 # Streaming forms come first where a batch function has the same name.
-MODULES = [carried, event_windows, stateful, topic_jobs, stream_jobs, readings_jobs, lines_jobs, messages_jobs]
+MODULES = [carried, event_windows, monitor, stateful, topic_jobs, stream_jobs, readings_jobs, lines_jobs, messages_jobs]
 
 
 def find_job(name: str):
@@ -35,11 +37,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the tables as Parquet files")
     parser.add_argument("output", help="new folder for the result (must not exist)")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--streams", help="shared folder for the state of streaming jobs, from which they resume")
+    parser.add_argument("--every", help="interval at which a streaming job takes up input, such as '1 second'")
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"voltaic-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
     spark = session.configure(builder.getOrCreate())
+    for setting, value in ((session.STREAM_FOLDER, args.streams), (session.STREAM_EVERY, args.every)):
+        if value:
+            spark.conf.set(setting, value)
     find_job(args.job)(spark, args.folder).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 

@@ -12,6 +12,7 @@ from voltaic.operators import aggregates, rolling, routing, sinks
 from voltaic.operators.scan import plan_chunks
 from voltaic.sources import lines as L
 from voltaic.sources import tables
+from voltaic.stored import merge_into_stored
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +111,10 @@ def file_split_connect_alarms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_latest_voltage_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each vehicle's latest landed voltage to the stored hashes; return all of them."""
     updates = sinks.hash_updates(sinks.latest_voltage(file_readings(spark, folder)))
-    return sinks.merge_into_hash(tables.load(spark, folder, "voltage_hash"), updates)
+    return merge_into_stored(spark, "file_latest_voltage_hash", tables.load(spark, folder, "voltage_hash"), updates,
+                             sinks.changed_fields, sinks.merge_into_hash)
 
 
 def file_table_api_filter(spark: SparkSession, folder: str, vin: str = routing.BENCH_VIN,

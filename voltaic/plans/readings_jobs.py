@@ -11,6 +11,7 @@ from voltaic.functions.user import AVERAGE, Aggregate, aggregate_by_key
 from voltaic.operators import aggregates, alerts, eventtime, rolling, routing, sinks, windows
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.sources import tables
+from voltaic.stored import merge_into_stored
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,10 +202,14 @@ def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_value_hash(spark: SparkSession, folder: str,
                       hash_name: str = sinks.LATEST_HASH) -> DataFrame:
+    """Write each vehicle's latest voltage to the stored hashes; return all of them."""
     updates = sinks.hash_updates(sinks.latest_voltage(_readings(spark, folder)), hash_name)
-    return sinks.merge_into_hash(tables.load(spark, folder, "voltage_hash"), updates)
+    return merge_into_stored(spark, "latest_value_hash", tables.load(spark, folder, "voltage_hash"), updates,
+                             sinks.changed_fields, sinks.merge_into_hash)
 
 
 def jdbc_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert each vehicle's latest voltage into the stored table; return the table."""
     latest = sinks.latest_voltage(_readings(spark, folder))
-    return sinks.merge_into_table(tables.load(spark, folder, "voltage_store"), latest)
+    return merge_into_stored(spark, "jdbc_latest_voltage_upsert", tables.load(spark, folder, "voltage_store"), latest,
+                             sinks.changed_voltages, sinks.merge_into_table)

@@ -26,11 +26,11 @@ from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Chunking, Running, keyed_scan
 from voltaic.sources import messages as M
 from voltaic.sources import tables
+from voltaic.stored import VersionedTable
 from voltaic.streaming.arrivals import CLOCK, IDLE_S, READING, SORT, follow_topic, topic_partitions
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
     READINGS_FILE,
-    VersionedTable,
     messages_stream,
     readings_stream,
     run_batches,
@@ -276,6 +276,11 @@ def kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
         *SORT, "vin", "ts_ms", "sum_voltage", "sum_current", "charge_status")
 
 
+def stream_kafka_keyed_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sums; what the stream keeps is one row per vehicle."""
+    return kafka_keyed_state_totals(spark, folder)
+
+
 def kafka_count_window_avg(spark: SparkSession, folder: str) -> DataFrame:
     """On every second topic reading of a vehicle, the mean of its last ten voltages."""
     return _over_topic(spark, folder, COUNT_WINDOW, "kafka_count_window_avg").select(

@@ -32,11 +32,11 @@ from voltaic.operators.eventtime import DELAY_MS, LATENESS_MS, SIZE_MS
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Chunking, global_running_max
 from voltaic.sources import tables
+from voltaic.stored import VersionedTable
 from voltaic.streaming.arrivals import CLOCK, IDLE_S, SORT, follow_topic, topic_partitions
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
     READINGS_FILE,
-    VersionedTable,
     messages_stream,
     readings_stream,
     run_batches,

@@ -20,6 +20,7 @@ from voltaic.operators import routing, sinks
 from voltaic.sources import messages as M
 from voltaic.sources.lines import keep_where
 from voltaic.sources import tables
+from voltaic.stored import VersionedTable
 
 
 def file_stream(spark: SparkSession, schema, folder: str, pattern: str,
@@ -253,64 +254,3 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     if not session.path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     return spark.read.parquet(path).drop("batch")
-
-
-class VersionedTable:
-    """A table kept as one complete version per micro-batch id.
-
-    A batch replayed after a failure rewrites its own version from the previous one,
-    so applying a batch twice leaves the table unchanged, and a restarted query picks
-    up the last version its checkpoint committed.  Of the versions written by this object,
-    the last two stay: the newest, and the one that a replay of it starts from.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._written: list[int] = []
-
-    def _versions(self) -> list[int]:
-        """Committed versions: folders ``v=<batch id>`` holding a ``_SUCCESS`` marker."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v=") and fs.exists(marker):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def has_versions(self) -> bool:
-        return bool(self._versions())
-
-    def before(self, batch_id: int) -> DataFrame | None:
-        older = [v for v in self._versions() if v < batch_id]
-        if not older:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={older[-1]}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        while len(self._written) > 2:
-            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={self._written.pop(0)}")
-            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
-
-    def version(self) -> int | None:
-        """The batch that wrote the newest version."""
-        return max(self._versions(), default=None)
-
-    def newest(self) -> DataFrame | None:
-        version = self.version()
-        return None if version is None else self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def latest(self, ddl: str) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            return self.spark.createDataFrame([], ddl)
-        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")

@@ -16,9 +16,9 @@ from voltaic import session
 from voltaic.operators import sinks
 from voltaic.sources import messages as M
 from voltaic.sources import tables
+from voltaic.stored import VersionedTable
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
-    VersionedTable,
     messages_stream,
     run_batches,
     run_to_sink,
@@ -91,7 +91,6 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
 def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
     """Readings per vehicle and 15-second window of message time, updated per batch."""
     from voltaic.functions.time import window_start
-    from voltaic.streaming.jobs import VersionedTable
 
     session.configure(spark)
     work = session.stream_dir(spark, "kafka_window_counts")
