@@ -72,8 +72,8 @@ def kafka_message_timers(spark: SparkSession, folder: str, delay_ms: int = 5_000
 
 
 def kafka_voltage_rise_alert(spark: SparkSession, folder: str) -> DataFrame:
-    r, ch = topic_readings(spark, folder)
-    return alerts.voltage_rise_alert(r, order=CLOCK, sort=SORT, chunking=ch)
+    r, _ = topic_readings(spark, folder)
+    return alerts.voltage_rise_alert(r, order=CLOCK, sort=SORT)
 
 
 def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
