@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, spark_rows
-from tests.test_streaming import land_messages
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+from tests.test_streaming import land_in_slices, land_messages
 from voltaic import session
-from voltaic.plans import messages_jobs
+from voltaic.plans import messages_jobs, reference_sql
 from voltaic.sources import tables
 from voltaic.stored import CommittedTables
-from voltaic.streaming import arrivals, jobs, monitor, stateful
+from voltaic.streaming import arrivals, jobs, monitor, sessions, stateful
 
 
 def land_arrivals(landing, number, rows):
@@ -123,3 +123,13 @@ def test_a_job_runs_until_stopped_and_resumes(spark, sf0001):
     finally:
         spark.conf.unset(session.STREAM_EVERY)
         spark.conf.unset(session.STREAM_FOLDER)
+
+
+def test_sessions_are_reported_once_and_forgotten(spark, sf0001):
+    landing, _ = land_in_slices(sf0001, 5)
+    work = tempfile.mkdtemp(prefix="voltaic-live-")
+    job = sessions.SessionJob(spark, work)
+    jobs.run_batches(jobs.readings_stream(spark, landing, max_files=1), job.handle, f"{work}/checkpoint")
+    assert_same_rows(spark_rows(job.sessions()), duckdb_rows(reference_sql("reporting_sessions"), sf0001))
+    assert job.tables.read("sessions").count() > 0
+    assert job.open.newest().count() < tables.readings(spark, sf0001).count() / 4

@@ -16,11 +16,11 @@ from pyspark.sql import SparkSession
 
 from voltaic import session
 from voltaic.plans import lines_jobs, messages_jobs, readings_jobs
-from voltaic.streaming import carried, event_windows, monitor, stateful, topic_jobs
+from voltaic.streaming import carried, event_windows, monitor, sessions, stateful, topic_jobs
 from voltaic.streaming import jobs as stream_jobs
 
 # Streaming forms come first where a batch function has the same name.
-MODULES = [carried, event_windows, monitor, stateful, topic_jobs, stream_jobs, readings_jobs, lines_jobs, messages_jobs]
+MODULES = [carried, event_windows, monitor, sessions, stateful, topic_jobs, stream_jobs, readings_jobs, lines_jobs, messages_jobs]
 
 
 def find_job(name: str):

@@ -108,3 +108,24 @@ def consolidated_readings(inputs: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged).groupBy(*fields).agg(
         *[F.count_if(F.col("_input") == name).alias(name) for name in inputs]
     )
+
+
+SPACES = " \t\r\n\ufeff"
+LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def vehicle_registry(sources: dict[str, DataFrame]) -> DataFrame:
+    """Every vehicle that any source names, under one id for all its spellings.
+
+    Each source has a ``vin`` and may have ``ts_ms``; its rows are counted in a column of its name.
+    The id is the vin without blanks and byte-order marks at its ends, with a to z in upper case.
+    """
+    tagged = [
+        rows.select(S.VIN, *[F.col(S.TS) if S.TS in rows.columns else F.lit(None).cast("bigint").alias(S.TS)], F.lit(name).alias("_source"))
+        for name, rows in sources.items()
+    ]
+    spelled = reduce(DataFrame.unionByName, tagged).where(F.col(S.VIN).isNotNull()).groupBy(S.VIN).agg(
+        *[F.count_if(F.col("_source") == name).alias(name) for name in sources], F.max(S.TS).alias("last_ts_ms"))
+    vehicle = F.translate(F.trim(S.VIN, F.lit(SPACES)), LOWER, UPPER)
+    return spelled.groupBy(vehicle.alias("vehicle_id")).agg(
+        F.count("*").alias("spellings"), *[F.sum(name).alias(name) for name in sources], F.max("last_ts_ms").alias("last_ts_ms"))

@@ -127,6 +127,13 @@ def event_window_min_voltage(readings: DataFrame, size_ms: int = SIZE_MS,
     payload = list(payload or [order, S.TS, S.VOLTAGE, S.CURRENT, S.STATUS])
     classified = classify_lateness(readings, size_ms, delay_ms, lateness_ms, order, chunk_rows,
                                    sort, chunking, keep=payload)
+    return lowest_kept(classified, payload, order, sort)
+
+
+def lowest_kept(classified: DataFrame, payload: list[str] | None = None, order: str = S.SEQ,
+                sort: tuple[str, ...] = ()) -> DataFrame:
+    """Per vehicle and window of ``classify_lateness``, the kept reading with the lowest voltage."""
+    payload = payload or [order, S.TS, S.VOLTAGE]
     kept = classified.where(F.col("lateness") != "dropped")
     best = F.min_by(F.struct(*[F.col(c) for c in payload]),
                     F.struct(F.col(S.VOLTAGE), F.col(order), *[F.col(c) for c in sort]))
@@ -137,6 +144,32 @@ def event_window_min_voltage(readings: DataFrame, size_ms: int = SIZE_MS,
     )
 
 
+def window_corrections(classified: DataFrame) -> DataFrame:
+    """Windows whose lowest reading is another one once the dropped readings count as well.
+
+    (vin, window_start_ms, old_seq, old_voltage, new_seq, new_voltage); the old ones are null if all
+    readings of the window had been dropped.
+    """
+    reading = F.struct(F.col(S.VOLTAGE).alias("v"), F.col(S.SEQ).alias("s"))
+    kept = F.when(F.col("lateness") != "dropped", reading)
+    both = classified.groupBy("vin", "window_start_ms").agg(F.min(kept).alias("old"), F.min(reading).alias("new"))
+    return both.where(~F.col("old.s").eqNullSafe(F.col("new.s"))).select(
+        "vin", "window_start_ms", F.col("old.s").alias("old_seq"), F.col("old.v").alias("old_voltage"),
+        F.col("new.s").alias("new_seq"), F.col("new.v").alias("new_voltage"))
+
+
+def uncorrected(results: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections that stored window results don't hold yet."""
+    held = results.select("vin", "window_start_ms", F.col(S.SEQ).alias("new_seq"))
+    return corrections.join(held, held.columns, "left_anti")
+
+
+def correct_windows(results: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Stored results (vin, window_start_ms, seq, total_voltage) with the corrected ones in place."""
+    new = corrections.select("vin", "window_start_ms", F.col("new_seq").alias(S.SEQ), F.col("new_voltage").alias(S.VOLTAGE))
+    return results.join(new, ["vin", "window_start_ms"], "left_anti").unionByName(new)
+
+
 def allowed_lateness_updates(readings: DataFrame, size_ms: int = SIZE_MS,
                              delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                              order: str = S.SEQ,

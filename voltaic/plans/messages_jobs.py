@@ -142,3 +142,14 @@ def consolidated_readings(spark: SparkSession, folder: str) -> DataFrame:
         "in_files": L.accepted_readings(tables.lines(spark, folder)),
         "in_topics": M.message_readings(_messages(spark, folder), topic=None),
     })
+
+
+def vehicle_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vehicle that readings, files, topics or stores name, with where it occurs."""
+    return aggregates.vehicle_registry({
+        "readings": tables.readings(spark, folder),
+        "lines": L.accepted_readings(tables.lines(spark, folder)),
+        "messages": M.message_readings(_messages(spark, folder), topic=None),
+        "store_rows": tables.load(spark, folder, "voltage_store"),
+        "hash_fields": tables.load(spark, folder, "voltage_hash").withColumnRenamed("field", S.VIN),
+    })

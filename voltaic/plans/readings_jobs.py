@@ -200,6 +200,20 @@ def late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
     return eventtime.late_data_audit(eventtime.classify_lateness(_readings(spark, folder)))
 
 
+def late_window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose lowest reading came too late; the stored window results are corrected."""
+    classified = session.materialize(eventtime.classify_lateness(_readings(spark, folder)))
+    corrections = session.materialize(eventtime.window_corrections(classified))
+    results = eventtime.lowest_kept(classified).select("vin", "window_start_ms", S.SEQ, S.VOLTAGE)
+    merge_into_stored(spark, "late_window_corrections", results, corrections, eventtime.uncorrected, eventtime.correct_windows)
+    return corrections
+
+
+def daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy that each vehicle took in and used, by UTC day."""
+    return windows.daily_energy(_readings(spark, folder))
+
+
 def latest_value_hash(spark: SparkSession, folder: str,
                       hash_name: str = sinks.LATEST_HASH) -> DataFrame:
     """Write each vehicle's latest voltage to the stored hashes; return all of them."""
