@@ -91,14 +91,17 @@ class Voters:
         return _unit(_unit(np.log1p(counts).astype(np.float32) * self.weight) @ self.projection)
 
     def vote(self, counts: np.ndarray, neighbours: int) -> np.ndarray:
-        """The share of label 1 among the nearest labelled vectors, weighted by cosine."""
+        """The share of label 1 among the nearest labelled vectors, weighted by cosine.
+
+        Vectors as near as the last of them vote too.
+        """
         if not len(self.labels):
             return np.full(len(counts), 0.5)
         cosine = self.project(counts) @ self.vectors.T
         k = min(neighbours, len(self.labels))
-        near = np.argpartition(cosine, -k, axis=1)[:, -k:]
-        weight = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6).astype(float)
-        return np.clip((weight * self.labels[near]).sum(1) / weight.sum(1), 0, 1)
+        farthest = np.partition(cosine, -k, axis=1)[:, -k, None]
+        weight = np.where(cosine >= farthest, np.maximum(cosine, 1e-6), 0).astype(float)
+        return np.clip(weight @ self.labels / weight.sum(1), 0, 1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -114,11 +117,11 @@ def fit(
 
     def make():
         count = term_counter()
-        return lambda text: (np.minimum(count(text), 32_000).astype(np.int16).tobytes(),)
+        return lambda text: (count(text).astype(np.int32).tobytes(),)
 
     sample = labelled_sample(docs, labels, label, most, id_col, text_col)
-    table = map_texts(sample, ["label"], "text", "counts binary", make).toArrow()  # 4 KB for each voter
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int16).reshape(-1, BUCKETS)
+    table = map_texts(sample, ["label"], "text", "counts binary", make).toArrow()  # 4 bytes for each bucket and voter
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int32).reshape(-1, BUCKETS)
     known = table.column("label").to_numpy()
     weighted = _unit(np.log1p(counts).astype(np.float32) * weight)
     # The right singular vectors are the eigenvectors of the small Gram matrix.
@@ -133,7 +136,8 @@ def quality(
 ) -> DataFrame:
     """Every document with its quality: id, held_out, score (0 to 1), predicted (score >= threshold).
 
-    Null and empty texts have the zero vector, equally far from all voters.  Without any
+    Null and empty texts have the zero vector, equally far from all voters, so all of them
+    vote.  Without any
     usable label every score is 0.5.  Repeated rows give repeated rows; other columns are
     ignored; an empty table gives an empty result.
     """

@@ -107,11 +107,12 @@ def redact_secrets(
 
         return redact
 
-    others = [c for c in docs.columns if c != text_col]
-    clean = map_texts(
-        docs.withColumn("_had_text", F.col(text_col).isNotNull()), [*others, "_had_text"], text_col, "_clean string", make
-    )
-    return clean.withColumn(text_col, F.expr("if(_had_text, _clean, null)")).select(*docs.columns)
+    # Numbered names, so that no column of the table can clash with those added here.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    text = names[docs.columns.index(text_col)]
+    plain = docs.toDF(*names).withColumn("had_text", F.col(text).isNotNull())
+    clean = map_texts(plain, [*(n for n in names if n != text), "had_text"], text, "clean string", make)
+    return clean.withColumn(text, F.expr("if(had_text, clean, null)")).select(*names).toDF(*docs.columns)
 
 
 def _scanner(docs: DataFrame, ranks_path: str | None, chars_per_token: float) -> Callable:

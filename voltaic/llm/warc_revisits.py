@@ -47,12 +47,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Of responses at one time the largest record_id counts as the latest, and a response of
     the revisit's own time is earlier.  Records with a null URL or time take no part in the
-    search, and revisits among them are missing.  Header names are compared in lower case,
-    null headers as none.  Repeated records give repeated rows; other columns are ignored.
+    search, and revisits among them are missing.  Header names are compared in lower case; the
+    values of a name that occurs several times are joined by commas, and null headers are none.  Repeated records give repeated rows; other columns are ignored;
+    an empty table gives an empty result.
     """
     rows = materialize(records.select(
         "record_id", canonical_url(F.col("url")).alias("url_key"), "fetched", F.lower("kind").alias("kind"), "status",
-        F.coalesce(F.expr("map_from_entries(array_distinct(transform(map_entries(headers), e -> struct(lower(e.key) as key, e.value as value))))"), F.expr("cast(map() as map<string, string>)")).alias("headers"),
+        _lower_names(F.col("headers")).alias("headers"),
     ))
     usable = F.col("url_key").isNotNull() & F.col("fetched").isNotNull()
     full = F.col("kind").eqNullSafe("response") & F.col("status").eqNullSafe(200)
@@ -90,6 +91,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _lower_names(headers: Column) -> Column:
+    """Headers with names in lower case, each once."""
+    def value(name: Column) -> Column:
+        given = F.filter(F.map_entries(headers), lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull())
+        return F.when(F.size(given) > 0, F.array_join(F.transform(given, lambda e: e["value"]), ", "))
+
+    names = F.array_distinct(F.transform(F.map_keys(headers), F.lower))
+    return F.coalesce(
+        F.map_from_entries(F.transform(names, lambda n: F.struct(n.alias("key"), value(n).alias("value")))),
+        F.create_map().cast("map<string, string>"),
+    )
+
+
 def _agree(name: str, ignored: str) -> Column:
     """Whether a validator is absent on either side or equal on both."""
     ours, theirs = (F.regexp_replace(F.col(side)[name], ignored, "") for side in ("stored", "answer"))
