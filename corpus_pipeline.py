@@ -27,15 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The model learns from the labelled documents among ``docs``; without text a document stays.
     """
     weights = toxicity.train(docs, load(spark, sf_dir, "labels"))
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    return toxicity.score(docs, weights, keep=others).where("score < 0.5").select(*docs.columns)
+    # Numbered names, so that no column of the documents can clash with the score.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    plain = docs.toDF(*names.values())
+    scored = toxicity.score(plain, weights, names["doc_id"], names["text"], tuple(n for c, n in names.items() if c != "doc_id"))
+    return scored.where("score < 0.5").select(*names.values()).toDF(*names)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Rows that share an id are one document and stay or go together; rows without an id stay.
+    Different texts under one id are one document and stay or go together.  Of rows with the same
+    text and the same id, or both without one, a single row stays.
     """
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again")))
+    if not repeated.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("again"))
+        once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = materialize(docs.join(repeated, same, "left_anti").unionByName(once))
     return _without(docs, near_duplicates(docs).where("not kept"))
 
 
