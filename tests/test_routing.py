@@ -18,6 +18,17 @@ def test_key_partition_keeps_each_vehicle_together(spark, odd):
     assert nulls <= 1
 
 
+def test_vehicles_are_packed_evenly(spark, odd):
+    r = tables.readings(spark, odd)
+    largest = max(x["count"] for x in r.groupBy("vin").count().collect())
+    for n in (4, 16):
+        packed = routing.key_partition(r, n).withColumn("physical", F.spark_partition_id())
+        assert packed.where("physical != partition_id").count() == 0
+        sizes = [x["count"] for x in packed.groupBy("partition_id").count().collect()]
+        assert max(sizes) <= max(largest, 1.5 * r.count() / n)
+    assert routing.key_partition(r.limit(0)).count() == 0
+
+
 def test_random_shuffle_is_repeatable_and_keeps_rows(spark, odd):
     r = tables.readings(spark, odd)
     a = routing.random_shuffle(r, n=12, seed=5)

@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same_rows, spark_rows
 from voltaic.operators import aggregates, alerts, rolling, windows
 from voltaic.sources import tables
-from voltaic.streaming import arrivals, carried, event_windows, jobs, stateful
+from voltaic.streaming import arrivals, carried, event_windows, jobs, topic_jobs
 
 
 def land_in_slices(src_folder, n, first=None):
@@ -67,6 +67,7 @@ TOPIC_JOBS = {
     "kafka_running_count_timers": lambda *a: carried.running_count_and_timers(*a)[0],
     "kafka_message_timers": lambda *a: carried.running_count_and_timers(*a)[1],
     "kafka_event_window_min": lambda *a: event_windows.run_topic_windows(*a)[0],
+    "kafka_window_counts": topic_jobs.count_topic_windows,
     "kafka_late_readings": lambda *a: event_windows.run_topic_windows(*a)[1],
 }
 
@@ -149,7 +150,6 @@ def test_stream_event_windows_equal_batch(spark, odd):
                                   "kafka_window_counts"])
 def test_topic_streams_equal_batch(spark, sf001, name):
     from voltaic.plans import messages_jobs
-    from voltaic.streaming import topic_jobs
 
     got = getattr(carried if hasattr(carried, name) else topic_jobs, name)(spark, sf001)
     expected = getattr(messages_jobs, name)(spark, sf001)

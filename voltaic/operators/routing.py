@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltaic import schema as S
 from voltaic.functions.numbers import is_finite
+from voltaic.session import materialize
 
 BENCH_VIN = "QZHB0BENCH0000001"
 # Labels of the merged alarm stream, for the first and the second vehicle.
@@ -71,10 +73,35 @@ def union_readings(readings: DataFrame, first_vin: str, second_vin: str) -> Data
     )
 
 
+# Pieces per partition into which vehicles are dealt before packing: more pack more evenly.
+PIECES = 20
+
+
 def key_partition(readings: DataFrame, n: int = 200, key: str = S.VIN) -> DataFrame:
-    """Hash-partition by vehicle so each vehicle's readings share one partition."""
-    return readings.repartition(n, key).withColumn(
-        "partition_id", F.spark_partition_id()
+    """Put each vehicle's readings into one of ``n`` partitions, so that these are of like size.
+
+    Hashing alone can put several large vehicles together.  So each large vehicle is a piece of
+    its own, all others are dealt into pieces by a hash, and the pieces are packed largest first
+    into the emptiest partition.  The driver sees one row per piece, ``2 * PIECES * n`` at most.
+    """
+    piece = F.pmod(F.xxhash64(key), F.lit(PIECES * n)).cast("int")
+    sizes = materialize(readings.groupBy(F.col(key).alias("_large"), piece.alias("_piece")).agg(F.count("*").alias("_n")))
+    total = sizes.agg(F.sum("_n")).first()[0] or 0
+    is_large = F.col("_n") * PIECES * n > total
+    large = [(r["_n"], r["_large"], r["_piece"], True) for r in sizes.where(is_large).collect()]
+    small = sizes.where(~is_large).groupBy("_piece").agg(F.sum("_n").alias("_n")).collect()
+    filled, places = [(0, i) for i in range(n)], []
+    for size, vehicle, number, alone in sorted([*large, *((r["_n"], None, r["_piece"], False) for r in small)], key=lambda x: -x[0]):
+        load, partition = heappop(filled)
+        heappush(filled, (load + size, partition))
+        places.append((vehicle, number, alone, partition))
+    spark, kind = readings.sparkSession, readings.schema[key].dataType.simpleString()
+    placed = spark.createDataFrame(places, f"_large {kind}, _piece int, _alone boolean, partition_id int")
+    alone = F.broadcast(placed.where("_alone").select("_large", F.col("partition_id").alias("_own")))
+    shared = F.broadcast(placed.where("not _alone").select("_piece", F.col("partition_id").alias("_shared")))
+    return (
+        readings.withColumn("_piece", piece).join(alone, F.col(key).eqNullSafe(F.col("_large")), "left").join(shared, "_piece", "left")
+        .select(*readings.columns, F.coalesce("_own", "_shared").alias("partition_id")).repartitionById(n, F.col("partition_id"))
     )
 
 

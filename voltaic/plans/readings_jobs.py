@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltaic import schema as S
 from voltaic import session
 from voltaic.functions.user import AVERAGE, Aggregate, aggregate_by_key
-from voltaic.operators import aggregates, alerts, eventtime, rolling, routing, sinks, windows
+from voltaic.operators import aggregates, alerts, eventtime, export, rolling, routing, sinks, windows
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.sources import tables
 from voltaic.stored import merge_into_stored
@@ -214,6 +214,16 @@ def daily_energy_report(spark: SparkSession, folder: str) -> DataFrame:
     return windows.daily_energy(_readings(spark, folder))
 
 
+def readings_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the readings as line files by UTC day, and list those that can't be written."""
+    readings = _readings(spark, folder)
+    work = session.stream_dir(spark, "readings_export")
+    lines = export.reading_lines(readings)
+    export.export_lines(lines, f"{work}/files")
+    readings.where(~export.exportable()).write.mode("overwrite").parquet(f"{work}/left_out")
+    return lines
+
+
 def latest_value_hash(spark: SparkSession, folder: str,
                       hash_name: str = sinks.LATEST_HASH) -> DataFrame:
     """Write each vehicle's latest voltage to the stored hashes; return all of them."""

@@ -10,7 +10,7 @@ the end of the available input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic import schema as S
@@ -20,7 +20,7 @@ from voltaic.operators import routing, sinks
 from voltaic.sources import messages as M
 from voltaic.sources.lines import keep_where
 from voltaic.sources import tables
-from voltaic.stored import VersionedTable
+from voltaic.stored import CommittedTables, VersionedTable
 
 
 def file_stream(spark: SparkSession, schema, folder: str, pattern: str,
@@ -55,10 +55,13 @@ def trigger(spark: SparkSession) -> dict:
     return {"processingTime": every} if every else {"availableNow": True}
 
 
-def run_to_sink(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
-    """Write a stream to a Parquet sink (exactly once) until it ends or is stopped."""
+def run_to_sink(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", by: tuple[str, ...] = ()) -> None:
+    """Write a stream to a Parquet sink (exactly once) until it ends or is stopped.
+
+    With columns in ``by``, each of their values has a folder of its own.
+    """
     q = (
-        df.writeStream.format("parquet").outputMode(mode)
+        df.writeStream.format("parquet").outputMode(mode).partitionBy(*by)
         .option("path", sink).option("checkpointLocation", checkpoint)
         .trigger(**trigger(df.sparkSession)).start()
     )
@@ -129,18 +132,12 @@ def keep_group_stats(spark: SparkSession, readings: DataFrame, work: str) -> Dat
 
 
 def stream_threshold_split(spark: SparkSession, folder: str, threshold: float = 320.0) -> DataFrame:
-    """Route the stream into a folder per route; a replayed batch overwrites its own files."""
+    """Route the stream into one folder for each route; a replayed batch writes nothing twice."""
     session.configure(spark)
     work = session.stream_dir(spark, "stream_threshold_split")
     routed = routing.threshold_split(readings_stream(spark, folder, READINGS_FILE), threshold)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{work}/routes/batch={batch_id}")
-
-    run_batches(routed, deliver, f"{work}/checkpoint")
-    return _read_or_empty(spark, f"{work}/routes", "seq bigint, vin string, total_voltage double, route string").select(
-        "seq", "vin", "total_voltage", "route"
-    )
+    run_to_sink(routed, f"{work}/routes", f"{work}/checkpoint", by=("route",))
+    return spark.read.schema(routed.schema).parquet(f"{work}/routes").select(*routed.columns)
 
 
 def stream_tumbling_window_report(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
@@ -156,41 +153,54 @@ def stream_tumbling_window_report(spark: SparkSession, folder: str, size_ms: int
     return close_arrival_windows(spark, readings_stream(spark, folder, READINGS_FILE), work, size_ms)
 
 
+class WindowCounts:
+    """Rows per vehicle and window of a clock that moves forward; closed windows leave the state.
+
+    A row that comes after its window was closed gives that window another row of counts, which
+    the result adds up.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, clock: Column, size_ms: int):
+        self.clock, self.size = clock, size_ms
+        self.open, self.seen = VersionedTable(spark, f"{work}/open"), VersionedTable(spark, f"{work}/seen")
+        self.tables = CommittedTables(spark, work, self.open)
+        self.none = spark.createDataFrame([], "vin string, window_end_ms bigint, cnt bigint")
+
+    def _counted(self, rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        end = window_start(self.clock, self.size) + F.lit(self.size)
+        counts = rows.groupBy(F.col(S.VIN).alias("vin"), end.alias("window_end_ms")).agg(F.count(F.lit(1)).alias("cnt"))
+        return _added(counts if before is None else before.unionByName(counts))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch, and close the windows that end at or before its latest time."""
+        before = self.seen.before(batch_id)
+        times = [None if before is None else before.first()["seen"], batch.agg(F.max(self.clock)).first()[0]]
+        now = max((t for t in times if t is not None), default=None)
+        counts = self._counted(batch, self.open.before(batch_id)).persist()
+        done = F.lit(False) if now is None else F.col("window_end_ms") <= F.lit(now)
+        self.tables.write("closed", counts.where(done), batch_id)
+        self.seen.write(batch.sparkSession.createDataFrame([(now,)], "seen bigint"), batch_id)
+        self.open.write(counts.where(~done), batch_id)
+        counts.unpersist()
+
+    def result(self, rest: DataFrame | None = None) -> DataFrame:
+        """Closed windows and, as nothing follows, those still open; ``rest`` counts as well."""
+        left, closed = self.open.newest(), self.tables.read("closed")
+        left = self.none if left is None else left
+        return _added((self.none if closed is None else closed).unionByName(left if rest is None else self._counted(rest, left)))
+
+
+def _added(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("vin", "window_end_ms").agg(F.sum("cnt").alias("cnt"))
+
+
 def close_arrival_windows(spark: SparkSession, readings: DataFrame, work: str,
                           size_ms: int = 15_000) -> DataFrame:
     """Run the arrival-window count stream under ``work``; return the closed and
     flushed windows."""
-    stream = readings.where(F.col(S.VIN).isNotNull() & F.col(S.ARRIVAL).isNotNull())
-    open_windows = VersionedTable(spark, f"{work}/open")
-    seen = VersionedTable(spark, f"{work}/seen")
-    ddl = "vin string, window_end_ms bigint, cnt bigint"
-
-    def close(batch: DataFrame, batch_id: int) -> None:
-        end = window_start(F.col(S.ARRIVAL), size_ms) + F.lit(size_ms)
-        counts = batch.groupBy(F.col(S.VIN).alias("vin"), end.alias("window_end_ms")).agg(
-            F.count(F.lit(1)).alias("cnt"))
-        prev = open_windows.before(batch_id)
-        if prev is not None:
-            counts = prev.unionByName(counts).groupBy("vin", "window_end_ms").agg(
-                F.sum("cnt").alias("cnt"))
-        prev_seen = seen.before(batch_id)
-        carried = prev_seen.first()["seen"] if prev_seen is not None else None
-        top = batch.agg(F.max(S.ARRIVAL).alias("m")).first()["m"]
-        now = max(x for x in (carried, top) if x is not None) if (
-            carried is not None or top is not None) else None
-        counts = counts.persist()
-        if now is not None:
-            done = F.col("window_end_ms") <= F.lit(now)
-            counts.where(done).write.mode("overwrite").parquet(f"{work}/closed/batch={batch_id}")
-            open_windows.write(counts.where(~done), batch_id)
-        else:
-            open_windows.write(counts, batch_id)
-        counts.unpersist()
-        seen.write(spark.createDataFrame([(now,)], "seen bigint"), batch_id)
-
-    run_batches(stream, close, f"{work}/checkpoint")
-    closed = _read_or_empty(spark, f"{work}/closed", ddl)
-    return closed.unionByName(open_windows.latest(ddl))
+    job = WindowCounts(spark, work, F.col(S.ARRIVAL), size_ms)
+    run_batches(readings.where(F.col(S.VIN).isNotNull() & F.col(S.ARRIVAL).isNotNull()), job.handle, f"{work}/checkpoint")
+    return job.result()
 
 
 def stream_latest_voltage_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,10 @@ from voltaic.operators import sinks
 from voltaic.sources import messages as M
 from voltaic.sources import tables
 from voltaic.stored import VersionedTable
+from voltaic.streaming.arrivals import follow_topic, topic_partitions
 from voltaic.streaming.jobs import (
     MESSAGES_FILE,
+    WindowCounts,
     messages_stream,
     run_batches,
     run_to_sink,
@@ -79,34 +81,19 @@ def kafka_threshold_split(spark: SparkSession, folder: str, threshold: float = 3
         F.when(v >= F.lit(threshold), F.lit("high")).otherwise(F.lit("low")).alias("route"),
     )
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{work}/routes/batch={batch_id}")
-
-    run_batches(routed, deliver, f"{work}/checkpoint")
-    return spark.read.schema(
-        "partition int, offset bigint, vin string, total_voltage double, route string, batch bigint"
-    ).parquet(f"{work}/routes").select("partition", "offset", "vin", "total_voltage", "route")
+    run_to_sink(routed, f"{work}/routes", f"{work}/checkpoint", by=("route",))
+    return spark.read.schema(routed.schema).parquet(f"{work}/routes").select(*routed.columns)
 
 
 def kafka_window_counts(spark: SparkSession, folder: str, size_ms: int = 15_000) -> DataFrame:
-    """Readings per vehicle and 15-second window of message time, updated per batch."""
-    from voltaic.functions.time import window_start
-
+    """Readings per vehicle and 15-second window of message time; closed windows leave the state."""
     session.configure(spark)
-    work = session.stream_dir(spark, "kafka_window_counts")
-    clock = F.unix_millis("timestamp")
-    counts = topic_readings_stream(spark, folder).groupBy(
-        S.VIN, (window_start(clock, size_ms) + F.lit(size_ms)).alias("window_end_ms")
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-    store = VersionedTable(spark, f"{work}/table")
+    return count_topic_windows(
+        spark, messages_stream(spark, folder, MESSAGES_FILE), session.stream_dir(spark, "kafka_window_counts"),
+        topic_partitions(tables.messages(spark, folder)), size_ms)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = store.before(batch_id)
-        updated = batch.select("vin", "window_end_ms", "cnt")
-        if prev is not None:
-            updated = prev.join(updated.select("vin", "window_end_ms"),
-                                on=["vin", "window_end_ms"], how="left_anti").unionByName(updated)
-        store.write(updated, batch_id)
-
-    run_batches(counts, merge, f"{work}/checkpoint", mode="update")
-    return store.latest("vin string, window_end_ms bigint, cnt bigint")
+
+def count_topic_windows(spark: SparkSession, messages: DataFrame, work: str, partitions: list[int], size_ms: int = 15_000) -> DataFrame:
+    """The counts of a topic's windows, whatever the batch cuts."""
+    job = WindowCounts(spark, work, F.unix_millis("timestamp"), size_ms)
+    return job.result(follow_topic(messages, work, partitions, job.handle).rest())
