@@ -5,9 +5,11 @@ import tempfile
 import threading
 import time
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StatefulProcessor
 
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.test_streaming import land_in_slices, land_messages
@@ -48,6 +50,70 @@ def test_silence_is_reported_while_it_lasts(spark):
         ("A", 60_500, 120_500), ("B", 2_000, 62_000), ("B", 62_001, 122_001), ("C", 62_000, 122_000)}
 
 
+class Visits(StatefulProcessor):
+    """A user's own logic with all kinds of state: what a key sent until it fell silent for a while."""
+
+    def init(self, handle):
+        self.handle = handle
+        self.rows = handle.getValueState("rows", "n int, due long")
+        self.times = handle.getListState("times", "t long")
+        self.parities = handle.getMapState("parities", "odd boolean", "n int")
+
+    def handleInputRows(self, key, rows, timerValues):
+        times = sorted(pd.concat(list(rows))["arrival_ms"].tolist())
+        n, due = self.rows.get() if self.rows.exists() else (0, None)
+        if due is not None:
+            self.handle.deleteTimer(due)
+        for t in times:
+            self.times.appendValue((t,))
+            odd = (bool(t % 2),)
+            self.parities.updateValue(odd, ((self.parities.getValue(odd)[0] if self.parities.containsKey(odd) else 0) + 1,))
+        due = times[-1] + 1_000
+        self.rows.update((n + len(times), due))
+        self.handle.registerTimer(due)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        odd = self.parities.getValue((True,))[0] if self.parities.containsKey((True,)) else 0
+        times = ",".join(str(t[0]) for t in self.times.get())
+        yield pd.DataFrame({"vin": [key[0]], "n": [self.rows.get()[0]], "times": [times], "odd": [odd]})
+        for state in (self.rows, self.times, self.parities):
+            state.clear()
+
+    def close(self):
+        pass
+
+
+def test_a_users_state_outlives_a_stop_and_is_cleared(spark):
+    landing, work = (tempfile.mkdtemp(prefix="voltaic-live-") for _ in range(2))
+
+    def run():
+        stream = jobs.readings_stream(spark, landing, max_files=1)
+        out = stateful.keyed_process(stream, Visits(), "vin string, n long, times string, odd long", "arrival_ms", columns=["vin", "arrival_ms"])
+        jobs.run_to_sink(out, f"{work}/out", f"{work}/checkpoint")
+        return {tuple(r) for r in spark.read.parquet(f"{work}/out").collect()}
+
+    land_arrivals(landing, 0, [(1, "A", 10), (2, "A", 11)])
+    assert run() == set()
+    land_arrivals(landing, 1, [(3, "A", 500), (4, "B", 600)])
+    assert run() == set()
+    land_arrivals(landing, 2, [(5, "B", 5_001)])
+    assert run() == {("A", 3, "10,11,500", 1)}
+    land_arrivals(landing, 3, [(6, "A", 9_000)])
+    land_arrivals(landing, 4, [(7, "C", 20_000)])
+    assert run() == {("A", 3, "10,11,500", 1), ("B", 2, "600,5001", 1), ("A", 1, "9000", 0)}
+
+
+def test_every_row_of_a_stream_is_printed(spark, capfd):
+    landing = tempfile.mkdtemp(prefix="voltaic-live-")
+    land_arrivals(landing, 0, [(i, "A", i) for i in range(30)])
+    query = jobs.print_stream(jobs.readings_stream(spark, landing).select("vin", "seq"), "main")
+    query.processAllAvailable()
+    query.stop()
+    lines = [line for line in capfd.readouterr().out.splitlines() if line.startswith("main>")]
+    assert sorted(lines) == sorted(f"main> A {i}" for i in range(30))
+
+
 def status_of(spark, folder):
     """Each vehicle's status from the batch jobs."""
     readings = messages_jobs.kafka_readings_ingest(spark, folder)
