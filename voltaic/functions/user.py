@@ -13,9 +13,8 @@
 * ``aggregate_by_key``: a mergeable aggregate.  Tasks add up their own rows, and only
   accumulators are shuffled and merged.
 
-Per-vehicle folds that depend on order are not offered here: they would put a whole
-vehicle in one task.  Use the chunked operators, or ``voltaic.streaming.stateful
-.keyed_fold`` on a stream, where micro-batches bound what a group holds.
+A fold over a vehicle's rows in order is ``voltaic.operators.ordered.fold_in_order``; logic with
+state and timers on a stream is ``voltaic.streaming.stateful.keyed_process``.
 """
 
 from __future__ import annotations
