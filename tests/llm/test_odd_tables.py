@@ -6,6 +6,7 @@ All texts, headers and insults here are made up for the tests.
 from pyspark.sql import functions as F
 
 from voltaic.llm import toxicity
+from voltaic.llm.license_scan import NOTICES, scan_licenses
 from voltaic.llm.near_dedup import near_duplicates
 from voltaic.llm.onebit_search import nearest
 from voltaic.llm.passage_dedup import repeated_passages
@@ -50,3 +51,22 @@ def test_columns_of_any_name_stay(spark):
     clean = redact_secrets(docs)
     assert clean.schema == docs.schema
     assert [tuple(r) for r in clean.orderBy("c1").collect()] == [("x", 1, "[secret]", True), ("y", 2, None, False)]
+
+
+def test_notices_are_found_with_words_put_in_or_left_out(spark):
+    changed = {
+        "Permission is hereby granted, free of charge, to any person obtaining a full copy of this software and all associated documentation files": "mit",
+        "Redistribution and use in source and binary code forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
+        "Released under the GNU GPL version 2.": "gpl-2.0", "// SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.": "zlib",
+        "Redistribution of the news and its use in the source of other papers": "", "The license of this shop was granted by the public office": "",
+    }
+    exact = {"Before it. " + t.text + " And after it.": t.label for t in NOTICES}
+    texts = changed | exact
+    docs = spark.createDataFrame(list(enumerate([*texts, *["some other words of no licence stand here and there"] * 200])), "doc_id int, text string")
+    found = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    for i, (text, label) in enumerate(texts.items()):
+        assert (label in found[i].labels.split(",")) if label else not found[i].labels, text
+    place = found[0].notices[0]
+    assert (place.label, place.word) == ("mit", 0) and 0.8 <= place.score <= 1
+    assert all(not found[i].labels for i in range(len(texts), len(texts) + 200))
