@@ -14,6 +14,8 @@ from voltaic.session import ship_package
 # Texts turned into Python strings at once, and rows gathered before they are sent on.
 SLICE = 256
 MOST_ROWS = 20_000
+# Texts sent to a Python worker at once; each batch lies in memory on both sides.
+BATCH_BYTES = "8m"
 
 
 def map_texts(
@@ -45,6 +47,7 @@ def flat_map_texts(
 
 def _mapped(docs: DataFrame, keys: list[str], text: str, schema: str, make: Callable, many: bool) -> DataFrame:
     ship_package(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     slim = docs.select(*keys, *[] if text in keys else [text])
     added = T.StructType.fromDDL(schema)
     out = T.StructType([slim.schema[k] for k in keys] + added.fields)
