@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.test_plans import plan
-from voltaic.operators import aggregates, scan
+from voltaic.operators import aggregates, scan, windows
 
 
 CASES = {
+    "charging_sessions": windows.charging_sessions,
     "retract_changelog": aggregates.retract_changelog,
 }
 
