@@ -11,6 +11,7 @@ from voltaic.operators import aggregates, scan, windows
 CASES = {
     "charging_sessions": windows.charging_sessions,
     "retract_changelog": aggregates.retract_changelog,
+    "daily_energy_report": windows.daily_energy,
 }
 
 
