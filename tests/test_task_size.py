@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.test_plans import plan
-from voltaic.operators import aggregates, scan, windows
+from voltaic.operators import aggregates, alerts, ordered, scan, windows
 
 
 CASES = {
@@ -29,3 +29,14 @@ def test_tasks_follow_the_rows(spark, monkeypatch, name):
     tasks = re.findall(r"hashpartitioning\(vin#\d+, (\d+)\), REPARTITION_BY_NUM", text)
     assert len(tasks) == 1 and int(tasks[0]) >= 10
     assert text.count("Arguments: hashpartitioning(vin#") == 1
+
+
+def test_only_busy_vehicles_are_folded_in_parts(spark, monkeypatch):
+    """All others go through the fold once and aren't written down before."""
+    parts = []
+    monkeypatch.setattr(ordered, "materialize", lambda df, keep=ordered.materialize: parts.append(keep(df)) or parts[-1])
+    rows = fleet(spark)
+    cut = alerts.voltage_rise_alert(rows, cancel_on_drop=False, chunk_rows=1000)
+    whole = alerts.voltage_rise_alert(rows, cancel_on_drop=False, chunk_rows=1 << 22)
+    assert sorted(cut.collect()) == sorted(whole.collect())
+    assert {r["_key"] for r in parts[0].select("_key").distinct().collect()} == {"busy"}
