@@ -5,12 +5,13 @@ import re
 import pytest
 
 from tests.test_plans import plan
-from voltaic.operators import aggregates, alerts, ordered, scan, windows
+from voltaic.operators import aggregates, alerts, ordered, rolling, scan, windows
 
 
 CASES = {
     "charging_sessions": windows.charging_sessions,
     "retract_changelog": aggregates.retract_changelog,
+    "voltage_history_snapshots": rolling.voltage_history_snapshots,
     "daily_energy_report": windows.daily_energy,
 }
 
