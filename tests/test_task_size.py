@@ -6,11 +6,18 @@ import pytest
 
 from tests.test_plans import plan
 from voltaic.operators import aggregates, alerts, ordered, rolling, scan, windows
+from voltaic.streaming import carried
+
+
+def continued(fold):
+    """The operator of a stream, as it runs over one batch."""
+    return lambda rows: fold.operator(fold.used(rows))
 
 
 CASES = {
     "charging_sessions": windows.charging_sessions,
     "retract_changelog": aggregates.retract_changelog,
+    "stream_retract_changelog": continued(carried.CHANGELOG),
     "voltage_history_snapshots": rolling.voltage_history_snapshots,
     "daily_energy_report": windows.daily_energy,
 }
