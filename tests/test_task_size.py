@@ -21,6 +21,7 @@ CASES = {
     "voltage_history_snapshots": rolling.voltage_history_snapshots,
     "voltage_jump_alert": alerts.voltage_jump_alert,
     "rolling_max_voltage": rolling.rolling_max_voltage,
+    "stream_rolling_max_voltage": continued(carried.ROLLING_MAX),
     "daily_energy_report": windows.daily_energy,
 }
 
