@@ -24,6 +24,7 @@ CASES = {
     "stream_rolling_max_voltage": continued(carried.ROLLING_MAX),
     "running_count": rolling.running_count,
     "daily_energy_report": windows.daily_energy,
+    "stream_voltage_jump_alert": continued(carried.JUMP_ALERT),
 }
 
 
