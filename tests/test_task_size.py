@@ -27,6 +27,7 @@ CASES = {
     "stream_voltage_jump_alert": continued(carried.JUMP_ALERT),
     "rolling_reduce": rolling.rolling_reduce,
     "running_totals": rolling.running_totals,
+    "stream_running_totals": continued(carried.TOTALS),
 }
 
 
