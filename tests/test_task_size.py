@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_plans import plan
 from voltaic.operators import aggregates, alerts, ordered, rolling, scan, windows
@@ -56,3 +57,30 @@ def test_only_busy_vehicles_are_folded_in_parts(spark, monkeypatch):
     whole = alerts.voltage_rise_alert(rows, cancel_on_drop=False, chunk_rows=1 << 22)
     assert sorted(cut.collect()) == sorted(whole.collect())
     assert {r["_key"] for r in parts[0].select("_key").distinct().collect()} == {"busy"}
+
+
+CARRIED = {
+    "stream_retract_changelog": carried.CHANGELOG,
+}
+
+
+@pytest.mark.parametrize("order", [["seq"], ["seq", "arrival_ms"]])
+@pytest.mark.parametrize("name", CARRIED)
+def test_no_task_sorts_a_batch_for_what_it_carries_on(spark, name, order):
+    fold = CARRIED[name]
+    found = fold.carry(fold.used(fleet(spark)), [F.col(c) for c in order])
+    assert "Sort" not in plan(found)
+
+
+def test_carried_rows(spark):
+    """One order value may come twice, and then the next column decides."""
+    rows = spark.createDataFrame(
+        [("a", 1, 5, 320.0, 1), ("a", 2, 3, 340.0, None), ("a", 2, 4, None, 3), ("a", 3, 1, 340.0, 4), ("b", 1, 9, 0.5, None)],
+        "vin string, t long, seq long, total_voltage double, n long")
+    order = [F.col("t"), F.col("seq")]
+    at_two = rows.where("t < 3")
+    assert sorted(carried.last_row(at_two, order).collect()) == [("a", 2, 4, None, 3), ("b", 1, 9, 0.5, None)]
+    assert sorted(carried.summed_row("n", "total_voltage")(at_two, order).collect()) == [("a", 2, 4, 660.0, 4), ("b", 1, 9, 0.5, None)]
+    assert sorted(carried.summed_row("n")(rows, order[:1]).collect()) == [("a", 3, 1, 340.0, 8), ("b", 1, 9, 0.5, None)]
+    highest = carried.highest_row(rows.where("total_voltage IS NOT NULL"), order)
+    assert sorted(highest.collect()) == [("a", 3, 1, 340.0, 4), ("b", 1, 9, 0.5, None)]
