@@ -62,6 +62,7 @@ def test_only_busy_vehicles_are_folded_in_parts(spark, monkeypatch):
 CARRIED = {
     "stream_retract_changelog": carried.CHANGELOG,
     "stream_rolling_max_voltage": carried.ROLLING_MAX,
+    "stream_voltage_jump_alert": carried.JUMP_ALERT,
 }
 
 
