@@ -63,6 +63,7 @@ CARRIED = {
     "stream_retract_changelog": carried.CHANGELOG,
     "stream_rolling_max_voltage": carried.ROLLING_MAX,
     "stream_voltage_jump_alert": carried.JUMP_ALERT,
+    "stream_running_totals": carried.TOTALS,
 }
 
 
