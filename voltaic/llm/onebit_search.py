op7_vector_search: compare the reachable vectors of many queries at once

Symptom: The search spent most of its time in Python, 955 CPU seconds per GB of vectors.
Evidence: A profile of one block showed that each query copied, merged and fully sorted its own candidates, about half of the block, although only 20 of them are returned.
Fix: The codes still choose each query's candidates. One matrix product now compares those of 256 queries, and only the best are sorted. Their scores are added up alike for each vector, so equal vectors tie and rank by id as documented; before, rounding could put a larger id first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 171 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 7998 -> 2070 s, shuffle 7.70 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 81 -> 30 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 0.6 GB of input CPU 214 -> 170 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -3,7 +3,8 @@
 Every vector is turned by one random rotation and kept as the signs of its coordinates,
 packed into bits, with two correction scalars: its length and how well its signs point
 along it.  From these an inner product is estimated without bias and with a known error
-bound.  A vector is compared exactly only if the bound lets it reach the nearest ones found.
+bound.  A vector is compared exactly only if the bound lets it reach the nearest ones found
+for one of the queries that are searched together.
 """
 
 from __future__ import annotations
@@ -101,19 +102,38 @@ def _search(table: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
     vectors, ids = vectors[order], ids[order]
     turn = rotation(vectors.shape[1])
     codes = encode(vectors, turn)
+    # Far more than two ways of adding up one inner product can differ, relative to the query's length.
+    rounding = 4 * vectors.shape[1] * np.finfo(float).eps * np.linalg.norm(vectors, axis=1).max()
     for at in range(0, len(queries), 256):
         some = queries[at : at + 256]
-        estimate, error = bounds(*codes, some.astype(np.float32) @ turn)
-        own = ids == query_ids[at : at + 256, None]
-        estimate[own] = -np.inf
-        first = np.argpartition(estimate, -min(2 * k + 1, len(ids)), axis=1)[:, -min(2 * k + 1, len(ids)) :]
-        for i in range(len(some)):
-            # So many vectors reach this product that one which can't is not among the nearest.
-            near = first[i][~own[i][first[i]]]
-            exact = np.sort(vectors[near] @ some[i])
-            floor = exact[-k] if len(exact) >= k else -np.inf
-            close = np.flatnonzero((estimate[i] + error[i] >= floor) & ~own[i])
-            close = np.union1d(close, near)
-            score = vectors[close] @ some[i]
+        near = _reachable(vectors, codes, some, some.astype(np.float32) @ turn, ids == query_ids[at : at + 256, None], k)
+        # One matrix product compares all vectors that any of these queries reaches.
+        met = np.flatnonzero(near.any(axis=0))
+        products = some @ vectors[met].T
+        for i, query in enumerate(some):
+            close, product = np.flatnonzero(near[i]), products[i, near[i, met]]
+            if len(close) > k:
+                close = close[~(product < np.partition(product, -k)[-k] - rounding * np.linalg.norm(query))]
+            # Added up alike for each vector, so that equal vectors have equal scores.
+            score = (vectors[close] * query).sum(axis=1)
             best = np.lexsort((ids[close], -score))[:k]
             yield np.full(len(best), query_ids[at + i]), ids[close[best]], score[best]
+
+
+def _reachable(
+    vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray, np.ndarray], queries: np.ndarray, turned: np.ndarray, own: np.ndarray, k: int
+) -> np.ndarray:
+    """For each query, which vectors may be among its ``k`` nearest by their codes; ``own`` never are."""
+    estimate, error = bounds(*codes, turned)
+    estimate[own] = -np.inf
+    most = min(2 * k + 1, len(vectors))
+    first = np.argpartition(estimate, -most, axis=1)[:, -most:]
+    reach = np.empty(own.shape, bool)
+    for i, query in enumerate(queries):
+        # So many vectors reach this product that one which can't is not among the nearest.
+        near = first[i][~own[i][first[i]]]
+        exact = np.sort(vectors[near] @ query)
+        floor = exact[-k] if len(exact) >= k else -np.inf
+        reach[i] = (estimate[i] + error[i] >= floor) & ~own[i]
+        reach[i, near] = True
+    return reach
