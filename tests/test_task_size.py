@@ -75,6 +75,23 @@ def test_no_task_sorts_a_batch_for_what_it_carries_on(spark, name, order):
     assert "Sort" not in plan(found)
 
 
+@pytest.mark.parametrize("chunk_rows", [7, 1 << 17])
+def test_count_windows_carry_on_from_rows_that_the_scan_returned(spark, chunk_rows):
+    """No other pass over a batch looks for them, and they are few however many rows there are."""
+    fold = carried.COUNT_WINDOW
+    output = fold.operator(fold.used(fleet(spark, 2_000)), chunk_rows=chunk_rows)
+    if chunk_rows > 2_000:
+        assert output.where("_number IS NOT NULL").groupBy("vin").count().agg(F.max("count")).first()[0] == 10
+    found = {}
+    for r in fold.carry(output, [F.col("seq")]).collect():
+        found.setdefault(r.vin, []).append((r.seq, r.total_voltage))
+    expected = {}
+    for r in fleet(spark, 2_000).orderBy("seq").collect():
+        expected.setdefault(r.vin, []).append((r.seq, r.total_voltage))
+    # An odd number of rows leaves the next one to complete a window of every second row.
+    assert {v: sorted(rows) for v, rows in found.items()} == {v: rows[-(10 - len(rows) % 2):] for v, rows in expected.items()}
+
+
 def test_carried_rows(spark):
     """One order value may come twice, and then the next column decides."""
     rows = spark.createDataFrame(

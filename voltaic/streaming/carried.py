stream_count_window_avg: take the rows for the next batch from the scan

Symptom: On large batches the streamed count windows spilled to disk.
Evidence: After each batch, every task sorted all readings it had read again, with all their columns, to find the last ten of each vehicle. On 23 million readings (4 cores, 3 GB, 12 shuffle partitions) that job spilled 648 MB to disk, 2164 MB as counted in memory.
Fix: The scan that computes the windows has each vehicle's readings in order already. It now returns the last ones along with the results, and the next batch starts from them. The second sort, and a count per vehicle, are gone. Output folders written before this change can still be continued.
Effect: at 1 GB of input CPU 854 -> 800 s, shuffle 2.71 -> 1.30 GB, spill 0.10 -> 0.00 GB, read 14.00 -> 11.22 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 671 -> 134 MB; at 6 GB of input CPU 3411 -> 3048 s, shuffle 16.09 -> 7.60 GB, spill 1.78 -> 0.00 GB, read 75.43 -> 60.66 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 504 -> 369 MB; with hot keys, at 1 GB of input CPU 844 -> 770 s, shuffle 2.69 -> 1.29 GB, spill 0.16 -> 0.00 GB, read 13.97 -> 11.18 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 739 -> 134 MB.

@@ -24,6 +24,7 @@ from voltaic import session
 from voltaic.operators import aggregates, alerts, rolling, windows
 from voltaic.operators.rolling import used_voltage_rows
 from voltaic.operators.scan import DEFAULT_CHUNK_ROWS, Chunking, Running, keyed_scan
+from voltaic.operators.windows import NUMBER, RESULT
 from voltaic.sources import messages as M
 from voltaic.sources import tables
 from voltaic.stored import VersionedTable
@@ -45,13 +46,15 @@ class Fold(NamedTuple):
     """An operator (rows, order, sort), the rows it uses, and what it carries on.
 
     ``carry`` gets the rows and their arrival order or, with ``from_output``, what the operator
-    returned for them; then also the end of the input changes the result.
+    returned for them; then also the end of the input changes the result.  With ``marked``, the
+    operator returns the rows to carry on as well, and marks which ones are results.
     """
 
     operator: Callable[..., DataFrame]
     used: Callable[[DataFrame], DataFrame]
     carry: Callable[[DataFrame, list[Column]], DataFrame]
     from_output: bool = False
+    marked: bool = False
 
 
 def top_row(rows: DataFrame, order: list[Column], summed: tuple[str, ...] = ()) -> DataFrame:
@@ -86,12 +89,9 @@ def summed_row(*columns: str) -> Callable[[DataFrame, list[Column]], DataFrame]:
 
 def window_rows(rows: DataFrame, arrival: list[Column], size: int = 10, slide: int = 2) -> DataFrame:
     """The last ``size - 1`` rows or a few more, so that their number keeps its place in the slide."""
-    counts = rows.groupBy(S.VIN).agg(F.count(F.lit(1)).alias("_k"))
-    latest = Window.partitionBy(S.VIN).orderBy(*[c.desc() for c in arrival])
-    # The fixed limit lets each task drop older rows before the shuffle.
-    tail = rows.withColumn(BACK, F.row_number().over(latest) - 1).where(F.col(BACK) < size - 1 + slide)
-    wanted = F.lit(size - 1) + F.pmod(F.col("_k") - (size - 1), F.lit(slide))
-    return tail.join(counts, S.VIN).where(F.col(BACK) < wanted).select(*rows.columns)
+    latest = rows.where(F.col(NUMBER).isNotNull()).withColumn("_k", F.max(NUMBER).over(Window.partitionBy(S.VIN)))
+    passed = F.floor((F.col("_k") - (size - 1)) / slide) * slide
+    return latest.where(F.col(NUMBER) > passed).select(S.VIN, *arrival, S.VOLTAGE)
 
 
 def _numbered(rows: DataFrame, order: str, sort: tuple[str, ...]) -> DataFrame:
@@ -124,7 +124,7 @@ def rise_state(changes: DataFrame, arrival: list[Column], horizon_ms: int = 10_0
 JUMP_ALERT = Fold(alerts.voltage_jump_alert, used_voltage_rows, last_row)
 ROLLING_MAX = Fold(rolling.rolling_max_voltage, used_voltage_rows, highest_row)
 TOTALS = Fold(rolling.running_totals, partial(used_voltage_rows, current=True), summed_row(S.VOLTAGE, S.CURRENT))
-COUNT_WINDOW = Fold(windows.count_window_avg, used_voltage_rows, window_rows)
+COUNT_WINDOW = Fold(partial(windows.count_window_avg, latest=True), used_voltage_rows, window_rows, marked=True)
 RUNNING_COUNT = Fold(
     _numbered, lambda rows: rows.where(F.col(S.VIN).isNotNull()).withColumn("_n", F.lit(1).cast("bigint")), summed_row("_n")
 )
@@ -156,8 +156,11 @@ class FoldStream:
                 self.order, F.least(F.col(self.order), F.lit(first) - F.col(BACK))).drop(BACK)
         both = rows.unionByName(before, allowMissingColumns=True)
         output = self.fold.operator(both, order=self.order, sort=self.sort)
-        if not self.fold.from_output:
-            output = output.where(F.lit(False) if first is None else F.col("seq") >= first)
+        new = F.lit(False) if first is None else F.col("seq") >= first
+        if self.fold.marked:
+            output = output.withColumn(RESULT, F.col(RESULT) & new).where(F.col(RESULT) | F.col(NUMBER).isNotNull())
+        elif not self.fold.from_output:
+            output = output.where(new)
         return both, output
 
     def handle(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -168,8 +171,10 @@ class FoldStream:
             path = f"{self.root}/out/batch={batch_id}"
             output.write.mode("overwrite").parquet(path)
             written = self.spark.read.parquet(path)
+            if self.fold.marked:
+                both = written.withColumnRenamed("seq", self.order)
             self.carried.write(self.fold.carry(written if self.fold.from_output else both, self.arrival), batch_id)
-            return written
+            return self._results(written)
         finally:
             rows.unpersist()
 
@@ -184,14 +189,20 @@ class FoldStream:
         rest = self.fold.used(schema.limit(0) if rest is None else rest)
         _, output = self._continued(rest, before)
         if before is None:
-            return output
+            return self._results(output)
         written = self._written()
         if self.fold.from_output:
             written = written.where("not pending")
-        return written.unionByName(output)
+        return written.unionByName(self._results(output))
 
     def _written(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/out").drop("batch")
+        # Batches that were written before rows were marked hold results only.
+        return self._results(self.spark.read.parquet(f"{self.root}/out", mergeSchema=self.fold.marked).drop("batch"))
+
+    def _results(self, output: DataFrame) -> DataFrame:
+        if RESULT not in output.columns:
+            return output
+        return output.where(F.coalesce(RESULT, F.lit(True))).drop(RESULT, NUMBER, S.VOLTAGE)
 
 
 def run_fold(spark: SparkSession, stream: DataFrame, fold: Fold, work: str) -> DataFrame:
