op7_vector_search: deal out single precision vectors as they are

Symptom: The search wrote and shuffled more than three times its input: 70 MB for 0.02 GB of vectors.
Evidence: Every vector was widened to double precision before it was kept and dealt out to the blocks, although the table holds single precision.
Fix: Such vectors stay as they are until a block compares them, where widening them loses nothing. Other number types are still widened first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 241 -> 171 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 7998 -> 2070 s, shuffle 7.70 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 81 -> 30 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 0.6 GB of input CPU 214 -> 170 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -68,8 +68,10 @@ def nearest(
     usable = F.coalesce(
         F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0), F.lit(False)
     )
+    # Single precision takes half the room, and is widened without loss where vectors are compared.
+    kept = v if vectors.select(v).dtypes[0][1] == "array<float>" else v.cast("array<double>")
     clean = vectors.where(F.col(id_col).isNotNull() & usable).select(
-        F.col(id_col).cast("long").alias("id"), v.cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
+        F.col(id_col).cast("long").alias("id"), kept.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     common = clean.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     if common is None:
@@ -99,7 +101,8 @@ def _search(table: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
     if not len(queries) or not len(ids):
         return
     order = np.argsort(ids)
-    vectors, ids = vectors[order], ids[order]
+    vectors, ids = vectors[order].astype(float, copy=False), ids[order]
+    queries = queries.astype(float, copy=False)
     turn = rotation(vectors.shape[1])
     codes = encode(vectors, turn)
     # Far more than two ways of adding up one inner product can differ, relative to the query's length.
